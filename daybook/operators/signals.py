@@ -575,7 +575,7 @@ def detrended_rank_history(
     def _mean(d):
         same = F.filter("_rows", lambda s: s["wd"] == d)
         total = F.aggregate(same, F.lit(0.0), lambda acc, s: acc + s["v"])
-        return total / F.size(same)
+        return F.try_divide(total, F.size(same).cast("double"))
 
     f = f.withColumn("_means", F.transform(F.sequence(F.lit(1), F.lit(7)), _mean))
 
