@@ -36,6 +36,9 @@ from daybook.schemas import BAR_KEYS, BARS, CHAIN_KEYS, ROLLUP
 from daybook.sources.responses import read_bars_json
 from daybook.sources.tables import LoadError, append_new, read_table, upsert
 
+# Row key of the stored daily rollup and of the bar table.
+ROLLUP_KEY = [*CHAIN_KEYS, "date"]
+BAR_KEY = [*BAR_KEYS, "date"]
 # Default first day of a rollup backfill.
 ROLLUP_START = dt.date(2016, 1, 1)
 
@@ -129,7 +132,7 @@ def backfill_rollup(
         path,
         rolls,
         ROLLUP,
-        list(CHAIN_KEYS),
+        ROLLUP_KEY,
         replace=not resume,
         dry_run=dry_run,
         fail_when_empty=fail_when_empty,
@@ -180,7 +183,7 @@ def daily_update_rollup(
     due = pending.count()
     status = rollup_day_status(blocks, pending)
     rolls = rollup_days(blocks).join(pending, ["chain_id", "date"], "left_semi")
-    n = append_new(spark, path, rolls, ROLLUP, list(CHAIN_KEYS))
+    n = append_new(spark, path, rolls, ROLLUP, ROLLUP_KEY)
     result = LoadResult(written=n, rows=rolls, status=status)
     if due > 0 and n == 0:
         result.error = f"{due} rollup days were due and none was written"
@@ -200,7 +203,7 @@ def repair_missing_days(spark: SparkSession, blocks: DataFrame, path: str) -> Lo
     rolls = rollup_days(blocks).join(holes, ["chain_id", "date"], "left_semi")
     # Pin the repaired rows before inserting them; afterwards they are no holes.
     rolls = rolls.checkpoint(eager=True)
-    n = append_new(spark, path, rolls, ROLLUP, list(CHAIN_KEYS))
+    n = append_new(spark, path, rolls, ROLLUP, ROLLUP_KEY)
     return LoadResult(written=n, rows=rolls)
 
 

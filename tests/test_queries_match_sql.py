@@ -50,6 +50,17 @@ KEYS = {
     "parse_candle_lines": ["line_id"],
     "candle_line_rejects": ["line_id"],
     "read_bars_csv": ["venue", "pair", "date"],
+    "read_bars_json": ["venue", "pair", "date"],
+    "rejected_responses": ["response_id"],
+    "source_agreement": ["venue", "pair", "date"],
+    "backfill_bars_json": ["venue", "pair", "date"],
+    "daily_update_bars": ["venue", "pair", "date"],
+    "load_bars_csv": ["venue", "pair", "date"],
+    "backfill_rollup": ["chain_id", "date"],
+    "backfill_rollup_overwrite": ["chain_id", "date"],
+    "daily_update_rollup": ["chain_id", "date"],
+    "repair_missing_days": ["chain_id", "date"],
+    "daily_update_report": ["domain", "series", "date"],
 }
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
