@@ -61,6 +61,8 @@ KEYS = {
     "daily_update_rollup": ["chain_id", "date"],
     "repair_missing_days": ["chain_id", "date"],
     "daily_update_report": ["domain", "series", "date"],
+    "signal_history": ["chain_id", "date"],
+    "backtest_signals": ["regime", "as_of", "chain_id"],
 }
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
