@@ -100,16 +100,18 @@ def upsert(
     rewritten. Returns the number of batch items (before deduplication). Rerunning
     with the same batch leaves the table unchanged.
     """
-    obs = Observation("upsert")
-    items = batch.observe(obs, F.count(F.lit(1)).alias("items"))
+    stage = f"{(staging_root or path).rstrip('/')}-staging-{uuid.uuid4().hex}"
+    # Stage the raw batch once: it is counted from the staged files and read
+    # back with its known schema (an empty batch leaves no files to infer one from).
+    batch.write.mode("overwrite").parquet(stage + "/batch")
+    items = spark.read.schema(batch.schema).parquet(stage + "/batch")
+    n_items = items.count()
     names = column_names(schema)
     deduped = last_wins(items, keys, order) if order else items.dropDuplicates(keys)
     new = deduped.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     new = _with_partition(new)
-
-    stage = f"{(staging_root or path).rstrip('/')}-staging-{uuid.uuid4().hex}"
     new.write.mode("overwrite").parquet(stage + "/new")
-    new_read = spark.read.parquet(stage + "/new")
+    new_read = spark.read.schema(new.schema).parquet(stage + "/new")
     touched = new_read.select(PARTITION).distinct()
     old = read_table(spark, path, schema)
     old = _with_partition(old).join(F.broadcast(touched), PARTITION, "left_semi")
@@ -118,14 +120,15 @@ def upsert(
     )
     merged.write.mode("overwrite").partitionBy(PARTITION).parquet(stage + "/merged")
     (
-        spark.read.parquet(stage + "/merged")
+        spark.read.schema(merged.schema)
+        .parquet(stage + "/merged")
         .select(*names, PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
     )
-    return int(obs.get.get("items", 0))
+    return int(n_items)
 
 
 def append_new(
