@@ -29,19 +29,20 @@ class LoadError(RuntimeError):
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for tables and checkpoints of one run.
 
-    It lies under the shared folder the session names in ``spark.checkpoint.dir``.
-    Only a local session without that setting gets a private temporary folder, so
-    a cluster never writes to a machine-local path.
+    It lies under the shared folder the session names in ``spark.checkpoint.dir``
+    (or the one set with ``SparkContext.setCheckpointDir``). Only a local session
+    with neither gets a private temporary folder, so a cluster never writes to a
+    machine-local path.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise LoadError("set spark.checkpoint.dir to a shared folder for table work")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="daybook-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return f"{root.rstrip('/')}/daybook/{name}-{uuid.uuid4().hex}"
 
 

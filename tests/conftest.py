@@ -13,11 +13,10 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_session():
+    """A local test session with UTC session time and no web UI."""
     from pyspark.sql import SparkSession
 
-    scratch = tempfile.mkdtemp(prefix="daybook-tests-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("daybook-tests")
@@ -27,9 +26,13 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
-    elif session.sparkContext.getCheckpointDir() is None:
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
-    yield session
+    # Table work goes under the session's checkpoint folder; a test session
+    # without one gets a private scratch folder.
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-tests-"))
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    yield make_session()
