@@ -520,13 +520,13 @@ def with_streak_pct_history(
     f = df.withColumn("_thr", F.percentile(v, F.lit(p)).over(w)).withColumn(
         "_rows", F.collect_list(F.struct(F.col("date").alias("d"), v.alias("v"))).over(w)
     )
+    # The newest breaking date is its own column, evaluated once per row; inside
+    # the counting lambda it would be re-evaluated for every element.
     breaking = F.filter("_rows", lambda s: s["v"].isNull() | (s["v"] >= F.col("_thr")))
-    last_break = F.array_max(F.transform(breaking, lambda s: s["d"]))
-    run = F.size(
-        F.filter("_rows", lambda s: last_break.isNull() | (s["d"] > last_break))
-    )
+    f = f.withColumn("_lb", F.array_max(F.transform(breaking, lambda s: s["d"])))
+    run = F.size(F.filter("_rows", lambda s: F.col("_lb").isNull() | (s["d"] > F.col("_lb"))))
     return f.withColumn(name, F.when(F.col("_thr").isNotNull(), run).cast("int")).drop(
-        "_thr", "_rows"
+        "_thr", "_rows", "_lb"
     )
 
 
