@@ -18,8 +18,15 @@ CSV_TS, CSV_CLOSE, CSV_VOLUME, CSV_TRADES = 0, 4, 5, 6
 MIN_FIELDS = 5
 
 
+# White space stripped from both ends of a line: space, tab, line feed, carriage
+# return, vertical tab and form feed.
+LINE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def _fields(line: str = "line"):
-    stripped = F.regexp_replace(F.col(line), r"^\s+|\s+$", "")
+    # A character trim, not a regular expression: the optimizer may evaluate this
+    # expression once per field when it moves the reject filter below it.
+    stripped = F.trim(F.col(line), F.lit(LINE_SPACE))
     return F.split(stripped, ",", -1)
 
 
