@@ -305,6 +305,12 @@ def fee_subsidy_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.percentile_rank(table(spark, tables_dir, "day_facts"), "fee_subsidy", CHAIN)
 
 
+def fee_subsidy_rank_smoothed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fee rank with the weekly cycle smoothed out: each day's ratio is first
+    averaged over its trailing seven calendar days."""
+    return S.smoothed_percentile_rank(table(spark, tables_dir, "day_facts"), "fee_subsidy", CHAIN)
+
+
 def metric_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank of every metric at once: the metrics are unpivoted and ranked with the
     metric as an extra group column, in one pass."""

@@ -253,6 +253,33 @@ def percentile_rank(
     return _as_of(rank_on_frame(with_newest_anchor(df, keys), list(keys), value, days, min_rows))
 
 
+def smoothed_percentile_rank(
+    df: DataFrame,
+    value: str,
+    keys: Sequence[str] = (),
+    smooth_days: int = 7,
+    days: int = RANK_DAYS,
+    min_rows: int = MIN_ROWS,
+    tie_digits: int | None = TIE_DIGITS,
+) -> DataFrame:
+    """Rank of the newest smoothed value, where each valued row is first replaced
+    by the mean of the values dated within its trailing ``smooth_days`` calendar
+    days. Seven days hold one of each weekday, which cancels a weekly cycle.
+
+    Smoothing runs before the window cut, so the oldest window rows average in
+    older values. The anchor is the newest stored date, valued or not. Smoothed
+    values are rounded to ``tie_digits`` so ties between equal means do not
+    depend on summation order (``None`` keeps them raw).
+    """
+    keys = list(keys)
+    v = F.col(value)
+    smooth = F.avg(v).over(_ordered(keys).rangeBetween(-max(0, smooth_days - 1), 0))
+    if tie_digits is not None:
+        smooth = F.round(smooth, tie_digits)
+    frame = with_newest_anchor(df, keys).withColumn("_smooth", F.when(v.isNotNull(), smooth))
+    return _as_of(rank_on_frame(frame, keys, "_smooth", days, min_rows))
+
+
 def drawdown_from_high(
     df: DataFrame,
     value: str | Column,

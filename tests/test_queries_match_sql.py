@@ -12,6 +12,7 @@ from tests.conftest import data_dir
 KEYS = {
     "latest": ["chain_id"],
     "fee_subsidy_rank": ["chain_id"],
+    "fee_subsidy_rank_smoothed": ["chain_id"],
     "metric_ranks": ["chain_id", "metric"],
     "hash_rate_drawdown": ["chain_id"],
     "close_drawdown": ["venue", "pair"],
