@@ -180,9 +180,14 @@ def daily_update_rollup(
     # Pin the pending days before writing: re-deriving them afterwards from the
     # updated cursor would give a different list.
     pending = pending.checkpoint(eager=True)
-    due = pending.count()
-    status = rollup_day_status(blocks, pending)
-    rolls = rollup_days(blocks).join(pending, ["chain_id", "date"], "left_semi")
+    due, lo, hi = pending.agg(F.count(F.lit(1)), F.min("date"), F.max("date")).first()
+    # Only the blocks of the pending date range are aggregated: the filter is on
+    # raw header time, so a stored block table is pruned at the scan.
+    day_blocks = blocks_between(blocks, lo, hi) if due else blocks.limit(0)
+    status = rollup_day_status(day_blocks, pending)
+    rolls = rollup_days(day_blocks, period_starts_from=blocks).join(
+        pending, ["chain_id", "date"], "left_semi"
+    )
     n = append_new(spark, path, rolls, ROLLUP, ROLLUP_KEY)
     result = LoadResult(written=n, rows=rolls, status=status)
     if due > 0 and n == 0:
