@@ -85,7 +85,7 @@ def load_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     landings dropped) and returns it as read back."""
     path = T.work_dir(spark, "blocks")
     b = blocks(spark, tables_dir).withColumn("month", F.date_trunc("month", "date").cast("date"))
-    b.repartition("chain_id", "month").write.partitionBy("month").parquet(path)
+    T.by_partition(b, "month").write.partitionBy("month").parquet(path)
     return spark.read.parquet(path).select(*[f.name for f in BLOCKS.fields])
 
 

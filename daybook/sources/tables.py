@@ -60,10 +60,17 @@ def _with_partition(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION, F.year("date"))
 
 
+def by_partition(df: DataFrame, column: str = PARTITION) -> DataFrame:
+    """Groups rows by their table partition before a partitioned write, so each
+    partition gets few files. With adaptive execution a large partition is still
+    split over several tasks and small ones are packed together."""
+    return df.hint("rebalance", column)
+
+
 def write_table(df: DataFrame, path: str, schema: StructType, mode: str = "overwrite") -> None:
     """Writes a whole table (or appends) partitioned by year."""
     out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    _with_partition(out).write.mode(mode).partitionBy(PARTITION).parquet(path)
+    by_partition(_with_partition(out)).write.mode(mode).partitionBy(PARTITION).parquet(path)
 
 
 def ensure_version(spark: SparkSession, root: str, now: dt.datetime | None = None) -> None:
@@ -119,7 +126,7 @@ def upsert(
     merged = old.join(new_read.select(*keys), keys, "left_anti").unionByName(
         new_read.select(*names, PARTITION)
     )
-    merged.write.mode("overwrite").partitionBy(PARTITION).parquet(stage + "/merged")
+    by_partition(merged).write.mode("overwrite").partitionBy(PARTITION).parquet(stage + "/merged")
     (
         spark.read.schema(merged.schema)
         .parquet(stage + "/merged")
@@ -142,8 +149,10 @@ def append_new(
     stored = read_table(spark, path, schema).select(*keys)
     fresh = rows.join(stored, keys, "left_anti")
     obs = Observation("append")
-    out = fresh.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).observe(
-        obs, F.count(F.lit(1)).alias("rows")
-    )
-    _with_partition(out).write.mode("append").partitionBy(PARTITION).parquet(path)
+    # The count is observed on top of the plan, after the rebalance, so it is
+    # taken from the rows actually written.
+    out = by_partition(
+        _with_partition(fresh.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+    ).observe(obs, F.count(F.lit(1)).alias("rows"))
+    out.write.mode("append").partitionBy(PARTITION).parquet(path)
     return int(obs.get.get("rows", 0))

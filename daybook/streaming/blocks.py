@@ -41,7 +41,7 @@ from daybook.functions.columns import SECONDS_PER_DAY
 from daybook.operators.rollup import RETARGET_PERIOD, rollup_days
 from daybook.schemas import BLOCKS, ROLLUP
 from daybook.sources.blocks import load_blocks
-from daybook.sources.tables import upsert
+from daybook.sources.tables import by_partition, upsert
 
 LANDING = StructType(
     [
@@ -137,8 +137,13 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def merge_landings(spark: SparkSession, store: BlockStore, batch: DataFrame) -> DataFrame:
-    """Merges a batch of landings; returns the touched ``(chain_id, period)`` keys,
-    materialised in the store so later steps do not re-read a changed table."""
+    """Merges a batch of landings; returns the touched ``(chain_id, period)`` keys.
+
+    The deduplicated batch and the touched keys are persisted (they are recomputed
+    from the micro-batch's own files if an executor is lost); the merged periods
+    are staged before they replace the stored ones, because the merge reads the
+    table it rewrites. The caller unpersists the returned keys.
+    """
     key = ["feed", "chain_id", "height"]
     newest = F.max_by(
         F.struct(*[F.col(c) for c in LANDING.fieldNames() if c not in key]),
@@ -149,24 +154,23 @@ def merge_landings(spark: SparkSession, store: BlockStore, batch: DataFrame) ->
         .agg(newest.alias("w"))
         .select(*key, "w.*")
         .withColumn("period", _period("height"))
+        .persist()
     )
-    stage = f"{store.root}/_stage/{_uid()}"
-    fresh.write.parquet(stage + "/fresh")
-    fresh = spark.read.schema(fresh.schema).parquet(stage + "/fresh")
-    touched = fresh.select("chain_id", "period").distinct()
-    touched.write.parquet(stage + "/touched")
-    touched = spark.read.schema(touched.schema).parquet(stage + "/touched")
+    touched = fresh.select("chain_id", "period").distinct().persist()
+    touched.count()
 
     stored_schema = StructType([*LANDING.fields, StructField("period", LongType())])
     old = _read_or_empty(spark, store.landings, stored_schema)
-    old = old.join(F.broadcast(fresh.select("period").distinct()), "period", "left_semi")
+    old = old.join(F.broadcast(touched.select("period").distinct()), "period", "left_semi")
     merged = (
         old.unionByName(fresh.select(*old.columns))
         .groupBy(*key, "period")
         .agg(newest.alias("w"))
         .select(*key, "period", "w.*")
     )
-    merged.write.partitionBy("period").parquet(stage + "/merged")
+    stage = f"{store.root}/_stage/{_uid()}"
+    by_partition(merged, "period").write.partitionBy("period").parquet(stage + "/merged")
+    fresh.unpersist()
     (
         spark.read.schema(merged.schema)
         .parquet(stage + "/merged")
@@ -185,21 +189,20 @@ def _uid() -> str:
 
 
 def rebuild_blocks(spark: SparkSession, store: BlockStore, touched: DataFrame) -> None:
-    """Rebuilds the block rows of the touched periods from the landings."""
+    """Rebuilds the block rows of the touched periods from the landings, replacing
+    those periods of the block table (dynamic partition overwrite)."""
     landings = spark.read.parquet(store.landings).join(
         F.broadcast(touched.select("period").distinct()), "period", "left_semi"
     )
+
     def feed(name: str) -> DataFrame:
         return landings.where(F.col("feed") == name)
 
     rows = load_blocks(feed(HEADERS), feed(STATS), feed(READINGS)).withColumn(
         "period", _period("height")
     )
-    stage = f"{store.root}/_stage/{_uid()}/blocks"
-    rows.write.partitionBy("period").parquet(stage)
     (
-        spark.read.schema(rows.schema)
-        .parquet(stage)
+        by_partition(rows, "period")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
@@ -263,6 +266,7 @@ def block_batch_writer(store: BlockStore, rollup: bool = False, lateness_hours:
         rebuild_blocks(spark, store, touched)
         if rollup:
             emit_complete_days(spark, store, touched, previous, lateness)
+        touched.unpersist()
 
     return write
 
