@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import utc_day
+from daybook.sources.blocks import landing_order
 
 
 def high_water_mark(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -152,9 +153,10 @@ def late_landings(headers: DataFrame, buffer_hours: int = 2) -> DataFrame:
     is its least ``landed_at``. A block is late when it first landed after the
     day's end plus ``buffer_hours``.
     """
-    per_block = headers.groupBy("chain_id", "height").agg(
-        F.max_by("time", F.struct("landed_at", "record_id")).alias("time"),
-        F.min("landed_at").alias("first_landing"),
+    per_block = (
+        headers.withColumn("_order", landing_order(headers))
+        .groupBy("chain_id", "height")
+        .agg(F.max_by("time", "_order").alias("time"), F.min("landed_at").alias("first_landing"))
     )
     per_block = per_block.withColumn("date", utc_day("time"))
     complete_at = F.col("date").cast("timestamp_ntz") + F.expr(
