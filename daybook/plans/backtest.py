@@ -45,14 +45,37 @@ def _sized(cuts: DataFrame) -> DataFrame:
     return cuts
 
 
-def as_of_frame(df: DataFrame, keys: Sequence[str], cuts: DataFrame) -> DataFrame:
+def as_of_frame(
+    df: DataFrame, keys: Sequence[str], cuts: DataFrame, lookback_days: int | None = None
+) -> DataFrame:
     """Rows of ``df`` as they stood at each cut-off, with ``anchor`` per group
-    ``(regime, as_of, *keys)``. Groups without rows by the cut-off are absent."""
+    ``(regime, as_of, *keys)``: the series' newest stored date on or before the
+    cut-off. Groups without rows by the cut-off are absent.
+
+    With ``lookback_days`` only rows dated in ``(anchor - lookback_days, anchor]``
+    are kept: the anchors are found first from the dates alone, then each anchor
+    is joined to its own window of rows, so the frame grows with cut-offs times
+    the window rather than cut-offs times the whole history.
+    """
     keys = list(keys)
     rows = S.series_rows(df, keys)
-    joined = rows.join(_sized(cuts), F.col("date") <= F.col("as_of"))
     group = ["regime", "as_of", *keys]
-    return joined.withColumn("anchor", F.max("date").over(Window.partitionBy(*group)))
+    if lookback_days is None:
+        joined = rows.join(_sized(cuts), F.col("date") <= F.col("as_of"))
+        return joined.withColumn("anchor", F.max("date").over(Window.partitionBy(*group)))
+    anchors = (
+        rows.select(*keys, "date")
+        .join(_sized(cuts), F.col("date") <= F.col("as_of"))
+        .groupBy(*group)
+        .agg(F.max("date").alias("anchor"))
+    )
+    a = anchors.alias("a")
+    r = rows.alias("r")
+    cond = [F.col(f"a.{k}") == F.col(f"r.{k}") for k in keys] + [
+        F.col("r.date") > F.date_sub(F.col("a.anchor"), lookback_days),
+        F.col("r.date") <= F.col("a.anchor"),
+    ]
+    return r.join(a, cond).select("a.regime", "a.as_of", "r.*", "a.anchor")
 
 
 def series_without_rows(df: DataFrame, keys: Sequence[str], cuts: DataFrame) -> DataFrame:
@@ -156,14 +179,15 @@ def backtest_signals(
     keys = list(chain_keys)
     cuts = cutoff_list(cutoffs, day_facts)
     group = ["regime", "as_of", *keys]
-    chains = chain_signals_on_frame(as_of_frame(day_facts, keys, cuts), group)
+    frame = as_of_frame(day_facts, keys, cuts, lookback_days=S.RANK_DAYS)
+    chains = chain_signals_on_frame(frame, group)
     empty = series_without_rows(day_facts, keys, cuts)
     chains = chains.unionByName(empty, allowMissingColumns=True)
 
 
     venue, pair = volume_series
     ref = bars.where((F.col("venue") == venue) & (F.col("pair") == pair))
-    vol_frame = as_of_frame(ref, ["venue", "pair"], cuts)
+    vol_frame = as_of_frame(ref, ["venue", "pair"], cuts, lookback_days=S.RANK_DAYS)
     vol = S.detrended_rank_on_frame(vol_frame, ["regime", "as_of", "venue", "pair"], "volume").select(
         "regime", "as_of", F.col("rank").alias("volume_rank")
     )
