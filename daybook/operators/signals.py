@@ -586,26 +586,29 @@ def detrended_rank_history(
 ) -> DataFrame:
     """Every-date weekday-detrended rank (``*keys, date, n, rank``).
 
-    The frame's valued rows are gathered once per row as ``(weekday, value)``
-    pairs; the seven weekday means are computed once from them, then every
-    residual is compared with the newest one.
+    The seven weekday means of each row's frame are window sums and counts (one
+    window pass); the frame's valued rows are gathered once per row as
+    ``(weekday, value)`` pairs, turned into residuals in one pass, and compared
+    with the newest residual in another.
     """
     keys = list(keys)
     w = _ordered(keys).rangeBetween(-(days - 1), 0)
     v = F.col(value)
     f = series_rows(df, keys).withColumn("_wd", iso_weekday("date"))
     pair = F.when(v.isNotNull(), F.struct(F.col("_wd").alias("wd"), v.alias("v")))
-    f = f.withColumn("_rows", F.collect_list(pair).over(w)).withColumn(
-        "_last", F.last(pair, ignorenulls=True).over(w)
+    means = [
+        F.try_divide(
+            F.sum(F.when(F.col("_wd") == d, v)).over(w),
+            F.count(F.when(F.col("_wd") == d, v)).over(w).cast("double"),
+        )
+        for d in range(1, 8)
+    ]
+    f = (
+        f.withColumn("_rows", F.collect_list(pair).over(w))
+        .withColumn("_last", F.last(pair, ignorenulls=True).over(w))
+        .withColumn("_means", F.array(*means))
     )
 
-    def _mean(d):
-        same = F.filter("_rows", lambda s: s["wd"] == d)
-        total = F.aggregate(same, F.lit(0.0), lambda acc, s: acc + s["v"])
-        return F.try_divide(total, F.size(same).cast("double"))
-
-    f = f.withColumn("_means", F.transform(F.sequence(F.lit(1), F.lit(7)), _mean))
-
     def _res(s):
         r = s["v"] - F.element_at("_means", s["wd"])
         return F.round(r, tie_digits) if tie_digits is not None else r
