@@ -404,6 +404,14 @@ def miner_revenue_fiat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.miner_revenue_fiat(facts, table(spark, tables_dir, "bar_days"), REFERENCE_MARKET)
 
 
+def cross_domain_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily rollup of every chain side by side with the reference market's
+    bars, dates on either side only kept."""
+    return A.cross_domain_join(
+        table(spark, tables_dir, "day_facts"), table(spark, tables_dir, "bar_days"), REFERENCE_MARKET
+    )
+
+
 def long_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = table(spark, tables_dir, "day_facts").dropDuplicates([*CHAIN, "date"])
     return A.long_format(facts)

@@ -68,6 +68,30 @@ def miner_revenue_fiat(
     )
 
 
+def cross_domain_join(
+    day_facts: DataFrame,
+    bars: DataFrame,
+    market: tuple[str, str] = ("harbor", "BTC/USD"),
+    metrics: Sequence[str] = ROLLUP_METRICS,
+) -> DataFrame:
+    """Every chain's daily facts and one market's daily bar, aligned by date.
+
+    A full outer join keeps dates present on one side only: a fact row without a
+    bar keeps NULL bar columns, and a bar on a date with no fact row of any chain
+    gives one row with ``chain_id`` NULL. Both sides drop repeated copies first.
+    """
+    venue, pair = market
+    market_bars = (
+        bars.where((F.col("venue") == venue) & (F.col("pair") == pair))
+        .dropDuplicates(["date"])
+        .select("date", "close", "volume", "trades")
+    )
+    facts = day_facts.dropDuplicates(["chain_id", "date"])
+    return facts.join(market_bars, "date", "full").select(
+        "chain_id", "date", *metrics, "close", "volume", "trades"
+    )
+
+
 def long_format(df: DataFrame, metrics: Sequence[str] = ROLLUP_METRICS) -> DataFrame:
     """The daily rollup in long form: one ``(chain_id, date, metric, value)`` row per
     stored row and metric, NULLs kept, values as doubles."""

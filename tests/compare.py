@@ -40,10 +40,6 @@ def _norm(v):
     return v
 
 
-def _sort_key(row):
-    return tuple((x is None, str(x)) for x in row)
-
-
 def _close(a, b, rel: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
@@ -63,7 +59,7 @@ def assert_same_rows(actual_df, expected_rows, columns, keys, rel: float = 1e-9)
     actual = [tuple(_norm(v) for v in r) for r in actual_df.collect()]
     expected = [tuple(_norm(v) for v in r) for r in expected_rows]
     idx = [columns.index(k) for k in keys]
-    a_keys = sorted(tuple(r[i] for i in idx) for r in actual)
+    a_keys = [tuple(r[i] for i in idx) for r in actual]
     assert len(set(a_keys)) == len(a_keys), "duplicate keys in result"
     assert len(actual) == len(expected), (len(actual), len(expected))
     exp_by_key = {tuple(r[i] for i in idx): r for r in expected}

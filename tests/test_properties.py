@@ -53,6 +53,13 @@ def test_plans_stay_in_the_jvm(spark, name):
     assert not any(node in text for node in PYTHON_NODES), name
 
 
+@pytest.mark.parametrize("name", [n for n in READ_ONLY_JOBS if n != "backtest_signals"])
+def test_keyed_work_never_runs_in_one_partition(spark, name):
+    # Windows and aggregates partition by series keys; nothing is gathered into a
+    # single partition.
+    assert "SinglePartition" not in plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
+
+
 def test_scans_read_only_needed_columns(spark):
     text = plan_text(jobs.fee_subsidy_rank(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<chain_id:bigint,date:date,fee_subsidy:double>" in text

@@ -42,6 +42,7 @@ KEYS = {
     "pending_bar_days": ["venue", "pair", "date"],
     "long_format": ["chain_id", "date", "metric"],
     "miner_revenue_fiat": ["chain_id", "date"],
+    "cross_domain_join": ["chain_id", "date"],
     "load_blocks": ["chain_id", "height"],
     "closing_blocks": ["chain_id", "date"],
     "retarget_projection": ["chain_id", "height"],
