@@ -46,11 +46,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/daybook/{name}-{uuid.uuid4().hex}"
 
 
+def create_table(
+    spark: SparkSession, path: str, schema: StructType, partition: str | None = PARTITION
+) -> None:
+    """Creates an empty table at ``path`` unless one is stored there already (save
+    mode ``ignore``), so later reads and merges find it."""
+    empty = spark.createDataFrame([], schema)
+    if partition == PARTITION:
+        empty = _with_partition(empty)
+    writer = empty.write.mode("ignore")
+    if partition is not None:
+        writer = writer.partitionBy(partition)
+    writer.parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The stored table at ``path`` with exactly ``schema``'s columns; an empty typed
-    DataFrame when nothing is stored there yet."""
+    DataFrame when nothing is stored there yet. The schema is given to the reader,
+    so an empty table needs no files to infer it from."""
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -77,6 +92,7 @@ def ensure_version(spark: SparkSession, root: str, now: dt.datetime | None = Non
     """Records the current layout version under ``root/schema_version`` when no
     version, or a lower one, is stored."""
     path = f"{root.rstrip('/')}/schema_version"
+    create_table(spark, path, SCHEMA_VERSION, partition=None)
     stored = read_table(spark, path, SCHEMA_VERSION).agg(F.max("version")).first()[0]
     if stored is None or stored < CURRENT_VERSION:
         at = (now or dt.datetime.now(dt.timezone.utc)).replace(tzinfo=None)
@@ -108,6 +124,7 @@ def upsert(
     rewritten. Returns the number of batch items (before deduplication). Rerunning
     with the same batch leaves the table unchanged.
     """
+    create_table(spark, path, schema)
     stage = f"{(staging_root or path).rstrip('/')}-staging-{uuid.uuid4().hex}"
     # Stage the raw batch once: it is counted from the staged files and read
     # back with its known schema (an empty batch leaves no files to infer one from).

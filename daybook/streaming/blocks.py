@@ -104,12 +104,28 @@ def block_feed_stream(
     )
 
 
+# Stored layouts of the landings and block tables, partitioned by retarget period.
+STORED_LANDINGS = StructType([*LANDING.fields, StructField("period", LongType())])
+STORED_BLOCKS = StructType([*BLOCKS.fields, StructField("period", LongType())])
+
+
 @dataclass
 class BlockStore:
     """Folder layout of the streamed block tables."""
 
     root: str
 
+    def create(self, spark: SparkSession) -> None:
+        """Creates the empty landings and block tables unless they exist."""
+        for path, schema in ((self.landings, STORED_LANDINGS), (self.blocks, STORED_BLOCKS)):
+            spark.createDataFrame([], schema).write.mode("ignore").partitionBy("period").parquet(path)
+
+    def read_landings(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(STORED_LANDINGS).parquet(self.landings)
+
+    def read_blocks(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(STORED_BLOCKS).parquet(self.blocks)
+
     @property
     def landings(self) -> str:
         return f"{self.root}/landings"
@@ -127,15 +143,6 @@ def _period(height: str) -> F.Column:
     return F.floor(F.col(height) / RETARGET_PERIOD).cast("long")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def merge_landings(spark: SparkSession, store: BlockStore, batch: DataFrame) -> DataFrame:
     """Merges a batch of landings; returns the touched ``(chain_id, period)`` keys.
 
@@ -159,8 +166,7 @@ def merge_landings(spark: SparkSession, store: BlockStore, batch: DataFrame) ->
     touched = fresh.select("chain_id", "period").distinct().persist()
     touched.count()
 
-    stored_schema = StructType([*LANDING.fields, StructField("period", LongType())])
-    old = _read_or_empty(spark, store.landings, stored_schema)
+    old = store.read_landings(spark)
     old = old.join(F.broadcast(touched.select("period").distinct()), "period", "left_semi")
     merged = (
         old.unionByName(fresh.select(*old.columns))
@@ -191,7 +197,7 @@ def _uid() -> str:
 def rebuild_blocks(spark: SparkSession, store: BlockStore, touched: DataFrame) -> None:
     """Rebuilds the block rows of the touched periods from the landings, replacing
     those periods of the block table (dynamic partition overwrite)."""
-    landings = spark.read.parquet(store.landings).join(
+    landings = store.read_landings(spark).join(
         F.broadcast(touched.select("period").distinct()), "period", "left_semi"
     )
 
@@ -226,7 +232,7 @@ def emit_complete_days(
     lateness_seconds: int,
 ) -> None:
     """Upserts the rollups of complete days touched by the batch or newly closed."""
-    blocks = spark.read.parquet(store.blocks).select(*BLOCKS.fieldNames())
+    blocks = store.read_blocks(spark).select(*BLOCKS.fieldNames())
     newest = blocks.agg(F.max("time")).first()[0]
     through = complete_through(newest, lateness_seconds)
     if through is None:
@@ -248,7 +254,7 @@ def emit_complete_days(
 
 
 def _watermark(spark: SparkSession, store: BlockStore, lateness_seconds: int) -> dt.date | None:
-    blocks = _read_or_empty(spark, store.blocks, BLOCKS)
+    blocks = store.read_blocks(spark)
     newest = blocks.agg(F.max("time")).first()[0]
     return complete_through(newest, lateness_seconds)
 
@@ -280,6 +286,7 @@ def run_block_stream(
 ) -> None:
     """Processes every landed file available now, then stops. Rerunning with the
     same checkpoint resumes after the files already processed."""
+    store.create(feeds.sparkSession)
     query = (
         feeds.writeStream.foreachBatch(block_batch_writer(store, rollup, lateness_hours))
         .option("checkpointLocation", checkpoint)
