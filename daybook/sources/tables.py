@@ -126,24 +126,23 @@ def upsert(
     """
     create_table(spark, path, schema)
     stage = f"{(staging_root or path).rstrip('/')}-staging-{uuid.uuid4().hex}"
-    # Stage the raw batch once: it is counted from the staged files and read
+    # Stage the raw batch once, counting its items as it is written; it is read
     # back with its known schema (an empty batch leaves no files to infer one from).
-    batch.write.mode("overwrite").parquet(stage + "/batch")
+    obs = Observation("upsert")
+    batch.observe(obs, F.count(F.lit(1)).alias("items")).write.mode("overwrite").parquet(stage + "/batch")
+    n_items = int(obs.get.get("items", 0))
     items = spark.read.schema(batch.schema).parquet(stage + "/batch")
-    n_items = items.count()
     names = column_names(schema)
     deduped = last_wins(items, keys, order) if order else items.dropDuplicates(keys)
-    new = deduped.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    new = _with_partition(new)
-    new.write.mode("overwrite").parquet(stage + "/new")
-    new_read = spark.read.schema(new.schema).parquet(stage + "/new")
-    touched = new_read.select(PARTITION).distinct()
+    # The deduplicated rows are used three times; if a cached block is lost they
+    # are recomputed from the staged batch.
+    new = _with_partition(deduped.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])).persist()
+    touched = new.select(PARTITION).distinct()
     old = read_table(spark, path, schema)
     old = _with_partition(old).join(F.broadcast(touched), PARTITION, "left_semi")
-    merged = old.join(new_read.select(*keys), keys, "left_anti").unionByName(
-        new_read.select(*names, PARTITION)
-    )
+    merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new.select(*names, PARTITION))
     by_partition(merged).write.mode("overwrite").partitionBy(PARTITION).parquet(stage + "/merged")
+    new.unpersist()
     (
         spark.read.schema(merged.schema)
         .parquet(stage + "/merged")
@@ -153,7 +152,7 @@ def upsert(
         .partitionBy(PARTITION)
         .parquet(path)
     )
-    return int(n_items)
+    return n_items
 
 
 def append_new(
