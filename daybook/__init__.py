@@ -7,7 +7,11 @@ Streaming, and derives signals (changes, averages, percentile ranks, drawdowns,
 streaks) for many series and many as-of dates in one Spark job.
 
 Every operator is a lazy ``DataFrame -> DataFrame`` function built from Spark's
-built-in expressions; nothing is collected to the driver.
-"""
+built-in expressions; no rows are collected to the driver, only a few scalars
+(a cut-off count before a broadcast, the newest header time of a stream).
 
-__all__ = ["schemas"]
+Modules: ``schemas`` (stored layouts), ``sources`` (landed feeds and stored
+tables), ``functions`` (column helpers), ``operators`` (rollup, calendar,
+signals), ``plans`` (loads, backtests, analyses), ``streaming`` and ``jobs``
+(runnable jobs over a folder of tables).
+"""
