@@ -11,10 +11,12 @@ is merged in ``foreachBatch``:
    landings and swapped in with dynamic partition overwrite. A statistics or
    hash record landing before or after its header joins it either way;
 3. optionally, the daily rollup of every *complete* day those periods touch, and
-   of every day the watermark has just closed, is recomputed from the block
-   table and upserted. A day is complete once the newest header time seen in the
-   stream is ``lateness`` past its end; late rows for an emitted day re-emit it,
-   replacing its row whole, so each day appears once with all its blocks.
+   of every day closed since the last recorded emission, is recomputed from the
+   block table and upserted. A day is complete once the newest header time seen
+   in the stream is ``lateness`` past its end; late rows for an emitted day
+   re-emit it, replacing its row whole, so each day appears once with all its
+   blocks. The emitted-through day is recorded only after the upsert, so a batch
+   that fails midway and is replayed emits everything it closes.
 
 Tables are partitioned by retarget period (``height div 2016``); a period holds
 about two weeks of one chain's blocks, so no partition grows with history.
@@ -29,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -66,7 +69,9 @@ STATS = "stats"
 READINGS = "readings"
 
 
-def _normalise(df: DataFrame, feed: str) -> DataFrame:
+def as_landings(df: DataFrame, feed: str) -> DataFrame:
+    """Rows of one feed (``headers``, ``stats`` or ``readings``) in the common
+    ``LANDING`` layout, absent columns NULL."""
     cols = []
     for f in LANDING.fields:
         if f.name == "feed":
@@ -98,15 +103,17 @@ def block_feed_stream(
         return r.parquet(path)
 
     return (
-        _normalise(read(headers_path, headers_schema), HEADERS)
-        .unionByName(_normalise(read(stats_path, stats_schema), STATS))
-        .unionByName(_normalise(read(readings_path, readings_schema), READINGS))
+        as_landings(read(headers_path, headers_schema), HEADERS)
+        .unionByName(as_landings(read(stats_path, stats_schema), STATS))
+        .unionByName(as_landings(read(readings_path, readings_schema), READINGS))
     )
 
 
 # Stored layouts of the landings and block tables, partitioned by retarget period.
 STORED_LANDINGS = StructType([*LANDING.fields, StructField("period", LongType())])
 STORED_BLOCKS = StructType([*BLOCKS.fields, StructField("period", LongType())])
+# The newest day whose rollup has been emitted.
+EMITTED = StructType([StructField("through", DateType())])
 
 
 @dataclass
@@ -119,6 +126,7 @@ class BlockStore:
         """Creates the empty landings and block tables unless they exist."""
         for path, schema in ((self.landings, STORED_LANDINGS), (self.blocks, STORED_BLOCKS)):
             spark.createDataFrame([], schema).write.mode("ignore").partitionBy("period").parquet(path)
+        spark.createDataFrame([], EMITTED).write.mode("ignore").parquet(self.emitted)
 
     def read_landings(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(STORED_LANDINGS).parquet(self.landings)
@@ -138,6 +146,17 @@ class BlockStore:
     def rollup(self) -> str:
         return f"{self.root}/day_facts"
 
+    @property
+    def emitted(self) -> str:
+        return f"{self.root}/emitted_through"
+
+    def emitted_through(self, spark: SparkSession) -> dt.date | None:
+        """The newest day emitted by a batch that completed its emission."""
+        return spark.read.schema(EMITTED).parquet(self.emitted).agg(F.max("through")).first()[0]
+
+    def record_emitted(self, spark: SparkSession, through: dt.date) -> None:
+        spark.createDataFrame([(through,)], EMITTED).write.mode("overwrite").parquet(self.emitted)
+
 
 def _period(height: str) -> F.Column:
     return F.floor(F.col(height) / RETARGET_PERIOD).cast("long")
@@ -230,13 +249,14 @@ def emit_complete_days(
     touched: DataFrame,
     previous_watermark: dt.date | None,
     lateness_seconds: int,
-) -> None:
-    """Upserts the rollups of complete days touched by the batch or newly closed."""
+) -> dt.date | None:
+    """Upserts the rollups of complete days touched by the batch or closed since
+    ``previous_watermark``; returns the newest complete day."""
     blocks = store.read_blocks(spark).select(*BLOCKS.fieldNames())
     newest = blocks.agg(F.max("time")).first()[0]
     through = complete_through(newest, lateness_seconds)
     if through is None:
-        return
+        return None
     touched_days = (
         blocks.withColumn("period", _period("height"))
         .join(touched, ["chain_id", "period"], "left_semi")
@@ -251,12 +271,7 @@ def emit_complete_days(
     day_blocks = blocks.join(days, ["chain_id", "date"], "left_semi")
     rolls = rollup_days(day_blocks, period_starts_from=blocks)
     upsert(spark, store.rollup, rolls, ROLLUP, ["chain_id", "date"])
-
-
-def _watermark(spark: SparkSession, store: BlockStore, lateness_seconds: int) -> dt.date | None:
-    blocks = store.read_blocks(spark)
-    newest = blocks.agg(F.max("time")).first()[0]
-    return complete_through(newest, lateness_seconds)
+    return through
 
 
 def block_batch_writer(store: BlockStore, rollup: bool = False, lateness_hours: int = 2):
@@ -267,11 +282,15 @@ def block_batch_writer(store: BlockStore, rollup: bool = False, lateness_hours:
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        previous = _watermark(spark, store, lateness) if rollup else None
         touched = merge_landings(spark, store, batch)
         rebuild_blocks(spark, store, touched)
         if rollup:
-            emit_complete_days(spark, store, touched, previous, lateness)
+            # The emitted watermark is recorded only after the upsert, so a batch
+            # that fails midway re-emits every day it would have closed.
+            previous = store.emitted_through(spark)
+            through = emit_complete_days(spark, store, touched, previous, lateness)
+            if through is not None and (previous is None or through > previous):
+                store.record_emitted(spark, through)
         touched.unpersist()
 
     return write

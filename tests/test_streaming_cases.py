@@ -127,3 +127,31 @@ def test_bar_stream_newest_response_wins_and_quarantines_errors(spark):
     got = {(r["venue"], r["date"]): r["close"] for r in T.read_table(spark, bars_path, BARS).collect()}
     assert got == {("harbor", d1): 100.0, ("harbor", d2): 102.0, ("harbor", d3): 103.0, ("other", d1): 5.0}
     assert [r["response_id"] for r in spark.read.parquet(store.quarantine).collect()] == [2]
+
+
+def test_days_closed_by_a_failed_batch_are_emitted_on_its_replay(spark):
+    work = T.work_dir(spark, "stream-replay-test")
+    store = SBL.BlockStore(f"{work}/store")
+    first = dt.datetime(2020, 1, 4, 0)
+    heights = range(48)
+    land(spark, [header(h, DAY_START + h * 3600, first) for h in heights], HEADERS, f"{work}/headers")
+    land(spark, [stat(h, first) for h in heights], STATS, f"{work}/stats")
+    land(spark, [reading(h, first) for h in heights], READINGS, f"{work}/readings")
+    run_blocks(spark, work, store)
+    assert [r["date"] for r in T.read_table(spark, store.rollup, ROLLUP).collect()] == [DAY]
+
+    # A block of the next retarget period, two days later, closes 2020-01-03
+    # without touching its period. Its batch merges and rebuilds, then fails
+    # before emitting; the stream later replays it.
+    later = dt.datetime(2020, 1, 6, 0)
+    far = [header(2100, DAY_START + 75 * 3600, later)]
+    batch = SBL.as_landings(spark.createDataFrame(far, HEADERS), SBL.HEADERS).unionByName(
+        SBL.as_landings(spark.createDataFrame([stat(2100, later)], STATS), SBL.STATS)
+    )
+    touched = SBL.merge_landings(spark, store, batch)
+    SBL.rebuild_blocks(spark, store, touched)
+    land(spark, far, HEADERS, f"{work}/headers")
+    land(spark, [stat(2100, later)], STATS, f"{work}/stats")
+    run_blocks(spark, work, store)
+    dates = sorted(r["date"] for r in T.read_table(spark, store.rollup, ROLLUP).collect())
+    assert dates == [DAY, DAY + dt.timedelta(days=1)]
