@@ -182,8 +182,8 @@ def merge_landings(spark: SparkSession, store: BlockStore, batch: DataFrame) ->
         .withColumn("period", _period("height"))
         .persist()
     )
+    # Cached as the merge below computes it; later steps read the cached keys.
     touched = fresh.select("chain_id", "period").distinct().persist()
-    touched.count()
 
     old = store.read_landings(spark)
     old = old.join(F.broadcast(touched.select("period").distinct()), "period", "left_semi")
