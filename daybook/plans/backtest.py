@@ -217,12 +217,13 @@ def signal_history(day_facts: DataFrame, keys: Sequence[str] = ("chain_id",)) ->
         *keys,
         "date",
         "fee_subsidy",
-        S.rank_history_column("fee_subsidy", keys, S.RANK_DAYS, S.MIN_ROWS).alias("fee_rank"),
         S.drawdown_history_column("hash_rate_ehs", keys, S.DRAWDOWN_DAYS, S.MIN_ROWS).alias(
             "hash_drawdown"
         ),
     )
-    f = S.with_streak_pct_history(f, "fee_subsidy", keys, S.RANK_DAYS, 0.1, "fee_streak_pct")
+    f = S.with_streak_pct_history(
+        f, "fee_subsidy", keys, S.RANK_DAYS, 0.1, "fee_streak_pct", rank_name="fee_rank", min_rows=S.MIN_ROWS
+    )
     f = S.with_streak_history(f, "fee_subsidy", keys, LOW_FEE_RATIO, "streak")
     return f.select(
         *keys, "date", "fee_subsidy", "fee_rank", "fee_streak_pct", "hash_drawdown", "streak"
