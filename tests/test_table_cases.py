@@ -145,3 +145,47 @@ def test_backfill_with_start_after_end_succeeds_empty(spark):
     path = T.work_dir(spark, "backfill") + "/day_facts"
     blocks = chain(spark, n=5, swap=None)
     assert L.backfill_rollup(spark, blocks, path, NOW, start=dt.date(2021, 1, 1), end=dt.date(2020, 1, 1)).written == 0
+
+
+def test_backfill_dry_run_writes_nothing(spark):
+    blocks = chain(spark, n=600, spacing=600, first_on_day=3 + 2 * 144, swap=None)
+    path = T.work_dir(spark, "dry") + "/day_facts"
+    result = L.backfill_rollup(spark, blocks, path, NOW, start=dt.date(2019, 12, 31), dry_run=True)
+    assert result.written == 0 and result.rows.count() == 5
+    assert T.read_table(spark, path, ROLLUP).count() == 0
+
+
+def bar_source(spark):
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(10)]
+    return bars(spark, [("v", "p", d, float(i), 1.0, 1) for i, d in enumerate(days)])
+
+
+def test_bar_backfill_takes_all_history_without_a_start(spark):
+    path = T.work_dir(spark, "bars") + "/bar_days"
+    result = L.load_new_bars(spark, bar_source(spark), path, dt.datetime(2020, 1, 8, 3, 0))
+    # The last complete day at 2020-01-08 03:00 is 2020-01-07.
+    assert result.written == 7
+    assert max(r["date"] for r in T.read_table(spark, path, BARS).collect()) == dt.date(2020, 1, 7)
+
+
+def test_bar_backfill_clips_to_start_and_end(spark):
+    path = T.work_dir(spark, "bars") + "/bar_days"
+    result = L.load_new_bars(
+        spark, bar_source(spark), path, dt.datetime(2020, 2, 1), start=dt.date(2020, 1, 3), end=dt.date(2020, 1, 5)
+    )
+    assert result.written == 3
+
+
+def test_bar_backfill_without_bars_in_range_fails(spark):
+    path = T.work_dir(spark, "bars") + "/bar_days"
+    with pytest.raises(T.LoadError):
+        L.load_new_bars(spark, bar_source(spark), path, dt.datetime(2021, 1, 1), start=dt.date(2020, 6, 1))
+
+
+def test_bar_backfill_resumes_after_the_cursor(spark):
+    path = T.work_dir(spark, "bars") + "/bar_days"
+    T.write_table(bars(spark, [("v", "p", dt.date(2020, 1, 5), 99.0, None, None)]), path, BARS)
+    result = L.load_new_bars(spark, bar_source(spark), path, dt.datetime(2020, 2, 1))
+    assert result.written == 5
+    rows = {r["date"]: r["close"] for r in T.read_table(spark, path, BARS).collect()}
+    assert rows[dt.date(2020, 1, 5)] == 99.0 and dt.date(2020, 1, 4) not in rows
