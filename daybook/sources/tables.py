@@ -139,6 +139,7 @@ def upsert(
     new = _with_partition(deduped.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])).persist()
     touched = new.select(PARTITION).distinct()
     old = read_table(spark, path, schema)
+    # Distinct years: bounded by the calendar, whatever the batch size.
     old = _with_partition(old).join(F.broadcast(touched), PARTITION, "left_semi")
     merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new.select(*names, PARTITION))
     by_partition(merged).write.mode("overwrite").partitionBy(PARTITION).parquet(stage + "/merged")

@@ -186,6 +186,7 @@ def merge_landings(spark: SparkSession, store: BlockStore, batch: DataFrame) ->
     touched = fresh.select("chain_id", "period").distinct().persist()
 
     old = store.read_landings(spark)
+    # Distinct retarget periods: at most one per 2,016 heights, whatever the data volume.
     old = old.join(F.broadcast(touched.select("period").distinct()), "period", "left_semi")
     merged = (
         old.unionByName(fresh.select(*old.columns))
