@@ -15,8 +15,10 @@ is merged in ``foreachBatch``:
    block table and upserted. A day is complete once the newest header time seen
    in the stream is ``lateness`` past its end; late rows for an emitted day
    re-emit it, replacing its row whole, so each day appears once with all its
-   blocks. The emitted-through day is recorded only after the upsert, so a batch
-   that fails midway and is replayed emits everything it closes.
+   blocks. The emitted-through day and the newest header time seen are kept in a
+   one-row state table, updated from the touched periods only (no scan of the
+   whole history per batch) and recorded only after the upsert, so a batch that
+   fails midway and is replayed emits everything it closes.
 
 Tables are partitioned by retarget period (``height div 2016``); a period holds
 about two weeks of one chain's blocks, so no partition grows with history.
@@ -112,8 +114,9 @@ def block_feed_stream(
 # Stored layouts of the landings and block tables, partitioned by retarget period.
 STORED_LANDINGS = StructType([*LANDING.fields, StructField("period", LongType())])
 STORED_BLOCKS = StructType([*BLOCKS.fields, StructField("period", LongType())])
-# The newest day whose rollup has been emitted.
-EMITTED = StructType([StructField("through", DateType())])
+# Emission state: the newest day whose rollup has been emitted and the newest
+# header time seen so far.
+EMITTED = StructType([StructField("through", DateType()), StructField("newest_time", LongType())])
 
 
 @dataclass
@@ -150,12 +153,16 @@ class BlockStore:
     def emitted(self) -> str:
         return f"{self.root}/emitted_through"
 
-    def emitted_through(self, spark: SparkSession) -> dt.date | None:
-        """The newest day emitted by a batch that completed its emission."""
-        return spark.read.schema(EMITTED).parquet(self.emitted).agg(F.max("through")).first()[0]
+    def emitted_state(self, spark: SparkSession) -> tuple[dt.date | None, int | None]:
+        """The newest emitted day and newest header time recorded by the last batch
+        that completed its emission (both None before the first)."""
+        row = spark.read.schema(EMITTED).parquet(self.emitted).agg(
+            F.max("through"), F.max("newest_time")
+        ).first()
+        return row[0], row[1]
 
-    def record_emitted(self, spark: SparkSession, through: dt.date) -> None:
-        spark.createDataFrame([(through,)], EMITTED).write.mode("overwrite").parquet(self.emitted)
+    def record_emitted(self, spark: SparkSession, through: dt.date | None, newest_time: int | None) -> None:
+        spark.createDataFrame([(through, newest_time)], EMITTED).write.mode("overwrite").parquet(self.emitted)
 
 
 def _period(height: str) -> F.Column:
@@ -244,17 +251,28 @@ def complete_through(newest_header_time: int | None, lateness_seconds: int) -> d
     return dt.date(1970, 1, 1) + dt.timedelta(days=int(last))
 
 
+def newest_header_time(spark: SparkSession, store: BlockStore, touched: DataFrame, seen: int | None) -> int | None:
+    """The newest header time seen: the one seen before, or a newer one in the
+    rebuilt periods. Only the touched periods are read."""
+    periods = touched.select("period").distinct()
+    rebuilt = store.read_blocks(spark).join(F.broadcast(periods), "period", "left_semi")
+    batch_newest = rebuilt.agg(F.max("time")).first()[0]
+    known = [t for t in (seen, batch_newest) if t is not None]
+    return max(known) if known else None
+
+
 def emit_complete_days(
     spark: SparkSession,
     store: BlockStore,
     touched: DataFrame,
     previous_watermark: dt.date | None,
+    newest: int | None,
     lateness_seconds: int,
 ) -> dt.date | None:
     """Upserts the rollups of complete days touched by the batch or closed since
-    ``previous_watermark``; returns the newest complete day."""
+    ``previous_watermark``, given the newest header time seen; returns the newest
+    complete day."""
     blocks = store.read_blocks(spark).select(*BLOCKS.fieldNames())
-    newest = blocks.agg(F.max("time")).first()[0]
     through = complete_through(newest, lateness_seconds)
     if through is None:
         return None
@@ -288,10 +306,12 @@ def block_batch_writer(store: BlockStore, rollup: bool = False, lateness_hours:
         if rollup:
             # The emitted watermark is recorded only after the upsert, so a batch
             # that fails midway re-emits every day it would have closed.
-            previous = store.emitted_through(spark)
-            through = emit_complete_days(spark, store, touched, previous, lateness)
-            if through is not None and (previous is None or through > previous):
-                store.record_emitted(spark, through)
+            previous, seen = store.emitted_state(spark)
+            newest = newest_header_time(spark, store, touched, seen)
+            through = emit_complete_days(spark, store, touched, previous, newest, lateness)
+            if previous is not None and (through is None or through < previous):
+                through = previous
+            store.record_emitted(spark, through, newest)
         touched.unpersist()
 
     return write
