@@ -287,8 +287,13 @@ def emit_complete_days(
         closed = blocks.where((F.col("date") > F.lit(lo)) & (F.col("date") <= F.lit(through)))
         days = days.unionByName(closed.select("chain_id", "date"))
     days = days.where(F.col("date") <= F.lit(through)).distinct()
-    day_blocks = blocks.join(days, ["chain_id", "date"], "left_semi")
-    rolls = rollup_days(day_blocks, period_starts_from=blocks)
+    stored = store.read_blocks(spark)
+    day_blocks = stored.join(days, ["chain_id", "date"], "left_semi")
+    # A period's first block lies in the same period, so only the periods of the
+    # days being rolled up are read for it (distinct periods: a bounded list).
+    periods = day_blocks.select("period").distinct()
+    starts = stored.join(F.broadcast(periods), "period", "left_semi").select(*BLOCKS.fieldNames())
+    rolls = rollup_days(day_blocks.select(*BLOCKS.fieldNames()), period_starts_from=starts)
     upsert(spark, store.rollup, rolls, ROLLUP, ["chain_id", "date"])
     return through
 
