@@ -16,7 +16,6 @@ dry run) and their count; the stored table is re-read by callers that need it.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
