@@ -311,6 +311,11 @@ def fee_subsidy_rank_smoothed(spark: SparkSession, tables_dir: str) -> DataFrame
     return S.smoothed_percentile_rank(table(spark, tables_dir, "day_facts"), "fee_subsidy", CHAIN)
 
 
+def fee_subsidy_rank_smoothed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven-day smoothed fee rank as it stood at every stored date."""
+    return S.smoothed_rank_history(table(spark, tables_dir, "day_facts"), "fee_subsidy", CHAIN)
+
+
 def metric_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank of every metric at once: the metrics are unpivoted and ranked with the
     metric as an extra group column, in one pass."""

@@ -595,6 +595,34 @@ def rank_history(
     )
 
 
+def smoothed_rank_history(
+    df: DataFrame,
+    value: str,
+    keys: Sequence[str] = (),
+    smooth_days: int = 7,
+    days: int = RANK_DAYS,
+    min_rows: int = MIN_ROWS,
+    tie_digits: int | None = TIE_DIGITS,
+) -> DataFrame:
+    """Every-date rank of the smoothed value (``*keys, date, n, rank``): each
+    valued row is first replaced by the mean of the values in its trailing
+    ``smooth_days`` calendar days, then ranked as at every stored date. Both
+    frames look back only, so later rows never change an earlier result."""
+    keys = list(keys)
+    v = F.col(value)
+    smooth = F.avg(v).over(_ordered(keys).rangeBetween(-max(0, smooth_days - 1), 0))
+    if tie_digits is not None:
+        smooth = F.round(smooth, tie_digits)
+    f = series_rows(df, keys).withColumn("_smooth", F.when(v.isNotNull(), smooth))
+    w = _ordered(keys).rangeBetween(-(days - 1), 0)
+    return f.select(
+        *keys,
+        "date",
+        F.count("_smooth").over(w).cast("int").alias("n"),
+        rank_history_column("_smooth", keys, days, min_rows).alias("rank"),
+    )
+
+
 def detrended_rank_history(
     df: DataFrame,
     value: str,

@@ -13,6 +13,7 @@ KEYS = {
     "latest": ["chain_id"],
     "fee_subsidy_rank": ["chain_id"],
     "fee_subsidy_rank_smoothed": ["chain_id"],
+    "fee_subsidy_rank_smoothed_history": ["chain_id", "date"],
     "metric_ranks": ["chain_id", "metric"],
     "hash_rate_drawdown": ["chain_id"],
     "close_drawdown": ["venue", "pair"],
