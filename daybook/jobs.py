@@ -326,6 +326,11 @@ def metric_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.select(*CHAIN, "metric", F.col("anchor").alias("as_of"), "n", "current", "rank")
 
 
+def hash_rate_drawdown_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 90-day hash-rate drawdown as it stood at every stored date."""
+    return S.drawdown_history(table(spark, tables_dir, "day_facts"), "hash_rate_ehs", CHAIN)
+
+
 def hash_rate_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.drawdown_from_high(table(spark, tables_dir, "day_facts"), "hash_rate_ehs", CHAIN)
 

@@ -512,6 +512,27 @@ def drawdown_history_column(value: str | Column, keys: Sequence[str], days: int,
     return F.when(n >= min_rows, pct_change(F.last(v, ignorenulls=True).over(w), F.max(v).over(w)))
 
 
+def drawdown_history(
+    df: DataFrame,
+    value: str,
+    keys: Sequence[str] = (),
+    days: int = DRAWDOWN_DAYS,
+    min_rows: int = MIN_ROWS,
+) -> DataFrame:
+    """Every-date drawdown from the trailing high (``*keys, date, n, peak,
+    drawdown_pct``), as each stored date would have seen it."""
+    keys = list(keys)
+    w = _ordered(keys).rangeBetween(-(days - 1), 0)
+    v = F.col(value)
+    return series_rows(df, keys).select(
+        *keys,
+        "date",
+        F.count(v).over(w).cast("int").alias("n"),
+        F.max(v).over(w).alias("peak"),
+        drawdown_history_column(value, keys, days, min_rows).alias("drawdown_pct"),
+    )
+
+
 def streak_history_column(value: str | Column, keys: Sequence[str], threshold: float) -> Column:
     """Every-date streak below a fixed threshold: the row number minus that of the
     newest breaking row so far."""

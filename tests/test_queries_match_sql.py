@@ -16,6 +16,7 @@ KEYS = {
     "fee_subsidy_rank_smoothed_history": ["chain_id", "date"],
     "metric_ranks": ["chain_id", "metric"],
     "hash_rate_drawdown": ["chain_id"],
+    "hash_rate_drawdown_history": ["chain_id", "date"],
     "close_drawdown": ["venue", "pair"],
     "apathy_streak": ["chain_id"],
     "fee_subsidy_p10": ["chain_id"],
