@@ -168,11 +168,11 @@ def _places(text: Column, rule: Column) -> Column:
 
 
 def _inside(found: Column, finding: Column) -> Column:
-    """Whether a finding of higher priority covers this one."""
-    return F.exists(
-        found,
-        lambda other: (other["priority"] < finding["priority"]) & (other["start"] <= finding["start"]) & (other["end"] >= finding["end"]),
-    )
+    """Whether another finding covers this one: of higher priority, or longer by the same rule."""
+    longer = lambda other: other["end"] - other["start"] > finding["end"] - finding["start"]
+    covers = lambda other: (other["start"] <= finding["start"]) & (other["end"] >= finding["end"])
+    above = lambda other: (other["priority"] < finding["priority"]) | ((other["priority"] == finding["priority"]) & longer(other))
+    return F.exists(found, lambda other: above(other) & covers(other))
 
 
 def _scan(text: Column, table: Column) -> Column:

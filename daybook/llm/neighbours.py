@@ -105,7 +105,9 @@ def fit(sample: np.ndarray, total: int, seed: int = 3) -> Index:
     np.fill_diagonal(between, np.inf)
     graph = between.argsort(axis=1)[:, : min(_DEGREE, lists - 1)]
     if lists > _DEGREE:  # a few far links keep the graph in one piece
-        graph = np.concatenate([graph, random.integers(0, lists, (lists, 4))], axis=1)
+        graph = np.sort(np.concatenate([graph, random.integers(0, lists, (lists, 4))], axis=1), axis=1)
+        again = np.pad(graph[:, 1:] == graph[:, :-1], ((0, 0), (1, 0)))
+        graph = np.where(again, np.arange(lists)[:, None], graph)  # a link to itself leads nowhere
     elif lists == 1:
         graph = np.zeros((1, 1), np.int64)
     entries = random.choice(lists, min(_ENTRIES, lists), replace=False)
@@ -119,7 +121,7 @@ def _matrix(batch: pa.RecordBatch, size: int | None = None) -> tuple[np.ndarray,
     lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     size = size or int(np.bincount(lengths).argmax() or lengths.max(initial=0))
     rows = np.flatnonzero((lengths == size) & (size > 0) & batch.column(0).is_valid().to_numpy(zero_copy_only=False))
-    values = column.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(rows), -1)
+    values = column.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(rows), size)
     fine = np.isfinite(values).all(axis=1) & (values != 0).any(axis=1)  # a null component reads as not a number
     return rows[fine], values[fine]
 
