@@ -29,7 +29,7 @@ COPIES = 6  # lists a vector is written to, at most
 NEAR = 1.15  # times the distance to the nearest centroid
 READ = 64  # lists a query reads, at most
 READ_NEAR = 1.6
-SPLIT = 4096  # vectors of one list in one task
+SPLIT = 1000  # vectors of one list in one task
 _DEGREE = 24
 _ENTRIES = 24
 
