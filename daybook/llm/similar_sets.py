@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from daybook.llm.components import connected
 from daybook.llm.staging import stage
 
 GROUP = 256  # sets in a group; a task holds two groups
+BUCKET = 1_000_000  # tokens gathered in a task to find those that several sets have
+FILTER = 1 << 22
 _CHUNK = 4096  # tokens compared at once
 
 
@@ -48,8 +51,9 @@ def _needed(size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return size - least + np.minimum(np.maximum(size // 20, 1), least), np.minimum(np.maximum(percent * size // 2000, 1), size)
 
 
-def shingles(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``set_id`` (null for an empty set) and its smallest tokens."""
+def measure(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles``, ``set_id`` (null for an empty set), ``needed`` and ``small``,
+    the number of its tokens that enter the matrix."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,39 +61,98 @@ def shingles(documents: DataFrame, size: int, percent: int) -> DataFrame:
             for first, stop in W.slices(texts):
                 tokens, bounds = W.shingle_sets(W.split(texts, first, stop, lower=True), size)
                 n = np.diff(bounds)
-                prefix, shared = _needed(n, percent)
-                starts = np.repeat(bounds[:-1] - np.cumsum(prefix) + prefix, prefix)
-                small = tokens[starts + np.arange(len(starts))].view(np.int64)
+                small, needed = _needed(n, percent)
+                ids = pa.array(_identity(tokens, bounds), mask=n == 0)
                 yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": batch.column(0)[first:stop],
-                        "n_shingles": n,
-                        "set_id": pa.array(_identity(tokens, bounds), mask=n == 0),
-                        "needed": shared,
-                        "small": pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(prefix)]).astype(np.int32), pa.array(small)),
-                    }
+                    {"doc_id": batch.column(0)[first:stop], "n_shingles": n, "set_id": ids, "needed": needed, "small": small}
                 )
 
-    return documents.mapInArrow(run, "doc_id long, n_shingles long, set_id long, needed long, small array<long>")
+    return documents.mapInArrow(run, "doc_id long, n_shingles long, set_id long, needed long, small long")
 
 
-def _sets(documents: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``set_id`` and the whole set as sorted unsigned 64-bit hashes."""
+def shared_tokens(documents: DataFrame, size: int, percent: int, tokens_in_all: int) -> DataFrame:
+    """``token`` and ``set_id`` for the tokens in the matrix that several sets have.
+
+    A slice of texts sends each of its tokens once to the task that sees all of the
+    token's hashes. Tokens that several sets of one slice have are known to be shared;
+    these stay spread out, so that a token of very many sets is no load for one task.
+    """
+    buckets = tokens_in_all // BUCKET + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId() << 20
         for batch in batches:
             texts = W.strings(batch.column(1))
-            for first, stop in W.slices(texts):
+            for first, stop in W.slices(texts, 2 * W.SLICE_BYTES):
                 tokens, bounds = W.shingle_sets(W.split(texts, first, stop, lower=True), size)
+                ids, distinct = np.unique(_identity(tokens, bounds), return_index=True)
+                small = _needed(np.diff(bounds), percent)[0][distinct]
+                at = np.repeat(bounds[distinct] - np.cumsum(small) + small, small) + np.arange(small.sum())
+                tokens, sets = tokens[at], np.repeat(ids, small)
+                order = np.argsort(tokens, kind="stable")
+                tokens, sets = tokens[order], sets[order]
+                again = np.zeros(len(tokens) + 1, dtype=bool)
+                again[1:-1] = tokens[1:] == tokens[:-1]
+                known, once = again[1:] | again[:-1], ~again[:-1]
+                part += 1
+                bucket = (tokens[once] % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+                rows = [np.flatnonzero(once)[order], np.flatnonzero(known)]
+                starts = np.concatenate([cuts, [len(order)], [len(order) + len(rows[1])]])
+                rows = np.concatenate(rows)
+                lists = lambda values, starts=starts: pa.ListArray.from_arrays(starts.astype(np.int32), pa.array(values))
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "doc_id": batch.column(0)[first:stop],
-                        "set_id": _identity(tokens, bounds),
-                        "tokens": pa.array([tokens[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
+                        "bucket": np.append(bucket[order][cuts], -part),
+                        "tokens": lists(tokens[rows].view(np.int64)),
+                        "sets": lists(sets[rows]),
+                        "known": lists(known[rows]),
                     }
                 )
 
-    return documents.mapInArrow(run, "doc_id long, set_id long, tokens binary")
+    def gather(key: tuple, rows: pa.Table) -> pa.Table:
+        tokens, sets, known = (rows.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("tokens", "sets", "known"))
+        if key[0].as_py() >= 0:
+            order = np.lexsort((sets, tokens))
+            tokens, sets, known = tokens[order], sets[order], known[order]
+            starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]])) if len(tokens) else np.empty(0, np.int64)
+            new = np.ones(len(tokens), dtype=bool)
+            new[1:] = (tokens[1:] != tokens[:-1]) | (sets[1:] != sets[:-1])
+            several = np.add.reduceat(new + 2 * known, starts) > 1 if len(starts) else new
+            use = np.repeat(several, np.diff(np.append(starts, len(tokens)))) & new & ~known
+            tokens, sets = tokens[use], sets[use]
+        return pa.table({"token": tokens, "set_id": sets})
+
+    found = documents.mapInArrow(run, "bucket long, tokens array<long>, sets array<long>, known array<boolean>")
+    return found.groupBy("bucket").applyInArrow(gather, "token long, set_id long").distinct()
+
+
+def _sets(documents: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
+    """``set_id``, ``label`` and the sorted hashes of the wanted sets, from the documents they are named by.
+
+    A filter of fixed size spares the others; what it lets through by chance goes in the join.
+    """
+    place = lambda a, b: a.bitwiseXOR(b).bitwiseAND(F.lit(FILTER - 1))
+    hits = np.zeros(FILTER, dtype=bool)
+    hits[wanted.select(place(F.col("set_id"), F.col("label")).alias("at")).distinct().toArrow().column("at").to_numpy()] = True
+    hits = np.packbits(hits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = np.unpackbits(hits).astype(bool)
+        for batch in batches:
+            texts, names = W.strings(batch.column(1)), batch.column(0).fill_null(-1).to_numpy(zero_copy_only=False)
+            for first, stop in W.slices(texts):
+                tokens, bounds = W.shingle_sets(W.split(texts, first, stop, lower=True), size)
+                ids = _identity(tokens, bounds)
+                rows = np.flatnonzero(chosen[(ids ^ names[first:stop]) & (FILTER - 1)])
+                held = [tokens[bounds[k] : bounds[k + 1]].tobytes() for k in rows]
+                yield pa.RecordBatch.from_pydict(
+                    {"set_id": ids[rows], "label": names[first:stop][rows], "tokens": pa.array(held, pa.binary())}
+                )
+
+    found = documents.mapInArrow(run, "set_id long, label long, tokens binary")
+    return found.join(wanted, ["set_id", "label"]).dropDuplicates(["set_id"])
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -175,41 +238,38 @@ def join(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     Other columns are ignored.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = stage(shingles(documents, size, percent), "shingles")
-    light = found.select("doc_id", "n_shingles", "set_id")
+    light = stage(measure(documents, size, percent), "measured")
     # Each distinct set is named by the smallest id of its documents.
-    sets = light.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("label"), F.count("*").alias("copies"))
+    sets = light.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("label"), F.count("*").alias("copies"), F.max("needed").alias("needed"), F.max("small").alias("small")
+    )
     sets = stage(sets.where("label is not null"), "sets")
-
-    # Tokens of each distinct set, without those that no other set has.
-    small = found.join(sets, (found.set_id == sets.set_id) & (found.doc_id == sets.label)).select("label", "small")
-    postings = small.dropDuplicates(["label"]).select("label", F.explode("small").alias("token"))
-    several = postings.groupBy("token").count().where("count > 1").select("token")
-    postings = stage(postings.join(several, "token"), "postings")
+    in_all = sets.agg(F.coalesce(F.sum("small"), F.lit(0))).first()[0]
+    postings = stage(shared_tokens(documents, size, percent, in_all), "postings")
 
     # A set's group: the sets with the same first token, split by hash if they are many.
-    need = found.select("set_id", "needed").join(sets, "set_id").groupBy("label").agg(F.max("needed").alias("needed"), F.max("copies").alias("copies"))
-    able = postings.groupBy("label").agg(F.min("token").alias("home"), F.count("*").alias("n"))
-    able = stage(able.join(need, "label").where("n >= needed").drop("n"), "able")
+    able = postings.groupBy("set_id").agg(F.min("token").alias("home"), F.count("*").alias("n")).join(sets, "set_id")
+    able = stage(able.where("n >= needed").drop("n", "small"), "able")
     homes = able.groupBy("home").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
-    own = F.xxhash64("home", F.pmod(F.xxhash64("label"), F.col("parts")))
-    groups = stage(able.join(homes, "home").select("label", own.alias("own"), "needed", "copies"), "groups")
-    postings = postings.join(groups, "label")
+    own = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("parts")))
+    groups = stage(able.join(homes, "home").select("set_id", "label", "needed", "copies", own.alias("own")), "groups")
 
     # The matrix, and how many tokens of each set lie in each group's union.
-    matrix = postings.select("token", F.col("own").alias("group")).distinct()
-    reach = postings.join(matrix, "token").groupBy("label", "own", "needed", "copies", "group").count().where("count >= needed")
-    pairs = stage(
-        reach.select("label", "own", "copies", F.least("own", "group").alias("low"), F.greatest("own", "group").alias("high")), "pairs"
+    grouped = postings.join(groups.select("set_id", "own"), "set_id")
+    matrix = grouped.select("token", F.col("own").alias("group")).distinct()
+    reach = grouped.select("token", "set_id").join(matrix, "token").groupBy("set_id", "group").count()
+    pairs = reach.join(groups, "set_id").where("count >= needed").select(
+        "set_id", "own", F.least("own", "group").alias("low"), F.greatest("own", "group").alias("high")
     )
+    # A group compared with itself needs two sets.
+    pairs = stage(pairs, "pairs")
+    filled = pairs.groupBy("low", "high").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = pairs.join(filled, ["low", "high"])
 
-    wanted = pairs.select("label").distinct()
-    whole = _sets(documents.join(wanted, documents.doc_id == wanted.label, "left_semi"), size)
-    whole = whole.join(sets.select("set_id", "label"), "set_id").where("doc_id = label").select("label", "tokens").dropDuplicates(["label"])
+    wanted = pairs.select("set_id").distinct().join(groups.select("set_id", "label", "copies"), "set_id")
+    whole = stage(_sets(documents, size, stage(wanted, "wanted")), "tokens")
     edges = stage(
-        pairs.join(stage(whole, "tokens"), "label")
-        .groupBy("low", "high")
-        .applyInArrow(_compare(percent), "label long, other long, links long"),
+        pairs.join(whole, "set_id").groupBy("low", "high").applyInArrow(_compare(percent), "label long, other long, links long"),
         "links",
     )
     parts = connected(edges.select("label", "other"))
