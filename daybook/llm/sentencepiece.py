@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from daybook.llm import words as W
 
 SPACE = "▁"
-REMEMBERED = 1_000_000  # words kept per worker, about 250 MB
+REMEMBERED = 2_500_000  # words kept per worker, about 200 MB
+NEIGHBOURS = 200_000  # pairs of pieces whose fit is kept per worker
 
 _NOT_SPACE = np.ones(256, np.uint8)
 _NOT_SPACE[0x20] = 0
@@ -76,8 +77,7 @@ class Codec:
         self.forget()
 
     def forget(self) -> None:
-        self.words: dict[int, int] = {}
-        self.ids, self.decimals = W.Pieces(), W.Pieces()
+        self.words, self.ids, self.decimals = W.Known(), W.Pieces(), W.Pieces()
         self.joins = np.empty(0, dtype=bool)  # words whose own last character counts as a space
 
     def merge(self, text: str) -> list[str]:
@@ -95,7 +95,7 @@ class Codec:
     def _fit(self, left: str, right: str) -> bool:
         fit = self.fits.get((left, right))
         if fit is None:
-            if len(self.fits) > REMEMBERED:
+            if len(self.fits) > NEIGHBOURS:
                 self.fits.clear()
             fit = self.fits[left, right] = self.merge(left + right) == [left, right]
         return fit
@@ -155,13 +155,12 @@ class Codec:
             self.forget()
         words = W.split(texts, first, stop, classes=_NOT_SPACE)
         keys, at, back = np.unique(words.hash, return_index=True, return_inverse=True)
-        number = np.fromiter((self.words.get(k, -1) for k in keys.tolist()), np.int64, len(keys))
+        number = self.words.find(keys)
         if len(new := np.flatnonzero(number < 0)):
             strings = [words.string(i) for i in at[new].tolist()]
             found = [self.encode_text(t) for t in strings]
             self.joins = np.concatenate([self.joins, [t[-1] == SPACE for t in strings]])
-            number[new] = len(self.words) + np.arange(len(new))
-            self.words.update(zip(keys[new].tolist(), number[new].tolist(), strict=True))
+            number[new] = self.words.add(keys[new])
             self.ids.add([np.array(i, "<u4").tobytes() for i in found])
             self.decimals.add([b"".join(b"%d " % x for x in i) for i in found])
         number = number[back]

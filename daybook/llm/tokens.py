@@ -17,7 +17,7 @@ import pyarrow as pa
 
 from daybook.llm import words as W
 
-REMEMBERED = 1_000_000  # words kept per worker, and half as many parts of words: about 250 MB
+REMEMBERED = 2_500_000  # words kept per worker, and as many parts of words: about 200 MB
 
 _NOT_SPACE = np.ones(256, np.uint8)
 _NOT_SPACE[0x20] = 0
@@ -40,12 +40,11 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.parts: dict[str, bytes] = {}
         self._forget()
 
     def _forget(self) -> None:
-        self.words: dict[int, int] = {}  # hash to number
-        self.ids = W.Pieces()
+        self.words, self.ids = W.Known(), W.Pieces()
+        self.parts, self.part_ids = W.Known(), W.Pieces()
         self.blank_end = np.empty(0, dtype=bool)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -64,34 +63,38 @@ class Encoder:
 
     def _learn(self, words: list[str]) -> list[bytes]:
         split = [_PARTS.findall(w) if _PLAIN.fullmatch(w) and "<|" not in w else [w] for w in words]
-        new = {p for parts in split for p in parts}.difference(self.parts)
-        spaced = [p for p in new if _SPACED.fullmatch(p)]
-        other = list(new.difference(spaced))
-        if len(self.parts) > REMEMBERED // 2:
-            self.parts = {}
-            return self._learn(words)
-        self.parts.update(zip(other, self._whole(other), strict=True))
-        if spaced:
-            self.parts.update(zip(spaced, self._spaced(spaced), strict=True))
-        return [b"".join(map(self.parts.__getitem__, s)) for s in split]
+        parts = [p for s in split for p in s]
+        hashes = np.fromiter(map(hash, parts), np.int64, len(parts)).view(np.uint64)
+        keys, at, back = np.unique(hashes, return_index=True, return_inverse=True)
+        number = self.parts.find(keys)
+        if len(new := np.flatnonzero(number < 0)):
+            texts = [parts[i] for i in at[new].tolist()]
+            spaced = np.fromiter((_SPACED.fullmatch(t) is not None for t in texts), bool, len(texts))
+            ids = np.empty(len(texts), object)
+            ids[~spaced] = self._whole([t for t, s in zip(texts, spaced, strict=True) if not s])
+            if spaced.any():
+                ids[spaced] = self._spaced([t for t, s in zip(texts, spaced, strict=True) if s])
+            number[new] = self.parts.add(keys[new])
+            self.part_ids.add(ids.tolist())
+        bounds = np.cumsum([0, *map(len, split)])
+        return self.part_ids.join(number[back], bounds)
 
     def _numbers(self, words: W.Words, first: np.ndarray) -> np.ndarray:
         """Number of each word; new ones are encoded. first: those at the start of a text, without a space."""
         keys, at, back = np.unique(np.where(first, ~words.hash, words.hash), return_index=True, return_inverse=True)
-        found = np.fromiter((self.words.get(k, -1) for k in keys.tolist()), np.int64, len(keys))
+        found = self.words.find(keys)
         new = np.flatnonzero(found < 0)
         if len(new):
             texts = [words.string(i) if first[i] else f" {words.string(i)}" for i in at[new].tolist()]
             ids = self._learn(texts)
-            found[new] = len(self.words) + np.arange(len(new))
-            self.words.update(zip(keys[new].tolist(), found[new].tolist(), strict=True))
+            found[new] = self.words.add(keys[new])
             self.ids.add(ids)
             self.blank_end = np.concatenate([self.blank_end, [t[-1].isspace() for t in texts]])
         return found[back]
 
     def encode(self, texts: pa.Array, start: int, stop: int) -> list[bytes]:
         """Ids of texts start .. stop-1 of a column from :func:`daybook.llm.words.strings`."""
-        if len(self.words) > REMEMBERED:
+        if max(len(self.words), len(self.parts)) > REMEMBERED:
             self._forget()
         words = W.split(texts, start, stop, classes=_NOT_SPACE)
         if not len(words.hash):

@@ -191,3 +191,28 @@ class Pieces:
         data = self.data[at].tobytes()
         cuts = ends[bounds].tolist()
         return [data[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+class Known:
+    """Numbers of the hashes added so far, in 12 bytes each."""
+
+    def __init__(self) -> None:
+        self.keys = np.empty(0, np.uint64)
+        self.numbers = np.empty(0, np.int32)
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Number of each hash, -1 for new ones."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.numbers[at], -1).astype(np.int64)
+
+    def add(self, keys: np.ndarray) -> np.ndarray:
+        """Add new distinct hashes in ascending order; returns their numbers."""
+        numbers = len(self.keys) + np.arange(len(keys))
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.numbers = np.insert(self.keys, at, keys), np.insert(self.numbers, at, numbers)
+        return numbers
