@@ -6,7 +6,7 @@ of a set lie in a group's union bounds the set's overlap with every member, so o
 groups that could hold a partner are opened and compared set by set.
 
 Two steps keep this small. Every link needs a number of common tokens among the
-smallest hashes of both sets, so only those enter the matrix, and tokens of one set
+first tokens of both sets in one order, frequent ones last, so only those enter the matrix, and tokens of one set
 alone leave it. And equal sets count as one, whatever the number of copies.
 
 No link is lost: bounds are never estimates, and frequent tokens or large groups are
@@ -30,6 +30,7 @@ from daybook.llm.staging import stage
 GROUP = 256  # sets in a group; a task holds two groups
 BUCKET = 1_000_000  # tokens gathered in a task to find those that several sets have
 FILTER = 1 << 22
+SLOTS = 1 << 24
 _CHUNK = 4096  # tokens compared at once
 
 
@@ -70,6 +71,29 @@ def measure(documents: DataFrame, size: int, percent: int) -> DataFrame:
     return documents.mapInArrow(run, "doc_id long, n_shingles long, set_id long, needed long, small long")
 
 
+def frequent_slots(documents: DataFrame, size: int) -> np.ndarray:
+    """Slots of a fixed table of hashes that tokens of many sets fall in.
+
+    Tokens there come last when a set's smallest tokens are chosen. This keeps common
+    passages out of the matrix; any choice of slots gives the same links.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, n = np.zeros(SLOTS, np.uint16), 0
+        for batch in batches:
+            texts = W.strings(batch.column(1))
+            for first, stop in W.slices(texts):
+                tokens, _ = W.shingle_sets(W.split(texts, first, stop, lower=True), size)
+                slots, times = np.unique(tokens & np.uint64(SLOTS - 1), return_counts=True)
+                counts[slots] = np.minimum(counts[slots] + times.astype(np.int64), 65535)
+                n += len(tokens)
+        yield pa.RecordBatch.from_pydict({"slot": np.flatnonzero(counts >= 4 + 8 * n / SLOTS)})
+
+    found = np.zeros(SLOTS, dtype=bool)
+    found[documents.mapInArrow(run, "slot long").distinct().toArrow().column("slot").to_numpy()] = True  # SLOTS at most
+    return np.packbits(found)
+
+
 def shared_tokens(documents: DataFrame, size: int, percent: int, tokens_in_all: int) -> DataFrame:
     """``token`` and ``set_id`` for the tokens in the matrix that several sets have.
 
@@ -78,14 +102,18 @@ def shared_tokens(documents: DataFrame, size: int, percent: int, tokens_in_all:
     these stay spread out, so that a token of very many sets is no load for one task.
     """
     buckets = tokens_in_all // BUCKET + 1
+    frequent = frequent_slots(documents, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 20
+        last = np.unpackbits(frequent).astype(np.uint64) << np.uint64(63)
         for batch in batches:
             texts = W.strings(batch.column(1))
             for first, stop in W.slices(texts, 2 * W.SLICE_BYTES):
                 tokens, bounds = W.shingle_sets(W.split(texts, first, stop, lower=True), size)
                 ids, distinct = np.unique(_identity(tokens, bounds), return_index=True)
+                tokens = tokens >> np.uint64(1) | last[tokens & np.uint64(SLOTS - 1)]
+                tokens = tokens[np.lexsort((tokens, np.repeat(np.arange(stop - first), np.diff(bounds))))]
                 small = _needed(np.diff(bounds), percent)[0][distinct]
                 at = np.repeat(bounds[distinct] - np.cumsum(small) + small, small) + np.arange(small.sum())
                 tokens, sets = tokens[at], np.repeat(ids, small)
