@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from daybook.llm import words as W
 
 SPACE = "▁"
-REMEMBERED = 2_500_000  # words kept per worker, about 200 MB
+REMEMBERED = 1_000_000  # the first words seen by a worker, about 80 MB
 NEIGHBOURS = 200_000  # pairs of pieces whose fit is kept per worker
 
 _NOT_SPACE = np.ones(256, np.uint8)
@@ -74,10 +74,7 @@ class Codec:
         self.find.make_automaton()
         known = set(pieces)
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in known), None) for p in pieces}
-        self.forget()
-
-    def forget(self) -> None:
-        self.words, self.ids, self.decimals = W.Known(), W.Pieces(), W.Pieces()
+        self.words, self.ids, self.decimals = W.Known(REMEMBERED), W.Pieces(), W.Pieces()
         self.joins = np.empty(0, dtype=bool)  # words whose own last character counts as a space
 
     def merge(self, text: str) -> list[str]:
@@ -151,8 +148,6 @@ class Codec:
 
     def encode(self, texts: pa.Array, first: int, stop: int) -> tuple[list[bytes], list[bytes]]:
         """Of each text: its ids as unsigned 32-bit integers, and in decimals with a space behind each."""
-        if len(self.words) > REMEMBERED:
-            self.forget()
         words = W.split(texts, first, stop, classes=_NOT_SPACE)
         keys, at, back = np.unique(words.hash, return_index=True, return_inverse=True)
         number = self.words.find(keys)
@@ -174,6 +169,9 @@ class Codec:
         inner[1:] = (words.text[1:] == words.text[:-1]) & (words.start[1:] - words.end[:-1] != 1)
         plain = starts & (spaces == words.count() - 1)
         plain[words.text[inner | self.joins[number]]] = False
+        self.ids.keep(len(self.words))
+        self.decimals.keep(len(self.words))
+        self.joins = self.joins[: len(self.words)]
         for k in np.flatnonzero(~plain & (np.diff(words.bounds) > 0)).tolist():
             whole = self.encode_text(texts[first + k].as_py())
             ids[k], decimals[k] = np.array(whole, "<u4").tobytes(), b"".join(b"%d " % x for x in whole)

@@ -17,7 +17,7 @@ import pyarrow as pa
 
 from daybook.llm import words as W
 
-REMEMBERED = 2_500_000  # words kept per worker, and as many parts of words: about 200 MB
+REMEMBERED = 600_000  # the first words seen by a worker, and as many parts of words: about 60 MB
 
 _NOT_SPACE = np.ones(256, np.uint8)
 _NOT_SPACE[0x20] = 0
@@ -40,11 +40,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.words, self.ids = W.Known(), W.Pieces()
-        self.parts, self.part_ids = W.Known(), W.Pieces()
+        self.words, self.ids = W.Known(REMEMBERED), W.Pieces()
+        self.parts, self.part_ids = W.Known(REMEMBERED), W.Pieces()
         self.blank_end = np.empty(0, dtype=bool)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -77,7 +74,9 @@ class Encoder:
             number[new] = self.parts.add(keys[new])
             self.part_ids.add(ids.tolist())
         bounds = np.cumsum([0, *map(len, split)])
-        return self.part_ids.join(number[back], bounds)
+        out = self.part_ids.join(number[back], bounds)
+        self.part_ids.keep(len(self.parts))
+        return out
 
     def _numbers(self, words: W.Words, first: np.ndarray) -> np.ndarray:
         """Number of each word; new ones are encoded. first: those at the start of a text, without a space."""
@@ -94,8 +93,6 @@ class Encoder:
 
     def encode(self, texts: pa.Array, start: int, stop: int) -> list[bytes]:
         """Ids of texts start .. stop-1 of a column from :func:`daybook.llm.words.strings`."""
-        if max(len(self.words), len(self.parts)) > REMEMBERED:
-            self._forget()
         words = W.split(texts, start, stop, classes=_NOT_SPACE)
         if not len(words.hash):
             return self._whole(texts[start:stop].to_pylist())
@@ -109,6 +106,8 @@ class Encoder:
         odd = (gap != 1) | (self.blank_end[number] & ~last) | (last & (words.end != words.bounds[words.text + 1]))
         whole = np.bincount(words.text, weights=odd, minlength=words.texts) + (words.count() == 0) > 0
         out = self.ids.join(number, np.searchsorted(words.text, np.arange(words.texts + 1)))
+        self.ids.keep(len(self.words))
+        self.blank_end = self.blank_end[: len(self.words)]
         for k in np.flatnonzero(whole).tolist():
             out[k] = b"".join(self._whole(_CUT.split(texts[start + k].as_py())))
         return out

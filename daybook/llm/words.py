@@ -183,6 +183,10 @@ class Pieces:
         self.data[self.ends[-1] : self.ends[-1] + len(joined)] = np.frombuffer(joined, np.uint8)
         self.ends = np.concatenate([self.ends, ends])
 
+    def keep(self, count: int) -> None:
+        """Forget all but the first ``count`` strings."""
+        self.ends = self.ends[: count + 1]
+
     def join(self, numbers: np.ndarray, bounds: np.ndarray) -> list[bytes]:
         """The strings ``numbers`` joined, one result for each range of ``bounds``."""
         sizes = self.ends[numbers + 1] - self.ends[numbers]
@@ -194,9 +198,10 @@ class Pieces:
 
 
 class Known:
-    """Numbers of the hashes added so far, in 12 bytes each."""
+    """Numbers of the first ``most`` hashes added, in 12 bytes each."""
 
-    def __init__(self) -> None:
+    def __init__(self, most: int) -> None:
+        self.most = most
         self.keys = np.empty(0, np.uint64)
         self.numbers = np.empty(0, np.int32)
 
@@ -211,8 +216,10 @@ class Known:
         return np.where(self.keys[at] == keys, self.numbers[at], -1).astype(np.int64)
 
     def add(self, keys: np.ndarray) -> np.ndarray:
-        """Add new distinct hashes in ascending order; returns their numbers."""
+        """Numbers for new distinct hashes in ascending order; once full, they are not remembered."""
         numbers = len(self.keys) + np.arange(len(keys))
+        if len(self.keys) >= self.most:
+            return numbers
         at = np.searchsorted(self.keys, keys)
         self.keys, self.numbers = np.insert(self.keys, at, keys), np.insert(self.numbers, at, numbers)
         return numbers
