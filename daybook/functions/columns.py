@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 SECONDS_PER_DAY = 86400
+# 0001-01-01 and 9999-12-31 as days since 1970-01-01.
+FIRST_DAY, LAST_DAY = -719162, 2932896
 
 
 def _col(c: str | Column) -> Column:
@@ -34,9 +36,10 @@ def finite_number(text: str | Column) -> Column:
 
 
 def utc_day(epoch_seconds: str | Column) -> Column:
-    """The UTC calendar day holding an epoch-seconds instant, whatever the session zone."""
-    t = _col(epoch_seconds).cast("long")
-    return F.date_from_unix_date(F.floor(t / SECONDS_PER_DAY).cast("int"))
+    """The UTC calendar day holding an epoch-seconds instant, whatever the session zone;
+    NULL outside the years 1 to 9999 (a time in milliseconds, say)."""
+    day = F.floor(_col(epoch_seconds).cast("long") / SECONDS_PER_DAY)
+    return F.date_from_unix_date(F.when(day.between(FIRST_DAY, LAST_DAY), day).cast("int"))
 
 
 def utc_day_of_timestamp(ts: str | Column) -> Column:

@@ -16,7 +16,6 @@ same answer; every job accepts ``now=`` to evaluate at another instant.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,22 +39,10 @@ RUN_TIME = dt.datetime(2025, 1, 1, 6, 0)
 # Market series used to value revenue and to rank volume in backtests.
 REFERENCE_MARKET = ("harbor", "BTC/USD")
 
-log = logging.getLogger(__name__)
-
 CHAIN = list(CHAIN_KEYS)
 BAR = list(BAR_KEYS)
 
 
-def _run_load(load, *args, **kwargs):
-    """Runs a load; a load that finds nothing to write reports it and leaves the
-    stored table as it was, so the job still returns the table as read back."""
-    try:
-        return load(*args, **kwargs)
-    except T.LoadError as exc:
-        log.warning("load reported failure: %s", exc)
-        return None
-
-
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
@@ -118,7 +105,7 @@ def load_status(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIM
 def backfill_rollup(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME) -> DataFrame:
     work = T.work_dir(spark, "backfill-rollup")
     path = _stage(spark, tables_dir, "day_facts", work, ROLLUP, CHAIN)
-    _run_load(L.backfill_rollup, spark, blocks(spark, tables_dir), path, now)
+    L.backfill_rollup(spark, blocks(spark, tables_dir), path, now)
     return T.read_table(spark, path, ROLLUP)
 
 
@@ -131,8 +118,8 @@ def backfill_rollup_overwrite(
 ) -> DataFrame:
     work = T.work_dir(spark, "backfill-rollup-overwrite")
     path = _stage(spark, tables_dir, "day_facts", work, ROLLUP, CHAIN)
-    _run_load(
-        L.backfill_rollup, spark, blocks(spark, tables_dir), path, now, start=start, end=end, resume=False
+    L.backfill_rollup(
+        spark, blocks(spark, tables_dir), path, now, start=start, end=end, resume=False
     )
     return T.read_table(spark, path, ROLLUP)
 
@@ -140,7 +127,7 @@ def backfill_rollup_overwrite(
 def daily_update_rollup(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME) -> DataFrame:
     work = T.work_dir(spark, "daily-update-rollup")
     path = _stage(spark, tables_dir, "day_facts", work, ROLLUP, CHAIN)
-    _run_load(L.daily_update_rollup, spark, blocks(spark, tables_dir), path, now)
+    L.daily_update_rollup(spark, blocks(spark, tables_dir), path, now)
     return T.read_table(spark, path, ROLLUP)
 
 
@@ -158,6 +145,8 @@ def daily_update_report(spark: SparkSession, tables_dir: str, now: dt.datetime =
     bars = _stage(spark, tables_dir, "bar_days", work, BARS, BAR)
     r = L.daily_update_rollup(spark, blocks(spark, tables_dir), rollups, now, raise_on_failure=False)
     b = L.daily_update_bars(spark, table(spark, tables_dir, "ohlc_responses"), bars, now)
+    if r.error:
+        raise T.LoadError(r.error)
     return L.daily_update_report(r.status, b.status)
 
 
@@ -188,7 +177,7 @@ def load_bars_csv(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_T
     work = T.work_dir(spark, "load-bars-csv")
     path = _stage(spark, tables_dir, "bar_days", work, BARS, BAR)
     bars = SC.read_bars_csv(table(spark, tables_dir, "candle_lines"))
-    _run_load(L.load_new_bars, spark, bars, path, now)
+    L.load_new_bars(spark, bars, path, now)
     return T.read_table(spark, path, BARS)
 
 
@@ -196,7 +185,7 @@ def backfill_bars_json(spark: SparkSession, tables_dir: str, now: dt.datetime =
     work = T.work_dir(spark, "backfill-bars-json")
     path = _stage(spark, tables_dir, "bar_days", work, BARS, BAR)
     bars = SR.read_bars_json(table(spark, tables_dir, "ohlc_responses"), complete_only=True)
-    _run_load(L.load_new_bars, spark, bars, path, now)
+    L.load_new_bars(spark, bars, path, now)
     return T.read_table(spark, path, BARS)
 
 

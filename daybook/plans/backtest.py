@@ -1,9 +1,9 @@
 """Signals replayed as of past dates, with no look-ahead.
 
 A cut-off shows the tables as they stood then: only rows dated on or before it
-count, and each series' anchor is its newest such date. Instead of copying the
-tables once per cut-off, the rows are range-joined to the (broadcast, size
-checked) cut-off list, and each ``(cut-off, series)`` group is evaluated with the
+count, and each series' anchor is its newest such date. Anchors come from one
+ordered window over stored dates and cut-offs, each anchor is joined to its own
+window of rows, and each ``(cut-off, series)`` group is evaluated with the
 anchored-frame signals in one window-and-aggregate pass.
 
 ``signal_history`` is the limit case, every stored date a cut-off, computed with
@@ -21,9 +21,6 @@ from daybook.functions.columns import pct_change
 from daybook.operators import signals as S
 from daybook.operators.calendar import series_label
 
-# Largest cut-off list that is broadcast to every task; longer lists use a
-# shuffled join instead.
-MAX_BROADCAST_CUTOFFS = 100_000
 # Fee-to-subsidy ratio below which demand counts as low (percent).
 LOW_FEE_RATIO = 1.0
 
@@ -38,11 +35,27 @@ def cutoff_list(cutoffs: DataFrame, day_facts: DataFrame | None = None, label: s
     return cuts
 
 
-def _sized(cuts: DataFrame) -> DataFrame:
-    """The cut-off list, marked for broadcast only once its size is checked."""
-    if cuts.count() <= MAX_BROADCAST_CUTOFFS:
-        return F.broadcast(cuts)
-    return cuts
+def _anchors(df: DataFrame, keys: Sequence[str], cuts: DataFrame) -> DataFrame:
+    """For each series and cut-off, the newest stored date on or before the cut-off
+    (``anchor``, NULL without one) and the dates stored by then (``rows_before``).
+
+    Stored dates and cut-offs of a series stand in one order, so one window pass
+    finds all anchors, however many cut-offs there are.
+    """
+    keys = list(keys)
+    stored = df.select(*keys, "date").distinct()
+    # One row per series and cut-off, which is what the result holds.
+    asked = stored.select(*keys).distinct().crossJoin(cuts)
+    both = stored.withColumn("_stored", F.lit(1)).unionByName(
+        asked.withColumn("date", F.col("as_of")).withColumn("_stored", F.lit(0)), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy(*keys).orderBy("date", F.desc("_stored")).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        both.withColumn("anchor", F.max(F.when(F.col("_stored") == 1, F.col("date"))).over(so_far))
+        .withColumn("rows_before", F.sum("_stored").over(so_far))
+        .where(F.col("_stored") == 0)
+        .select("regime", "as_of", *keys, "anchor", "rows_before")
+    )
 
 
 def as_of_frame(
@@ -60,32 +73,19 @@ def as_of_frame(
     keys = list(keys)
     rows = S.series_rows(df, keys)
     group = ["regime", "as_of", *keys]
-    if lookback_days is None:
-        joined = rows.join(_sized(cuts), F.col("date") <= F.col("as_of"))
-        return joined.withColumn("anchor", F.max("date").over(Window.partitionBy(*group)))
-    anchors = (
-        rows.select(*keys, "date")
-        .join(_sized(cuts), F.col("date") <= F.col("as_of"))
-        .groupBy(*group)
-        .agg(F.max("date").alias("anchor"))
-    )
+    anchors = _anchors(rows, keys, cuts).where(F.col("anchor").isNotNull()).select(*group, "anchor")
     a = anchors.alias("a")
     r = rows.alias("r")
-    cond = [F.col(f"a.{k}") == F.col(f"r.{k}") for k in keys] + [
-        F.col("r.date") > F.date_sub(F.col("a.anchor"), lookback_days),
-        F.col("r.date") <= F.col("a.anchor"),
-    ]
+    cond = [F.col(f"a.{k}") == F.col(f"r.{k}") for k in keys] + [F.col("r.date") <= F.col("a.anchor")]
+    if lookback_days is not None:
+        cond.append(F.col("r.date") > F.date_sub(F.col("a.anchor"), lookback_days))
     return r.join(a, cond).select("a.regime", "a.as_of", "r.*", "a.anchor")
 
 
 def series_without_rows(df: DataFrame, keys: Sequence[str], cuts: DataFrame) -> DataFrame:
     """``(regime, as_of, *keys)`` for the series whose first stored date is after
     the cut-off."""
-    keys = list(keys)
-    first = df.groupBy(*keys).agg(F.min("date").alias("_first"))
-    return first.join(_sized(cuts), F.col("_first") > F.col("as_of")).select(
-        "regime", "as_of", *keys
-    )
+    return _anchors(df, keys, cuts).where(F.col("anchor").isNull()).select("regime", "as_of", *keys)
 
 
 def cutoff_anchors(
@@ -96,20 +96,7 @@ def cutoff_anchors(
     out = None
     for name, df, keys in tables:
         keys = list(keys)
-        rows = S.series_rows(df.select(*keys, "date"), keys)
-        hit = (
-            rows.join(_sized(cuts), F.col("date") <= F.col("as_of"))
-            .groupBy("regime", "as_of", *keys)
-            .agg(F.max("date").alias("anchor"), F.count(F.lit(1)).alias("rows_before"))
-        )
-        empty = series_without_rows(rows, keys, cuts).select(
-            "regime",
-            "as_of",
-            *keys,
-            F.lit(None).cast("date").alias("anchor"),
-            F.lit(0).cast("long").alias("rows_before"),
-        )
-        part = hit.unionByName(empty).select(
+        part = _anchors(df, keys, cuts).select(
             "regime",
             "as_of",
             F.lit(name).alias("table_name"),

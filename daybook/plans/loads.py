@@ -16,6 +16,7 @@ dry run) and their count; the stored table is re-read by callers that need it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,17 +82,19 @@ def _finish(
     replace: bool,
     dry_run: bool,
     fail_when_empty: bool,
+    due: Callable[[], bool],
 ) -> LoadResult:
+    """Writes ``rows``. Writing none fails only if ``due`` tells that some were due."""
     if dry_run:
         n = rows.count()
-        if fail_when_empty and n == 0:
+        if n == 0 and fail_when_empty and due():
             raise LoadError("the range yields no rows")
         return LoadResult(written=0, rows=rows)
     if replace:
         n = upsert(spark, path, rows, schema, keys)
     else:
         n = append_new(spark, path, rows, schema, keys)
-    if fail_when_empty and n == 0:
+    if n == 0 and fail_when_empty and due():
         raise LoadError("the range yields no rows")
     return LoadResult(written=n, rows=rows)
 
@@ -114,15 +117,17 @@ def backfill_rollup(
     ``[start, end]`` whose rollup exists replaces its stored row whole. Failed and
     empty days are skipped. ``end`` defaults to the last complete day at ``now``.
     A load with ``start > end`` succeeds and writes nothing; otherwise one whose
-    range yields no rows fails.
+    range yields no rows fails, unless every chain is already stored up to ``end``.
     """
     end = end or last_complete_day(now)
     if start > end:
         return LoadResult(written=0)
     stored = read_table(spark, path, ROLLUP)
     rolls = rollups_in_range(blocks, start, end)
+    waiting = blocks.select(*CHAIN_KEYS).distinct()
     if resume:
         cur = high_water_mark(stored, CHAIN_KEYS)
+        waiting = waiting.join(cur, "chain_id", "left").where(F.col("cursor").isNull() | (F.col("cursor") < F.lit(end)))
         rolls = rolls.join(cur, "chain_id", "left").where(
             F.col("cursor").isNull() | (F.col("date") > F.col("cursor"))
         ).drop("cursor")
@@ -135,6 +140,7 @@ def backfill_rollup(
         replace=not resume,
         dry_run=dry_run,
         fail_when_empty=fail_when_empty,
+        due=lambda: blocks.isEmpty() or not waiting.isEmpty(),
     )
 
 
@@ -187,7 +193,9 @@ def daily_update_rollup(
     rolls = rollup_days(day_blocks, period_starts_from=blocks).join(
         pending, ["chain_id", "date"], "left_semi"
     )
-    n = append_new(spark, path, rolls, ROLLUP, ROLLUP_KEY)
+    # A named day replaces its stored row; the cursor's days are new.
+    write = append_new if day is None else upsert
+    n = write(spark, path, rolls, ROLLUP, ROLLUP_KEY)
     result = LoadResult(written=n, rows=rolls, status=status)
     if due > 0 and n == 0:
         result.error = f"{due} rollup days were due and none was written"
@@ -224,11 +232,12 @@ def load_new_bars(
     """Backfills the bar table from a bar source, clipped to ``[start, end]`` (no
     lower bound by default; ``end`` defaults to the last complete day). With
     ``resume`` only dates after each series' newest stored date are added. Fails
-    when no bar falls in the range."""
+    when no bar falls in the range; a rerun that finds all of them stored succeeds."""
     end = end or last_complete_day(now)
     clipped = bars.where(F.col("date") <= F.lit(end))
     if start is not None:
         clipped = clipped.where(F.col("date") >= F.lit(start))
+    in_range = clipped
     if resume:
         cur = high_water_mark(read_table(spark, path, BARS), BAR_KEYS)
         clipped = clipped.join(cur, list(BAR_KEYS), "left").where(
@@ -243,6 +252,7 @@ def load_new_bars(
         replace=not resume,
         dry_run=dry_run,
         fail_when_empty=True,
+        due=in_range.isEmpty,
     )
 
 

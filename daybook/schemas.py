@@ -81,7 +81,7 @@ SCHEMA_VERSION = StructType(
 )
 
 # Current version of the stored table layout.
-CURRENT_VERSION = 4
+CURRENT_VERSION = 1
 
 
 def column_names(schema: StructType) -> list[str]:

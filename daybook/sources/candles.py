@@ -44,7 +44,7 @@ def split_candle_lines(lines: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(F.col("n_fields") < MIN_FIELDS, "short")
-        .when(F.col("ts_num").isNull() | F.col("ts_num").try_cast("long").isNull(), "bad_ts")
+        .when(F.col("ts_num").isNull() | utc_day(F.col("ts_num").try_cast("long")).isNull(), "bad_ts")
         .when(F.col("close").isNull(), "bad_close")
     )
     return parsed.withColumn("reason", reason).drop("_f")

@@ -72,9 +72,8 @@ def response_candles(responses: DataFrame) -> DataFrame:
         finite_number(F.get("_c", JSON_VOLUME)).alias("volume"),
         finite_number(F.get("_c", JSON_COUNT)).try_cast("long").alias("trades"),
     )
-    return typed.where(F.col("ts").isNotNull() & F.col("close").isNotNull()).withColumn(
-        "date", utc_day("ts")
-    )
+    dated = typed.withColumn("date", utc_day("ts"))
+    return dated.where(F.col("date").isNotNull() & F.col("close").isNotNull())
 
 
 def complete_candles(candles: DataFrame, buffer_hours: int = 2) -> DataFrame:
