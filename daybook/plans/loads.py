@@ -272,13 +272,15 @@ def daily_update_bars(
     API responses are appended; stored rows are never revised.
 
     A failure here is reported in the result, never raised, so it cannot fail the
-    rollup load that runs beside it.
+    rollup load that runs beside it. Days found pending by then get status ``missing``.
     """
+    status = None
     try:
         end = last_complete_day(now)
         stored = read_table(spark, path, BARS)
         series = responses.select(*BAR_KEYS).distinct()
         pending = pending_days(series, stored, BAR_KEYS, end).checkpoint(eager=True)
+        status = pending.select(*BAR_KEYS, "date", F.lit("missing").alias("status"))
         bars = read_bars_json(responses, complete_only=True).join(
             pending, [*BAR_KEYS, "date"], "left_semi"
         )
@@ -286,7 +288,7 @@ def daily_update_bars(
         n = append_new(spark, path, bars, BARS, [*BAR_KEYS, "date"])
         return LoadResult(written=n, rows=bars, status=bar_day_status(pending, bars))
     except Exception as exc:  # a bar source failure must not stop the daily job
-        return LoadResult(written=0, error=f"{type(exc).__name__}: {exc}")
+        return LoadResult(written=0, status=status, error=f"{type(exc).__name__}: {exc}")
 
 
 def daily_update_report(

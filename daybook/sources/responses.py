@@ -3,8 +3,8 @@
 A body is ``{"error": [...], "result": {PAIRCODE: [candles], "last": ts}}``. Each
 candle is ``[ts, open, high, low, close, vwap, volume, count]`` with numbers and
 strings mixed. The pair code is whatever key of ``result`` comes first other than
-``last``. The body is parsed with ``from_json`` in two steps (the candle array as
-strings, then each candle), so one malformed candle never spoils its response.
+``last``. The candle array is parsed as variants, which keep apart an array and a string
+that looks like one, then each candle by itself, so a bad one never spoils its response.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def response_candles(responses: DataFrame) -> DataFrame:
         "pair",
         "response_id",
         "fetched_at",
-        F.from_json(F.get(entries, 0)["value"], "array<string>").alias("_candles"),
+        F.from_json(F.get(entries, 0)["value"], "array<variant>").alias("_candles"),
     )
     exploded = candles.select(
         "venue",
@@ -59,7 +59,7 @@ def response_candles(responses: DataFrame) -> DataFrame:
         "response_id",
         "fetched_at",
         F.posexplode("_candles").alias("pos", "_raw"),
-    ).withColumn("_c", F.from_json("_raw", "array<string>"))
+    ).withColumn("_c", F.try_variant_get("_raw", "$", "array<string>"))
     ts = finite_number(F.get("_c", JSON_TS)).try_cast("long")
     typed = exploded.where(F.col("_c").isNotNull()).select(
         "venue",

@@ -8,13 +8,12 @@ from daybook.schemas import ROLLUP
 from daybook.sources import tables as T
 from tests.test_rollup_cases import chain
 
-NOW = dt.datetime(2020, 1, 5, 12, 0)
-START = dt.date(2019, 12, 30)
+NOW = dt.datetime(2021, 3, 15, 12, 0)
+START = dt.date(2021, 3, 10)
 
 
 def blocks(spark):
-    # Blocks from 2019-12-30 23:30 to 2020-01-04 03:20, ten minutes apart.
-    return chain(spark, n=600, spacing=600, first_on_day=3 + 2 * 144, swap=None)
+    return chain(spark, [6, 4, 5, 3, 7], START)
 
 
 def stored(spark, path):
@@ -26,12 +25,12 @@ def test_resumed_backfill_equals_a_full_one(spark):
     full = T.work_dir(spark, "full") + "/day_facts"
     L.backfill_rollup(spark, b, full, NOW, start=START)
     parts = T.work_dir(spark, "parts") + "/day_facts"
-    L.backfill_rollup(spark, b, parts, NOW, start=START, end=dt.date(2020, 1, 1))
+    L.backfill_rollup(spark, b, parts, NOW, start=START, end=dt.date(2021, 3, 12))
     L.backfill_rollup(spark, b, parts, NOW, start=START)
     assert stored(spark, parts) == stored(spark, full)
-    assert len(stored(spark, full)) == 6
+    assert len(stored(spark, full)) == 5
     # A rerun adds nothing.
-    L.backfill_rollup(spark, b, parts, NOW, start=START, fail_when_empty=False)
+    L.backfill_rollup(spark, b, parts, NOW, start=START)
     assert stored(spark, parts) == stored(spark, full)
 
 
@@ -41,7 +40,7 @@ def test_daily_loads_agree_with_the_backfill(spark):
     L.backfill_rollup(spark, b, full, NOW, start=START)
     daily = T.work_dir(spark, "daily") + "/day_facts"
     L.backfill_rollup(spark, b, daily, NOW, start=START, end=START)
-    for day in range(1, 6):
+    for day in range(1, 5):
         # Replay the scheduled load at 02:00 UTC on each following day.
-        L.daily_update_rollup(spark, b, daily, dt.datetime(2019, 12, 31, 2, 0) + dt.timedelta(days=day), raise_on_failure=False)
+        L.daily_update_rollup(spark, b, daily, dt.datetime(2021, 3, 11, 2, 0) + dt.timedelta(days=day))
     assert stored(spark, daily) == stored(spark, full)

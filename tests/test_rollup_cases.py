@@ -1,126 +1,127 @@
-"""Hand-computed rollup cases on a small chain built in the test."""
+"""Rollup cases worked out by hand, each on the few blocks it needs."""
 
 import datetime as dt
+from typing import NamedTuple
 
 import pytest
 
 from daybook.operators import rollup as R
 from daybook.sources.blocks import load_blocks
 
-DAY = dt.date(2020, 1, 2)
-DAY_START = 1577923200  # 2020-01-02 00:00:00 UTC
-LANDED = dt.datetime(2020, 1, 5)
-
-
-def chain(spark, n=150, spacing=600, first_on_day=3, swap=(146, 147), stats_overrides=None, skip_stats=()):
-    """Blocks ``spacing`` seconds apart, ``first_on_day`` of them before DAY; the
-    times of the two heights in ``swap`` are exchanged."""
-    times = {h: DAY_START + (h - first_on_day) * spacing for h in range(n)}
-    if swap:
-        a, b = swap
-        times[a], times[b] = times[b], times[a]
-    headers = [(h, 1, h, "00" * 32, times[h], 1.27e14, LANDED) for h in range(n)]
-    stats = []
-    for h in range(n):
-        if h in skip_stats:
-            continue
-        fee, subsidy, p50 = (stats_overrides or {}).get(h, (25_000_000, 625_000_000, 10))
-        stats.append((h, 1, h, fee, subsidy, [1, 5, p50, 20, 50], 3_600_000, 2_500, LANDED))
-    readings = [(h, 1, h, 1008, 1e20, LANDED) for h in range(n)]
+DAY = dt.date(2017, 8, 9)
+MIDNIGHT = 1502236800  # 2017-08-09 00:00:00 UTC
+LANDED = dt.datetime(2017, 8, 20)
+HEADERS = "record_id long, chain_id long, height long, block_hash string, time long, difficulty double, landed_at timestamp_ntz"
+STATS = (
+    "record_id long, chain_id long, height long, totalfee long, subsidy long, "
+    "feerate_percentiles array<long>, total_weight long, txs long, landed_at timestamp_ntz"
+)
+READINGS = "record_id long, chain_id long, height long, lookback_blocks int, net_hashps double, landed_at timestamp_ntz"
+
+
+class Block(NamedTuple):
+    height: int
+    time: int
+    fee: int = 3_000_000
+    subsidy: int = 1_250_000_000
+    p50: int = 6
+    weight: int = 2_000_000
+    txs: int = 800
+    difficulty: float = 2.5e12
+    hashps: float = 4e18
+
+
+def typed(spark, blocks, missing=()):
+    """The block table of ``blocks``; heights in ``missing`` land without statistics."""
+    headers = [(b.height, 7, b.height, f"{b.height:064x}", b.time, b.difficulty, LANDED) for b in blocks]
+    stats = [
+        (b.height, 7, b.height, b.fee, b.subsidy, [0, b.p50 - 1, b.p50, b.p50 + 3, 90], b.weight, b.txs, LANDED)
+        for b in blocks
+        if b.height not in missing
+    ]
+    readings = [(b.height, 7, b.height, 1008, b.hashps, LANDED) for b in blocks]
     return load_blocks(
-        spark.createDataFrame(
-            headers,
-            "record_id long, chain_id long, height long, block_hash string, time long, difficulty double, landed_at timestamp_ntz",
-        ),
-        spark.createDataFrame(
-            stats,
-            "record_id long, chain_id long, height long, totalfee long, subsidy long, feerate_percentiles array<long>, total_weight long, txs long, landed_at timestamp_ntz",
-        ),
-        spark.createDataFrame(
-            readings,
-            "record_id long, chain_id long, height long, lookback_blocks int, net_hashps double, landed_at timestamp_ntz",
-        ),
+        spark.createDataFrame(headers, HEADERS), spark.createDataFrame(stats, STATS), spark.createDataFrame(readings, READINGS)
     )
 
 
+def chain(spark, per_day, first_day=DAY, missing=()):
+    """Consecutive days with ``per_day`` blocks each, heights from 0, fees growing with height."""
+    start = MIDNIGHT + (first_day - DAY).days * 86400
+    times = [start + day * 86400 + k * 86400 // n for day, n in enumerate(per_day) for k in range(n)]
+    return typed(spark, [Block(h, t, fee=1_000_000 * (h + 1)) for h, t in enumerate(times)], missing)
+
+
 def day_row(df, day=DAY):
     rows = df.where(df.date == day).collect()
     assert len(rows) == 1, rows
     return rows[0]
 
 
-def test_rollup_of_a_full_day(spark):
-    r = day_row(R.rollup_days(chain(spark)))
-    assert r["blocks_day"] == 144
-    assert r["block_fullness"] == pytest.approx(90.0)
-    assert r["p50_fee"] == pytest.approx(10.0)
-    assert r["fee_subsidy"] == pytest.approx(4.0)
-    assert r["miner_rev"] == pytest.approx(936.0)
-    assert r["tx_rate"] == pytest.approx(2500 * 144 / 86400)
-    assert r["hash_rate_ehs"] == pytest.approx(100.0)
-    assert r["difficulty_t"] == pytest.approx(127.0)
+# Four blocks on the day and one on either side. The greatest height is not the latest.
+FOUR = [
+    Block(5000, MIDNIGHT - 1),
+    Block(5001, MIDNIGHT, fee=30_000_000, p50=4, weight=3_000_000, txs=1700),
+    Block(5002, MIDNIGHT + 9_000, fee=10_000_000, p50=12, weight=2_000_000, txs=900),
+    Block(5003, MIDNIGHT + 61_000, fee=70_000_000, p50=7, weight=4_000_000, txs=2600),
+    Block(5004, MIDNIGHT + 20_000, fee=40_000_000, p50=9, weight=1_000_000, txs=560, difficulty=3.25e12, hashps=7e18),
+    Block(5005, MIDNIGHT + 86_400),
+]
+
+
+def test_rollup_of_a_day(spark):
+    r = day_row(R.rollup_days(typed(spark, FOUR)))
+    assert r["blocks_day"] == 4
+    assert r["block_fullness"] == pytest.approx(62.5)  # mean weight 2.5 of 4 million
+    assert r["p50_fee"] == pytest.approx(8.0)  # between 7 and 9
+    assert r["fee_subsidy"] == pytest.approx(3.0)  # 1.5 of 50 coins
+    assert r["miner_rev"] == pytest.approx(51.5)
+    assert r["tx_rate"] == pytest.approx(5760 / 86400)
+    assert (r["difficulty_t"], r["hash_rate_ehs"]) == (pytest.approx(3.25), pytest.approx(7.0))
 
 
 def test_closing_block_is_the_greatest_height(spark):
-    # Height 147 lies inside the day although 146 comes after it in height.
-    r = day_row(R.closing_blocks(chain(spark)))
-    assert r["closing_height"] == 147
+    r = day_row(R.closing_blocks(typed(spark, FOUR)))
+    assert (r["closing_height"], r["closing_time"], r["latest_time"]) == (5004, MIDNIGHT + 20_000, MIDNIGHT + 61_000)
 
 
-def test_projection_at_the_closing_block(spark):
-    r = day_row(R.rollup_days(chain(spark)))
-    pace = (146 * 600) / 147
-    assert r["retarget_proj"] == pytest.approx((600 / pace - 1) * 100)
-    assert r["retarget_proj"] == pytest.approx(0.6849, abs=1e-4)
+def test_projection_looks_up_the_period_start_on_an_earlier_day(spark):
+    # 25 blocks in 120,000 seconds: 4,800 each, eight times the target.
+    blocks = typed(spark, [Block(4032, MIDNIGHT - 100_000), Block(4057, MIDNIGHT + 20_000)])
+    assert day_row(R.rollup_days(blocks))["retarget_proj"] == pytest.approx(-87.5)
 
 
 def test_day_without_blocks_gives_no_row(spark):
-    assert R.rollup_days(chain(spark)).where("date = DATE'2020-01-10'").count() == 0
+    assert {r["date"] for r in R.rollup_days(chain(spark, [2, 0, 1])).collect()} == {DAY, DAY + dt.timedelta(days=2)}
 
 
 def test_projection_needs_ten_blocks_into_the_period(spark):
-    proj = {r["height"]: r["retarget_proj"] for r in R.retarget_projection(chain(spark, swap=None)).collect()}
-    assert proj[9] is None
-    assert proj[10] == pytest.approx(0.0)
-
+    blocks = typed(spark, [Block(2016 + k, MIDNIGHT + 480 * k) for k in range(11)])
+    proj = {r["height"]: r["retarget_proj"] for r in R.retarget_projection(blocks).collect()}
+    assert proj[2025] is None
+    assert proj[2026] == pytest.approx(25.0)
 
-def test_slow_blocks_project_a_drop(spark):
-    proj = {r["height"]: r["retarget_proj"] for r in R.retarget_projection(chain(spark, n=771, spacing=850, swap=None)).collect()}
-    assert proj[770] == pytest.approx((600 / 850 - 1) * 100)
-    assert proj[770] == pytest.approx(-29.41, abs=0.01)
 
-
-def test_median_of_an_even_count_interpolates(spark):
-    # Four blocks on the day with medians 1, 2, 3, 10.
-    over = {3: (1, 1, 1), 4: (1, 1, 2), 5: (1, 1, 3), 6: (1, 1, 10)}
-    blocks = chain(spark, n=7, spacing=600, swap=None, stats_overrides=over)
-    assert day_row(R.rollup_days(blocks))["p50_fee"] == pytest.approx(2.5)
+def test_projection_needs_time_to_have_passed(spark):
+    blocks = typed(spark, [Block(2016, MIDNIGHT + 50), Block(2030, MIDNIGHT + 50)])
+    assert {r["retarget_proj"] for r in R.retarget_projection(blocks).collect()} == {None}
 
 
 def test_zero_subsidy_gives_null_ratio(spark):
-    over = {h: (100, 0, 10) for h in range(150)}
-    assert day_row(R.rollup_days(chain(spark, stats_overrides=over)))["fee_subsidy"] is None
+    r = day_row(R.rollup_days(typed(spark, [Block(1, MIDNIGHT, subsidy=0), Block(2, MIDNIGHT + 5, subsidy=0)])))
+    assert r["fee_subsidy"] is None and r["miner_rev"] == pytest.approx(0.06)
 
 
 def test_block_without_statistics_withholds_its_day(spark):
-    rolls = R.rollup_days(chain(spark, skip_stats={50}))
-    assert rolls.where(rolls.date == DAY).count() == 0
-    assert rolls.where(rolls.date == DAY - dt.timedelta(days=1)).count() == 1
+    rolls = R.rollup_days(chain(spark, [3, 4], missing={5}))
+    assert [r["date"] for r in rolls.collect()] == [DAY]
 
 
 def test_newest_landing_wins(spark):
-    headers = spark.createDataFrame(
-        [(1, 1, 7, "aa", 100, 1.0, dt.datetime(2020, 1, 1)), (2, 1, 7, "aa", 100, 2.0, dt.datetime(2020, 1, 2))],
-        "record_id long, chain_id long, height long, block_hash string, time long, difficulty double, landed_at timestamp_ntz",
-    )
-    stats = spark.createDataFrame(
-        [], "record_id long, chain_id long, height long, totalfee long, subsidy long, feerate_percentiles array<long>, total_weight long, txs long, landed_at timestamp_ntz"
-    )
-    readings = spark.createDataFrame(
-        [(3, 1, 7, 1008, None, dt.datetime(2020, 1, 3)), (4, 1, 7, 1008, 5.0, dt.datetime(2020, 1, 3))],
-        "record_id long, chain_id long, height long, lookback_blocks int, net_hashps double, landed_at timestamp_ntz",
-    )
-    (row,) = load_blocks(headers, stats, readings).collect()
+    early, late = dt.datetime(2017, 8, 21), dt.datetime(2017, 8, 22)
+    headers = spark.createDataFrame([(1, 7, 9, "aa", 100, 1.0, early), (2, 7, 9, "aa", 100, 2.0, late)], HEADERS)
+    readings = spark.createDataFrame([(3, 7, 9, 1008, None, late), (4, 7, 9, 1008, 5.0, late)], READINGS)
+    (row,) = load_blocks(headers, spark.createDataFrame([], STATS), readings).collect()
     assert row["difficulty"] == 2.0
     # Same landing time: the greater record id wins.
     assert row["net_hashps"] == 5.0
@@ -131,7 +132,6 @@ def test_day_is_utc_whatever_the_session_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "Pacific/Honolulu")
-        r = day_row(R.rollup_days(chain(spark)))
-        assert r["blocks_day"] == 144
+        assert day_row(R.rollup_days(typed(spark, FOUR)))["blocks_day"] == 4
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)

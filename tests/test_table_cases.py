@@ -76,7 +76,11 @@ def test_routing_fills_absent_metrics_and_skips_absent_domains(spark):
 
 @pytest.mark.parametrize(
     "now,expected",
-    [(dt.datetime(2026, 7, 25, 2, 0), dt.date(2026, 7, 24)), (dt.datetime(2026, 7, 25, 1, 0), dt.date(2026, 7, 23))],
+    [
+        (dt.datetime(2023, 3, 1, 2, 0), dt.date(2023, 2, 28)),
+        (dt.datetime(2023, 3, 1, 1, 59), dt.date(2023, 2, 27)),
+        (dt.datetime(2024, 1, 1, 23, 0), dt.date(2023, 12, 31)),
+    ],
 )
 def test_last_complete_day(now, expected):
     assert last_complete_day(now) == expected
@@ -85,17 +89,17 @@ def test_last_complete_day(now, expected):
 @pytest.mark.parametrize(
     "stored_through,expected",
     [
-        (None, [dt.date(2026, 7, 24)]),
-        (dt.date(2026, 7, 21), [dt.date(2026, 7, d) for d in (22, 23, 24)]),
-        (dt.date(2026, 7, 24), []),
-        (dt.date(2026, 7, 26), []),
+        (None, [dt.date(2022, 11, 6)]),
+        (dt.date(2022, 11, 1), [dt.date(2022, 11, d) for d in (2, 3, 4, 5, 6)]),
+        (dt.date(2022, 11, 6), []),
+        (dt.date(2022, 11, 9), []),
     ],
 )
 def test_pending_days(spark, stored_through, expected):
     series = spark.createDataFrame([(1,)], "chain_id long")
-    rows = [] if stored_through is None else [(1, stored_through - dt.timedelta(days=i)) for i in range(3)]
+    rows = [] if stored_through is None else [(1, stored_through), (1, stored_through - dt.timedelta(days=9))]
     stored = spark.createDataFrame(rows, "chain_id long, date date")
-    got = C.pending_days(series, stored, ["chain_id"], dt.date(2026, 7, 24)).orderBy("date").collect()
+    got = C.pending_days(series, stored, ["chain_id"], dt.date(2022, 11, 6)).orderBy("date").collect()
     assert [r["date"] for r in got] == expected
 
 
@@ -105,87 +109,101 @@ def test_interior_holes(spark):
     assert [(r["chain_id"], r["date"]) for r in holes] == [(1, D + dt.timedelta(days=1)), (1, D + dt.timedelta(days=2))]
 
 
-NOW = dt.datetime(2020, 1, 5, 12, 0)
+# Five days of blocks, 2021-03-10 to 2021-03-14, all complete at NOW.
+DAYS = [dt.date(2021, 3, 10) + dt.timedelta(days=i) for i in range(5)]
+PER_DAY = [6, 4, 5, 3, 7]
+NOW = dt.datetime(2021, 3, 15, 12, 0)
 
 
 def test_daily_load_resumes_after_the_cursor_and_isolates_failed_days(spark):
-    # Blocks from 2019-12-30 23:30 to 2020-01-04 03:20; one block of 2020-01-02
-    # lacks statistics.
-    blocks = chain(spark, n=600, spacing=600, first_on_day=3 + 2 * 144, swap=None, skip_stats={3 + 2 * 144 + 10})
+    # Height 12 lies on the third day.
+    blocks = chain(spark, PER_DAY, DAYS[0], missing={12})
     path = T.work_dir(spark, "daily") + "/day_facts"
-    first = L.backfill_rollup(spark, blocks, path, NOW, start=dt.date(2019, 12, 31), end=dt.date(2019, 12, 31))
-    assert first.written == 1
+    assert L.backfill_rollup(spark, blocks, path, NOW, start=DAYS[0], end=DAYS[0]).written == 1
     result = L.daily_update_rollup(spark, blocks, path, NOW)
     status = {r["date"]: r["status"] for r in result.status.collect()}
-    assert status == {
-        dt.date(2020, 1, 1): "written",
-        dt.date(2020, 1, 2): "failed",
-        dt.date(2020, 1, 3): "written",
-        dt.date(2020, 1, 4): "written",
-    }
+    assert status == {DAYS[1]: "written", DAYS[2]: "failed", DAYS[3]: "written", DAYS[4]: "written"}
     stored = sorted(r["date"] for r in T.read_table(spark, path, ROLLUP).collect())
-    assert stored == [dt.date(2019, 12, 31), dt.date(2020, 1, 1), dt.date(2020, 1, 3), dt.date(2020, 1, 4)]
+    assert stored == [DAYS[0], DAYS[1], DAYS[3], DAYS[4]]
     # The failed day is before the new cursor, so a rerun adds nothing.
-    again = L.daily_update_rollup(spark, blocks, path, NOW, raise_on_failure=False)
-    assert again.written == 0
+    assert L.daily_update_rollup(spark, blocks, path, NOW).written == 0
     assert T.read_table(spark, path, ROLLUP).count() == 4
 
 
+def test_a_named_day_replaces_its_stored_row(spark):
+    path = T.work_dir(spark, "named") + "/day_facts"
+    L.backfill_rollup(spark, chain(spark, PER_DAY, DAYS[0]), path, NOW, start=DAYS[0])
+    L.daily_update_rollup(spark, chain(spark, [6, 9], DAYS[0]), path, NOW, day=DAYS[1])
+    counts = {r["date"]: r["blocks_day"] for r in T.read_table(spark, path, ROLLUP).collect()}
+    assert [counts[d] for d in DAYS] == [6, 9, 5, 3, 7]
+
+
+def test_daily_load_fails_when_no_due_day_can_be_written(spark):
+    path = T.work_dir(spark, "failing") + "/day_facts"
+    with pytest.raises(T.LoadError):
+        L.daily_update_rollup(spark, chain(spark, PER_DAY, DAYS[0], missing={20}), path, NOW)
+
+
 def test_backfill_with_resume_off_replaces_rows(spark):
-    blocks = chain(spark, n=600, spacing=600, first_on_day=3 + 2 * 144, swap=None)
     path = T.work_dir(spark, "backfill") + "/day_facts"
-    stale = spark.createDataFrame([(1, dt.date(2020, 1, 1))], "chain_id long, date date")
+    stale = spark.createDataFrame([(7, DAYS[1])], "chain_id long, date date")
     T.write_table(stale.select("chain_id", "date", *[F.lit(None).alias(c) for c in ROLLUP.fieldNames()[2:]]), path, ROLLUP)
-    L.backfill_rollup(spark, blocks, path, NOW, start=dt.date(2020, 1, 1), end=dt.date(2020, 1, 1), resume=False)
+    L.backfill_rollup(spark, chain(spark, PER_DAY, DAYS[0]), path, NOW, start=DAYS[1], end=DAYS[1], resume=False)
     (row,) = T.read_table(spark, path, ROLLUP).collect()
-    assert row["blocks_day"] == 144
+    assert row["blocks_day"] == 4
 
 
 def test_backfill_with_start_after_end_succeeds_empty(spark):
     path = T.work_dir(spark, "backfill") + "/day_facts"
-    blocks = chain(spark, n=5, swap=None)
-    assert L.backfill_rollup(spark, blocks, path, NOW, start=dt.date(2021, 1, 1), end=dt.date(2020, 1, 1)).written == 0
+    assert L.backfill_rollup(spark, chain(spark, [2]), path, NOW, start=DAYS[3], end=DAYS[2]).written == 0
 
 
 def test_backfill_dry_run_writes_nothing(spark):
-    blocks = chain(spark, n=600, spacing=600, first_on_day=3 + 2 * 144, swap=None)
     path = T.work_dir(spark, "dry") + "/day_facts"
-    result = L.backfill_rollup(spark, blocks, path, NOW, start=dt.date(2019, 12, 31), dry_run=True)
-    assert result.written == 0 and result.rows.count() == 5
+    result = L.backfill_rollup(spark, chain(spark, PER_DAY, DAYS[0]), path, NOW, start=DAYS[1], dry_run=True)
+    assert result.written == 0 and result.rows.count() == 4
     assert T.read_table(spark, path, ROLLUP).count() == 0
 
 
 def bar_source(spark):
-    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(10)]
-    return bars(spark, [("v", "p", d, float(i), 1.0, 1) for i, d in enumerate(days)])
+    """Twelve bars, 2019-05-27 to 2019-06-07."""
+    days = [dt.date(2019, 5, 27) + dt.timedelta(days=i) for i in range(12)]
+    return bars(spark, [("v", "p", d, 20.0 + i * i, 1.0, 1) for i, d in enumerate(days)])
 
 
-def test_bar_backfill_takes_all_history_without_a_start(spark):
+def test_bar_backfill_takes_all_history_up_to_the_last_complete_day(spark):
     path = T.work_dir(spark, "bars") + "/bar_days"
-    result = L.load_new_bars(spark, bar_source(spark), path, dt.datetime(2020, 1, 8, 3, 0))
-    # The last complete day at 2020-01-08 03:00 is 2020-01-07.
-    assert result.written == 7
-    assert max(r["date"] for r in T.read_table(spark, path, BARS).collect()) == dt.date(2020, 1, 7)
+    assert L.load_new_bars(spark, bar_source(spark), path, dt.datetime(2019, 6, 3, 9, 0)).written == 7
+    assert max(r["date"] for r in T.read_table(spark, path, BARS).collect()) == dt.date(2019, 6, 2)
 
 
 def test_bar_backfill_clips_to_start_and_end(spark):
     path = T.work_dir(spark, "bars") + "/bar_days"
     result = L.load_new_bars(
-        spark, bar_source(spark), path, dt.datetime(2020, 2, 1), start=dt.date(2020, 1, 3), end=dt.date(2020, 1, 5)
+        spark, bar_source(spark), path, dt.datetime(2019, 9, 1), start=dt.date(2019, 5, 30), end=dt.date(2019, 6, 4)
     )
-    assert result.written == 3
+    assert result.written == 6
 
 
 def test_bar_backfill_without_bars_in_range_fails(spark):
     path = T.work_dir(spark, "bars") + "/bar_days"
     with pytest.raises(T.LoadError):
-        L.load_new_bars(spark, bar_source(spark), path, dt.datetime(2021, 1, 1), start=dt.date(2020, 6, 1))
+        L.load_new_bars(spark, bar_source(spark), path, dt.datetime(2019, 9, 1), start=dt.date(2019, 7, 1))
 
 
 def test_bar_backfill_resumes_after_the_cursor(spark):
     path = T.work_dir(spark, "bars") + "/bar_days"
-    T.write_table(bars(spark, [("v", "p", dt.date(2020, 1, 5), 99.0, None, None)]), path, BARS)
-    result = L.load_new_bars(spark, bar_source(spark), path, dt.datetime(2020, 2, 1))
-    assert result.written == 5
+    T.write_table(bars(spark, [("v", "p", dt.date(2019, 6, 1), 99.0, None, None)]), path, BARS)
+    assert L.load_new_bars(spark, bar_source(spark), path, dt.datetime(2019, 9, 1)).written == 6
     rows = {r["date"]: r["close"] for r in T.read_table(spark, path, BARS).collect()}
-    assert rows[dt.date(2020, 1, 5)] == 99.0 and dt.date(2020, 1, 4) not in rows
+    assert rows[dt.date(2019, 6, 1)] == 99.0 and dt.date(2019, 5, 31) not in rows
+
+
+def test_a_failing_bar_source_leaves_its_pending_days_in_the_report(spark):
+    path = T.work_dir(spark, "bars") + "/bar_days"
+    T.write_table(bars(spark, [("v", "p", dt.date(2019, 6, 1), 99.0, None, None)]), path, BARS)
+    # Responses without their bodies cannot be read.
+    responses = spark.createDataFrame([("v", "p")], "venue string, pair string")
+    result = L.daily_update_bars(spark, responses, path, dt.datetime(2019, 6, 4, 9, 0))
+    assert result.error and result.written == 0
+    assert sorted((r["date"].day, r["status"]) for r in result.status.collect()) == [(2, "missing"), (3, "missing")]
