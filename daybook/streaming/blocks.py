@@ -15,7 +15,8 @@ is merged in ``foreachBatch``:
    block table and upserted. A day is complete once the newest header time seen
    in the stream is ``lateness`` past its end; late rows for an emitted day
    re-emit it, replacing its row whole, so each day appears once with all its
-   blocks. The emitted-through day and the newest header time seen are kept in a
+   blocks. A day that can no longer be rolled up, because a late header has no
+   statistics yet, is stored without metrics and left out by ``read_rollup``. The emitted-through day and the newest header time seen are kept in a
    one-row state table, updated from the touched periods only (no scan of the
    whole history per batch) and recorded only after the upsert, so a batch that
    fails midway and is replayed emits everything it closes.
@@ -46,7 +47,7 @@ from daybook.functions.columns import SECONDS_PER_DAY
 from daybook.operators.rollup import RETARGET_PERIOD, rollup_days
 from daybook.schemas import BLOCKS, ROLLUP
 from daybook.sources.blocks import load_blocks
-from daybook.sources.tables import by_partition, upsert
+from daybook.sources.tables import by_partition, read_table, upsert
 
 LANDING = StructType(
     [
@@ -137,6 +138,10 @@ class BlockStore:
     def read_blocks(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(STORED_BLOCKS).parquet(self.blocks)
 
+    def read_rollup(self, spark: SparkSession) -> DataFrame:
+        """The emitted days that have a rollup."""
+        return read_table(spark, self.rollup, ROLLUP).where("blocks_day is not null")
+
     @property
     def landings(self) -> str:
         return f"{self.root}/landings"
@@ -294,6 +299,8 @@ def emit_complete_days(
     periods = day_blocks.select("period").distinct()
     starts = stored.join(F.broadcast(periods), "period", "left_semi").select(*BLOCKS.fieldNames())
     rolls = rollup_days(day_blocks.select(*BLOCKS.fieldNames()), period_starts_from=starts)
+    # A day without a rollup replaces the row it may have had.
+    rolls = days.join(rolls, ["chain_id", "date"], "left")
     upsert(spark, store.rollup, rolls, ROLLUP, ["chain_id", "date"])
     return through
 

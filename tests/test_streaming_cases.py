@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from daybook.schemas import BARS, ROLLUP
+from daybook.schemas import BARS
 from daybook.sources import tables as T
 from daybook.streaming import bars as SBR
 from daybook.streaming import blocks as SBL
@@ -64,14 +64,14 @@ def test_block_stream_reemits_a_day_on_late_statistics_and_survives_restart(spar
     run_blocks(spark, work, store)
     # The newest header is 2020-01-03 23:00, so only 2020-01-02 is complete, and
     # it is withheld because block 5 has no statistics.
-    assert T.read_table(spark, store.rollup, ROLLUP).count() == 0
+    assert store.read_rollup(spark).count() == 0
 
     later = dt.datetime(2020, 1, 4, 12)
     land(spark, [stat(5, later)], STATS, f"{work}/stats")
     land(spark, [header(48, DAY_START + 50 * 3600, later)], HEADERS, f"{work}/headers")
     land(spark, [stat(48, later)], STATS, f"{work}/stats")
     run_blocks(spark, work, store)
-    rows = {r["date"]: r for r in T.read_table(spark, store.rollup, ROLLUP).collect()}
+    rows = {r["date"]: r for r in store.read_rollup(spark).collect()}
     # 2020-01-04 02:00 has been seen: both days are complete now.
     assert set(rows) == {DAY, DAY + dt.timedelta(days=1)}
     assert rows[DAY]["blocks_day"] == 24
@@ -79,7 +79,7 @@ def test_block_stream_reemits_a_day_on_late_statistics_and_survives_restart(spar
     # A repeated landing of a block with a changed fee replaces it and re-emits its day.
     land(spark, [stat(3, later + dt.timedelta(hours=1), rid=99_999, fee=1100)], STATS, f"{work}/stats")
     run_blocks(spark, work, store)
-    rolled = T.read_table(spark, store.rollup, ROLLUP)
+    rolled = store.read_rollup(spark)
     assert rolled.count() == 2
     (day,) = rolled.where(F.col("date") == DAY).collect()
     assert day["fee_subsidy"] == (23 * 100 + 1100) / (24 * 1000) * 100
@@ -87,6 +87,15 @@ def test_block_stream_reemits_a_day_on_late_statistics_and_survives_restart(spar
     assert blocks.count() == 49
     assert blocks.groupBy("chain_id", "height").count().where("count > 1").count() == 0
 
+    # A late header without statistics withholds its day again, until they land.
+    latest = later + dt.timedelta(hours=2)
+    land(spark, [header(49, DAY_START + 1800, latest)], HEADERS, f"{work}/headers")
+    run_blocks(spark, work, store)
+    assert [r["date"] for r in store.read_rollup(spark).collect()] == [DAY + dt.timedelta(days=1)]
+    land(spark, [stat(49, latest)], STATS, f"{work}/stats")
+    run_blocks(spark, work, store)
+    assert {r["date"]: r["blocks_day"] for r in store.read_rollup(spark).collect()}[DAY] == 25
+
 
 def response(rid, fetched, body):
     return (rid, "harbor", "BTC/USD", fetched, body)
@@ -138,7 +147,7 @@ def test_days_closed_by_a_failed_batch_are_emitted_on_its_replay(spark):
     land(spark, [stat(h, first) for h in heights], STATS, f"{work}/stats")
     land(spark, [reading(h, first) for h in heights], READINGS, f"{work}/readings")
     run_blocks(spark, work, store)
-    assert [r["date"] for r in T.read_table(spark, store.rollup, ROLLUP).collect()] == [DAY]
+    assert [r["date"] for r in store.read_rollup(spark).collect()] == [DAY]
 
     # A block of the next retarget period, two days later, closes 2020-01-03
     # without touching its period. Its batch merges and rebuilds, then fails
@@ -153,5 +162,5 @@ def test_days_closed_by_a_failed_batch_are_emitted_on_its_replay(spark):
     land(spark, far, HEADERS, f"{work}/headers")
     land(spark, [stat(2100, later)], STATS, f"{work}/stats")
     run_blocks(spark, work, store)
-    dates = sorted(r["date"] for r in T.read_table(spark, store.rollup, ROLLUP).collect())
+    dates = sorted(r["date"] for r in store.read_rollup(spark).collect())
     assert dates == [DAY, DAY + dt.timedelta(days=1)]
