@@ -76,9 +76,10 @@ def cross_domain_join(
 ) -> DataFrame:
     """Every chain's daily facts and one market's daily bar, aligned by date.
 
-    A full outer join keeps dates present on one side only: a fact row without a
-    bar keeps NULL bar columns, and a bar on a date with no fact row of any chain
-    gives one row with ``chain_id`` NULL. Both sides drop repeated copies first.
+    Dates present on one side only are kept: a fact row without a bar keeps NULL bar
+    columns, and a bar on a date with no fact row of any chain gives one row with
+    ``chain_id`` NULL. Both sides drop repeated copies first. The market side has at
+    most one bar per calendar day, so it is broadcast and the facts stay in place.
     """
     venue, pair = market
     market_bars = (
@@ -87,8 +88,13 @@ def cross_domain_join(
         .select("date", "close", "volume", "trades")
     )
     facts = day_facts.dropDuplicates(["chain_id", "date"])
-    return facts.join(market_bars, "date", "full").select(
-        "chain_id", "date", *metrics, "close", "volume", "trades"
+    columns = ["chain_id", "date", *metrics, "close", "volume", "trades"]
+    alone = market_bars.join(day_facts.select("date").distinct(), "date", "left_anti")
+    return (
+        facts.join(F.broadcast(market_bars), "date", "left")
+        .select(*columns)
+        .unionByName(alone, allowMissingColumns=True)
+        .select(*columns)
     )
 
 
@@ -99,11 +105,6 @@ def long_format(df: DataFrame, metrics: Sequence[str] = ROLLUP_METRICS) -> DataF
     return wide.unpivot(["chain_id", "date"], list(metrics), "metric", "value")
 
 
-def from_long_format(long: DataFrame, metrics: Sequence[str] = ROLLUP_METRICS) -> DataFrame:
-    """Pivots the long form back into one column per metric."""
-    return long.groupBy("chain_id", "date").pivot("metric", list(metrics)).agg(F.first("value"))
-
-
 def regime_flags(
     day_facts: DataFrame,
     bars: DataFrame,
@@ -119,17 +120,26 @@ def regime_flags(
     * ``miner_stress``: hash rate at least ``-stress_drawdown_pct`` percent below its
       90-day high;
     * ``volume_panic``: the market's weekday-detrended volume rank, as it stood on
-      that date, at or above ``panic_volume_rank``.
+      that date (that of the newest bar by then), at or above ``panic_volume_rank``.
 
     A flag is NULL when its signal is unknown on that date.
     """
     venue, pair = market
     hist = signal_history(day_facts)
     ref = bars.where((F.col("venue") == venue) & (F.col("pair") == pair))
-    vol = S.detrended_rank_history(ref, "volume", ["venue", "pair"]).select(
-        "date", F.col("rank").alias("volume_rank")
+    ranks = S.detrended_rank_history(ref, "volume", ["venue", "pair"]).select(
+        "venue", "pair", "date", F.struct("rank").alias("seen")
+    )
+    dates = day_facts.select(F.lit(venue).alias("venue"), F.lit(pair).alias("pair"), "date").distinct()
+    # One row per calendar day of one market, each with the newest rank by then.
+    by_then = Window.partitionBy("venue", "pair").orderBy("date")
+    standing = (
+        ranks.unionByName(dates, allowMissingColumns=True)
+        .groupBy("venue", "pair", "date")
+        .agg(F.max("seen").alias("seen"))
+        .select("date", F.last("seen", ignorenulls=True).over(by_then)["rank"].alias("volume_rank"))
     )
-    out = hist.join(vol, "date", "left")
+    out = hist.join(F.broadcast(standing), "date", "left")
     return out.select(
         "chain_id",
         "date",

@@ -118,6 +118,10 @@ def test_regime_flags_follow_their_signals(spark):
         if (r["venue"], r["pair"]) == (venue, pair)
     }
     assert len(flags) == len(history)
+    # The rank of the newest bar by each date.
+    for date in sorted({d for _, d in history} - set(volume)):
+        earlier = [d for d in volume if d < date]
+        volume[date] = volume[max(earlier)] if earlier else None
 
     def flag(value, test):
         return None if value is None else test(value)
