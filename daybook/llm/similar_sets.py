@@ -106,13 +106,14 @@ def shared_tokens(documents: DataFrame, size: int, percent: int, tokens_in_all:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 20
-        last = np.unpackbits(frequent).astype(np.uint64) << np.uint64(63)
         for batch in batches:
             texts = W.strings(batch.column(1))
             for first, stop in W.slices(texts, 2 * W.SLICE_BYTES):
                 tokens, bounds = W.shingle_sets(W.split(texts, first, stop, lower=True), size)
                 ids, distinct = np.unique(_identity(tokens, bounds), return_index=True)
-                tokens = tokens >> np.uint64(1) | last[tokens & np.uint64(SLOTS - 1)]
+                slot = (tokens & np.uint64(SLOTS - 1)).astype(np.int64)
+                last = frequent[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1
+                tokens = tokens >> np.uint64(1) | last.astype(np.uint64) << np.uint64(63)
                 tokens = tokens[np.lexsort((tokens, np.repeat(np.arange(stop - first), np.diff(bounds))))]
                 small = _needed(np.diff(bounds), percent)[0][distinct]
                 at = np.repeat(bounds[distinct] - np.cumsum(small) + small, small) + np.arange(small.sum())
