@@ -27,8 +27,8 @@ from daybook.llm.tokens import encoder
 END_ID = 2
 FIRST_RULE = 1 << 16  # symbols from here on are rules; ids lie below
 BLOCK = 1 << 20  # ids gathered before a block is closed; a longer document is a block of its own
-ROUNDS = 12
-RULES_A_ROUND = 4096
+ROUNDS = 6
+RULES_A_ROUND = 16384
 LEAST = 6  # a rarer pair saves less than its rule takes
 
 BLOCK_SCHEMA = (

@@ -17,19 +17,17 @@ import pyarrow as pa
 
 from daybook.llm import words as W
 
-REMEMBERED = 600_000  # the first words seen by a worker, and as many parts of words: about 60 MB
+REMEMBERED = 1_200_000  # the first words seen by a worker: about 60 MB
+TOGETHER = 4096  # new words encoded as one text
 
 _NOT_SPACE = np.ones(256, np.uint8)
 _NOT_SPACE[0x20] = 0
 
 # Before a space behind a visible character.
 _CUT = re.compile(r"(?<=\S)(?= )")
-# Words of plain characters are cut between letters, digits and marks too. The
-# apostrophe is not among them: it joins the letters behind it.
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PLAIN = re.compile(rf"[{_LETTERS}0-9!-&(-/:-@\[-`{{-~\n]+")
-_PARTS = re.compile(rf" ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+")
-_SPACED = re.compile(rf" [{_LETTERS}]+")
+# Stands between words encoded as one text. No tokenizer joins a control character
+# behind a space with its neighbours, and its last id stands for nothing else.
+_MARK = "\x01"
 
 
 class Encoder:
@@ -41,51 +39,42 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.words, self.ids = W.Known(REMEMBERED), W.Pieces()
-        self.parts, self.part_ids = W.Known(REMEMBERED), W.Pieces()
+        self.mark = self.tokenizer.encode(f" {_MARK}", add_special_tokens=False).ids
         self.blank_end = np.empty(0, dtype=bool)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _spaced(self, parts: list[str]) -> list[bytes]:
-        """Ids of parts that are a space and letters: encoded as one text, split by place."""
-        found = self.tokenizer.encode("".join(parts), add_special_tokens=False)
-        ids = np.array(found.ids, "<u4")
-        begins = np.fromiter((x[0] for x in found.offsets), np.int64, len(ids))
-        ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
-        stops = np.searchsorted(begins, ends).tolist()
-        data = ids.tobytes()
-        return [data[4 * a : 4 * b] for a, b in zip([0, *stops[:-1]], stops, strict=True)]
-
-    def _learn(self, words: list[str]) -> list[bytes]:
-        split = [_PARTS.findall(w) if _PLAIN.fullmatch(w) and "<|" not in w else [w] for w in words]
-        parts = [p for s in split for p in s]
-        hashes = np.fromiter(map(hash, parts), np.int64, len(parts)).view(np.uint64)
-        keys, at, back = np.unique(hashes, return_index=True, return_inverse=True)
-        number = self.parts.find(keys)
-        if len(new := np.flatnonzero(number < 0)):
-            texts = [parts[i] for i in at[new].tolist()]
-            spaced = np.fromiter((_SPACED.fullmatch(t) is not None for t in texts), bool, len(texts))
-            ids = np.empty(len(texts), object)
-            ids[~spaced] = self._whole([t for t, s in zip(texts, spaced, strict=True) if not s])
-            if spaced.any():
-                ids[spaced] = self._spaced([t for t, s in zip(texts, spaced, strict=True) if s])
-            number[new] = self.parts.add(keys[new])
-            self.part_ids.add(ids.tolist())
-        bounds = np.cumsum([0, *map(len, split)])
-        out = self.part_ids.join(number[back], bounds)
-        self.part_ids.keep(len(self.parts))
+    def _spaced(self, words: list[str]) -> list[bytes]:
+        """Ids of words that each have a space before them."""
+        out: list[bytes] = []
+        for k in range(0, len(words), TOGETHER):
+            text = "".join(f" {w} {_MARK}" for w in words[k : k + TOGETHER])
+            data = self._whole([text])[0]
+            marks = np.flatnonzero(np.frombuffer(data, "<u4") == self.mark[-1]) + 1
+            ends = (4 * (marks - len(self.mark))).tolist()
+            out += [data[a:b] for a, b in zip([0, *(4 * marks[:-1]).tolist()], ends, strict=True)]
         return out
 
+    def _learn(self, words: list[str], first: np.ndarray) -> list[bytes]:
+        """Ids of new words. Those at the start of a text have no space before them."""
+        alone = first | np.fromiter((_MARK in w or "<|" in w for w in words), bool, len(words))
+        ids = np.empty(len(words), object)
+        ids[alone] = self._whole([w if f else f" {w}" for w, f, a in zip(words, first, alone, strict=True) if a])
+        ids[~alone] = self._spaced([w for w, a in zip(words, alone, strict=True) if not a])
+        return ids.tolist()
+
     def _numbers(self, words: W.Words, first: np.ndarray) -> np.ndarray:
         """Number of each word; new ones are encoded. first: those at the start of a text, without a space."""
         keys, at, back = np.unique(np.where(first, ~words.hash, words.hash), return_index=True, return_inverse=True)
         found = self.words.find(keys)
         new = np.flatnonzero(found < 0)
         if len(new):
-            texts = [words.string(i) if first[i] else f" {words.string(i)}" for i in at[new].tolist()]
-            ids = self._learn(texts)
+            at = at[new]
+            data = words.data.tobytes()
+            texts = b" ".join(data[a:b] for a, b in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)).decode().split(" ")
+            ids = self._learn(texts, first[at])
             found[new] = self.words.add(keys[new])
             self.ids.add(ids)
             self.blank_end = np.concatenate([self.blank_end, [t[-1].isspace() for t in texts]])

@@ -1,11 +1,15 @@
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from daybook.llm import grammar, packing
+from daybook.llm import words as W
+from daybook.llm.tokens import Encoder
 from tests.llm.conftest import ODD, prose, table
 
 
@@ -17,6 +21,20 @@ def reference(path, text):
 TEXTS = [*ODD, (20, "a  b \n c"), (21, " lead"), (22, "trail "), (23, "it's don't 12ab3\n\nThe"), (24, "q<|endoftext|> b"), (25, prose(1, 1500))]
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_are_those_of_the_whole_text(tokenizers, file):
+    # Random strings made up to hold what could join neighbouring words or look like a special token.
+    draw = random.Random(3)
+    parts = ["a", "B", " ", "  ", "\n", "\t", "'", "'s", "é", "́", "\x00", "\x01", "<|", "<|endoftext|>", "3", "...", "　", "\xa0", "中", "\U0001f600", "İ"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(5000)]
+    path = os.path.join(tokenizers, file)
+    column, found, tokens = W.strings(pa.array(texts)), [], Encoder(path)
+    for first, stop in W.slices(column, 5000):
+        found += tokens.encode(column, first, stop)
+    whole = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [w.ids for w in whole]
+
+
 def test_pieces_and_places(spark, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     rows = packing.pack(packing.cut(table(spark, TEXTS), path, 64), 64).collect()
