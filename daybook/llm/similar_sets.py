@@ -6,8 +6,9 @@ of a set lie in a group's union bounds the set's overlap with every member, so o
 groups that could hold a partner are opened and compared set by set.
 
 Two steps keep this small. Every link needs a number of common tokens among the
-first tokens of both sets in one order, frequent ones last, so only those enter the matrix, and tokens of one set
-alone leave it. And equal sets count as one, whatever the number of copies.
+first tokens of both sets in one order, frequent ones last, so only those enter the
+matrix, and tokens of one set alone leave it. And equal sets count as one, whatever
+the number of copies.
 
 No link is lost: bounds are never estimates, and frequent tokens or large groups are
 split over tasks instead of being cut off.
