@@ -2,8 +2,10 @@
 
 Two generative models of hashed words and word pairs are fitted: one of the target
 texts, one of all texts. A document's weight is the ratio of its probabilities under
-the two. Documents are drawn without replacement in proportion to their weights by
-adding Gumbel noise to the log weights and keeping the largest.
+the two, brought to one length so that long and short documents compare. Documents are
+drawn without replacement in proportion to their weights by adding Gumbel noise to the
+log weights and keeping the largest, as many as weigh more than the cut that best parts
+labelled good documents from bad ones.
 """
 
 from __future__ import annotations
@@ -22,10 +24,9 @@ from daybook.llm.staging import stage
 # and never in the target does not count against its document.
 BUCKETS = 1 << 12
 TARGET_ROWS = 20_000
-# A clean document's log ratio lies near or above 0, but chance moves it: by some amount
-# for any document, and by a little for each of its features. Junk lies far below.
-SLACK = 8.0
-SLACK_A_FEATURE = 0.1
+LENGTH = 500  # features of the text that a document's weight stands for
+_NEUTRAL = 20  # features without a say added to each document, since chance moves short ones
+GOOD = 4  # a lost good document counts as much as so many kept bad ones, by share
 _PRIOR = 10.0  # weight of the raw distribution in each bucket's target count
 _PER_BUCKET = 500  # target features; smaller targets get fewer buckets
 
@@ -102,11 +103,12 @@ def _weigh(ids: pa.Array, texts: pa.Array, weights: np.ndarray, seed: int) -> di
         bucket, text = _features(texts, first, stop)
         ratio[first:stop] = np.bincount(text, weights=weights[bucket], minlength=stop - first)
         n[first:stop] = np.bincount(text, minlength=stop - first)
-    return {"n_features": n, "log_ratio": ratio, "rank": _rank(ratio + SLACK + SLACK_A_FEATURE * n + _noise(ids, seed))}
+    weight = LENGTH * ratio / (n + _NEUTRAL)
+    return {"n_features": n, "log_ratio": ratio, "weight": weight, "rank": _rank(weight + _noise(ids, seed))}
 
 
 def score(documents: DataFrame, weights: np.ndarray, seed: int = 1) -> DataFrame:
-    """``doc_id``, ``n_features``, ``log_ratio`` and ``rank``, the order of log ratio with slack plus noise."""
+    """``doc_id``, ``n_features``, ``log_ratio``, ``weight`` (its log at one length) and ``rank``, the order of weight plus noise."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +116,7 @@ def score(documents: DataFrame, weights: np.ndarray, seed: int = 1) -> DataFrame
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0)} | found)
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_features long, log_ratio double, rank long"
+        run, "doc_id long, n_features long, log_ratio double, weight double, rank long"
     )
 
 
@@ -134,9 +136,23 @@ def nth_largest(scores: DataFrame, n: int) -> int | None:
     return low
 
 
-def _cut(scores: DataFrame) -> int:
-    """The rank from which documents are drawn: as many as have a log ratio within the slack of 0."""
-    wanted = scores.where(F.col("log_ratio") + SLACK + SLACK_A_FEATURE * F.col("n_features") >= 0).count()
+def _least_weight(scores: DataFrame, labels: DataFrame) -> float:
+    """The weight that best parts labelled good documents from bad ones, halfway between the nearest of them."""
+    labels = labels.where("quality in (0, 1)").select(F.col("doc_id").cast("long"), "quality")
+    steps = F.round(F.greatest(F.least("weight", F.lit(2000.0)), F.lit(-2000.0)), 1)  # so few rows return
+    rows = scores.join(labels, "doc_id").groupBy(steps.alias("weight")).agg(F.sum("quality").alias("good"), F.count("*").alias("all")).collect()
+    weight, good, both = np.array(sorted(tuple(r) for r in rows), float).reshape(-1, 3).T
+    if not good.sum():
+        return -np.inf
+    bad = both - good
+    lost, kept = np.cumsum(good) - good, np.cumsum(bad[::-1])[::-1]
+    best = int(np.argmin(GOOD * lost / good.sum() + kept / max(bad.sum(), 1)))
+    return float(weight[max(best - 1, 0)] + weight[best]) / 2
+
+
+def _cut(scores: DataFrame, labels: DataFrame) -> int:
+    """The rank from which documents are drawn: as many as have at least the weight that parts good from bad."""
+    wanted = scores.where(F.col("weight") >= _least_weight(scores, labels) - 0.05).count()  # weights were rounded
     rank = nth_largest(scores, wanted) if wanted else None
     return 2**63 - 1 if rank is None else rank
 
@@ -144,18 +160,18 @@ def _cut(scores: DataFrame) -> int:
 def resample(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_features``, ``log_ratio`` and ``kept``.
 
-    As many are drawn as have a log ratio within the slack of 0. Null and empty texts have ratio 0 and repeated rows equal ranks; ties at
-    the cut are kept. Without labelled good documents every ratio is 0 and all rows
+    As many are drawn as weigh more than the cut between labelled good and bad documents.
+    Null and empty texts have ratio 0 and repeated rows equal ranks; ties at the cut are kept. Without labelled good documents every ratio is 0 and all rows
     stay. Other columns are ignored.
     """
     scores = stage(score(documents, fit(documents, target_sample(labels))), "resampling")
-    return scores.select("doc_id", "n_features", "log_ratio", (F.col("rank") >= _cut(scores)).alias("kept"))
+    return scores.select("doc_id", "n_features", "log_ratio", (F.col("rank") >= _cut(scores, labels)).alias("kept"))
 
 
 def keep_drawn(documents: DataFrame, labels: DataFrame, seed: int = 1) -> DataFrame:
     """The rows of ``documents`` that are drawn, with all their columns. Texts are not shuffled."""
     weights = fit(documents, target_sample(labels))
-    cut = _cut(stage(score(documents, weights, seed), "resampling"))
+    cut = _cut(stage(score(documents, weights, seed), "resampling"), labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -57,7 +57,7 @@ def test_resampling_tells_junk_from_good_documents(spark):
     rows = importance_resampling.resample(documents, learned).join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
     kept = lambda quality: [r["kept"] for r in rows if r["quality"] == quality]
     assert sum(kept(1)) >= 0.97 * len(kept(1))
-    assert sum(kept(0)) <= 0.5 * len(kept(0))
+    assert sum(kept(0)) <= 0.15 * len(kept(0))
 
 
 def test_resampling_odd_rows(spark, odd):
