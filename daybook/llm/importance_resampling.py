@@ -28,7 +28,6 @@ LENGTH = 500  # features of the text that a document's weight stands for
 _NEUTRAL = 20  # features without a say added to each document, since chance moves short ones
 GOOD = 4  # a lost good document counts as much as so many kept bad ones, by share
 _PRIOR = 10.0  # weight of the raw distribution in each bucket's target count
-_PER_BUCKET = 500  # target features; smaller targets get fewer buckets
 
 
 def _features(texts: pa.Array, first: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,11 +76,9 @@ def fit(documents: DataFrame, target: DataFrame) -> np.ndarray:
     for r in rows:
         raw[r["bucket"]] += r["raw"]
         aimed[r["bucket"]] += r["aimed"]
-    while len(raw) > 64 and aimed.sum() < _PER_BUCKET * len(raw):
-        raw, aimed = (x.reshape(2, -1).sum(axis=0) for x in (raw, aimed))
     share = raw / raw.sum()
-    aimed = aimed + _PRIOR * len(raw) * share
-    return np.tile(np.log(aimed / aimed.sum()) - np.log(share), BUCKETS // len(raw))
+    aimed = aimed + _PRIOR * BUCKETS * share
+    return np.log(aimed / aimed.sum()) - np.log(share)
 
 
 def _noise(ids: pa.Array, seed: int) -> np.ndarray:

@@ -60,6 +60,12 @@ def test_resampling_tells_junk_from_good_documents(spark):
     assert sum(kept(0)) <= 0.15 * len(kept(0))
 
 
+def test_small_targets_tell_as_many_buckets_apart(spark):
+    documents = table(spark, [(i, prose(i, 300)) for i in range(20)])
+    weights = importance_resampling.fit(documents, spark.createDataFrame([(3,)], "doc_id long"))
+    assert len(set(weights[: importance_resampling.BUCKETS // 2]) - set(weights[importance_resampling.BUCKETS // 2 :])) > 10
+
+
 def test_resampling_odd_rows(spark, odd):
     labels = spark.createDataFrame([(6, 1, 0), (None, 1, 0), (4, None, None)], "doc_id long, quality int, toxic int")
     assert importance_resampling.resample(odd, labels).count() == len(ODD)
