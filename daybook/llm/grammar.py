@@ -27,7 +27,6 @@ from daybook.llm.tokens import encoder
 END_ID = 2
 FIRST_RULE = 1 << 16  # symbols from here on are rules; ids lie below
 BLOCK = 1 << 20  # ids gathered before a block is closed; a longer document is a block of its own
-ROUNDS = 6
 RULES_A_ROUND = 16384
 LEAST = 6  # a rarer pair saves less than its rule takes
 
@@ -47,15 +46,13 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs until none is left or ``ROUNDS`` are over."""
+    """Replace frequent pairs until none is left."""
     sequence = ids.astype(np.int64)
     if len(ids) and sequence.max() >= FIRST_RULE:
         raise ValueError(f"ids must lie below {FIRST_RULE}")
     rules, lengths = np.empty((0, 2), np.int64), np.empty(0, np.int64)
     size = lambda symbols: np.where(symbols < FIRST_RULE, 1, lengths[np.maximum(symbols - FIRST_RULE, 0)] if len(lengths) else 1)
-    for _ in range(ROUNDS):
-        if len(sequence) < LEAST:
-            break
+    while len(sequence) >= LEAST:
         pairs = sequence[:-1] << 32 | sequence[1:]
         # Counting by hash first leaves few pairs to sort.
         slots = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)

@@ -98,6 +98,14 @@ def test_grammar_reads_any_range(ids):
         assert (grammar.read(stored, start, min(start + 50, len(ids))) == ids[start : start + 50]).all()
 
 
+def test_no_frequent_pair_is_left():
+    ids = np.tile(np.random.default_rng(3).permutation(1000), 300)
+    stored = grammar.compress(ids)
+    _, counts = np.unique(np.stack([stored.sequence[:-1], stored.sequence[1:]]), axis=1, return_counts=True)
+    assert not (counts >= grammar.LEAST).any() and len(stored.sequence) < len(ids) // 64
+    assert (grammar.read(stored) == ids).all()
+
+
 def test_empty_tables(spark, tokenizers):
     none = table(spark, [])
     assert packing.pack(packing.cut(none, os.path.join(tokenizers, "byte_bpe_50k.json"), 64), 64).count() == 0
