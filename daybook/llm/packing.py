@@ -5,8 +5,9 @@ problem that is left has a fixed size. Its linear program asks for how often to
 each configuration (a multiset of lengths that fits a sequence) so that all pieces
 are covered. Multiplicative weights solve it: every length has a price, a knapsack
 dynamic program finds the configurations worth most at these prices, and lengths
-covered beyond their share get cheaper. Rounding uses whole multiples of the
-configurations and fills what is left largest first. Tasks then look up the place of
+covered beyond their share get cheaper. Rounding uses whole multiples of all
+configurations, of the full ones only, or of none, whichever takes the fewest
+sequences, and fills what is left largest first. Tasks then look up the place of
 each piece from its rank among the pieces of its length.
 """
 
@@ -74,18 +75,25 @@ def plan(histogram: dict[int, int], capacity: int, rounds: int = 60, rate: float
         lengths = np.array(sorted(left))
         counts = np.array([left[x] for x in lengths])
         use = _configurations(counts.astype(float), lengths, capacity, rounds, rate)
-        # A configuration that leaves room is no better than filling what is left at the end.
-        tight = [items for items in use if int(lengths[list(items)].sum()) == capacity]
-        for items in sorted(tight, key=lambda i: (-use[i], i)):
-            kinds, times = np.unique(items, return_counts=True)
-            n = min(int(use[items]), int((counts[kinds] // times).min()))
-            if n:
-                counts[kinds] -= n * times
-                out.append(({int(lengths[k]): int(t) for k, t in zip(kinds, times, strict=True)}, n))
-        out += _fill_largest_first({int(x): int(n) for x, n in zip(lengths, counts, strict=True) if n}, capacity)
+        tight = {items: n for items, n in use.items() if int(lengths[list(items)].sum()) == capacity}
+        plans = [_round(chosen, counts, lengths, capacity) for chosen in (tight, use, {})]
+        out += min(plans, key=lambda found: sum(times for _, times in found))
     return out
 
 
+def _round(use: dict[tuple[int, ...], float], counts: np.ndarray, lengths: np.ndarray, capacity: int) -> Plan:
+    """Whole multiples of the configurations, most used first, and what is left filled largest first."""
+    out: Plan = []
+    counts = counts.copy()
+    for items in sorted(use, key=lambda i: (-use[i], i)):
+        kinds, times = np.unique(items, return_counts=True)
+        n = min(int(use[items]), int((counts[kinds] // times).min()))
+        if n:
+            counts[kinds] -= n * times
+            out.append(({int(lengths[k]): int(t) for k, t in zip(kinds, times, strict=True)}, n))
+    return out + _fill_largest_first({int(x): int(n) for x, n in zip(lengths, counts, strict=True) if n}, capacity)
+
+
 def _fill_largest_first(left: dict[int, int], capacity: int) -> Plan:
     """Sequences started by the largest piece left and closed with the largest that fit, many at a time."""
     out: Plan = []

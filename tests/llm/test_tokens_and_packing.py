@@ -78,6 +78,11 @@ def test_plan_is_near_the_lower_bound():
     assert used <= 1.02 * (lengths * counts).sum() / 1024
 
 
+def test_few_lengths_that_never_fill_a_sequence():
+    used = sum(times for _, times in packing.plan({400: 6000, 300: 12000}, 1024))
+    assert used <= 6000 * 1.01
+
+
 def test_stored_ids_round_trip(spark, tokenizers):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     rows = grammar.read_documents(grammar.write(table(spark, TEXTS), path)).collect()
