@@ -38,7 +38,7 @@ LICENSES: dict[str, tuple[str, str, str]] = {
     "mit-0": ("mit no attribution(?: license)?", "mit 0", "mit zero"),
     "mit": ("(?:the )?mit license", "mit", "permission is hereby granted free of charge to any person obtaining a copy"),
     "bsd-2-clause": ("(?:simplified|2 clause|two clause) bsd license", "bsd 2 clause", "bsd 2 clause(?: license)?"),
-    "bsd-3-clause": ("(?:new|revised|modified|3 clause|three clause) bsd license", "bsd 3 clause", "neither the name of .{1,80}? nor the names of its contributors"),
+    "bsd-3-clause": ("(?:new|revised|modified|3 clause|three clause) bsd license", "bsd 3 clause", "neither the name of (?:[^ ]+ ){1,60}?nor the names of its contributors"),
     "bsd-4-clause": ("(?:original|4 clause|four clause) bsd license", "bsd 4 clause", "all advertising materials mentioning features or use of this software"),
     "bsd": ("bsd(?: style)? license", "bsd", "redistribution and use in source and binary forms"),
     "mpl-1.1": ("mozilla public license(?: version| v)? 1 1", "mpl 1 1", "mozilla org mpl mpl 1 1"),

@@ -77,6 +77,12 @@ def test_license_places_and_labels(spark):
     assert licenses.scan(table(spark, [])).count() == 0
 
 
+def test_long_names_of_holders(spark):
+    holder = "the University of California, Lawrence Berkeley National Laboratory, U.S. Dept. of Energy"
+    text = f"Neither the name of {holder} nor the names of its contributors may be used"
+    assert licenses.scan(table(spark, [(1, text)])).first()["labels"] == "bsd-3-clause"
+
+
 def test_every_rule_needs_its_keyword():
     known = licenses.rules()
     assert len(known) > 300
