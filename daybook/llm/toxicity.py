@@ -127,7 +127,7 @@ def learn(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE) -> np.nda
     chosen = sample(labels, rows).withColumnRenamed("doc_id", "_labelled")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled"))  # 2 * rows at most
-    found = texts.select("doc_id", "text", "toxic", "share").groupBy(F.lit(0)).applyInArrow(_learn, "weights binary").collect()
+    found = texts.select("doc_id", "text", "toxic", "share").groupBy().applyInArrow(_learn, "weights binary").collect()
     return np.frombuffer(found[0]["weights"], np.float32) if found else np.append(np.zeros(BUCKETS, np.float32), np.float32(-20))
 
 
