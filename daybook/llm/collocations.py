@@ -25,7 +25,7 @@ from daybook.llm.staging import stage
 
 LONGEST = 4
 FILTER_BITS = 26  # the filter takes 8 MB; once it fills up, more rare runs are counted in vain
-ENTRIES = 1 << 21  # fingerprints held by a task before it passes them on
+HELD = 1 << 25  # bytes of counted fingerprints held by a task before it passes them on
 _BYTES_A_BUCKET = 12 << 20
 
 _STOP = np.zeros(256, dtype=bool)
@@ -90,7 +90,7 @@ class _Tally:
 
     def add(self, *columns: np.ndarray) -> None:
         self.parts.append(self._merge(columns))
-        self.size += len(self.parts[-1][0])
+        self.size += 8 * len(columns) * len(self.parts[-1][0])
 
     @staticmethod
     def _merge(columns: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
@@ -106,11 +106,11 @@ class _Tally:
 
     def take(self, last: bool = False) -> tuple[np.ndarray, ...] | None:
         """All merged rows, if there are many or these are the last ones."""
-        if not self.parts or self.size < ENTRIES and not last:
+        if not self.parts or self.size < HELD and not last:
             return None
         merged = self._merge(tuple(np.concatenate(c) for c in zip(*self.parts, strict=True)))
-        self.parts, self.size = [merged], len(merged[0])
-        if self.size < ENTRIES // 2 and not last:
+        self.parts, self.size = [merged], 8 * len(merged) * len(merged[0])
+        if self.size < HELD // 2 and not last:
             return None
         self.parts, self.size = [], 0
         return merged

@@ -23,7 +23,7 @@ from daybook.llm import vocabulary
 from daybook.llm import words as W
 from daybook.llm.staging import stage
 
-COUNTS = 1 << 19  # counts of one block, about
+COUNTS = 1 << 17  # counts of one block, about
 ROWS = 1 << 20  # counted terms held by a task before it passes them on
 _STATES = 1 << 21  # node pairs looked at together
 UNIT = 1000  # probabilities are in steps of UNIT ** -3
