@@ -1,10 +1,10 @@
 """Phrases whose words occur together more often than apart, per language.
 
 Every run of words has a fingerprint, taken from prefix sums of a polynomial over the
-words' hashes. Two passes over the texts find the frequent ones. The first counts single
-words and pairs; a filter of fixed size remembers those that are frequent. The second
-counts all runs that have only such pairs, and keeps for each run a pointer to one
-occurrence in every part of the corpus. Frequent runs are then read from the texts at
+words' hashes. Passes over the texts find the frequent ones. The first counts single words
+and pairs, the second longer runs that have only frequent pairs; a filter of fixed size
+remembers what is frequent. The third counts what passes the filter and keeps for each
+run a pointer to one occurrence in every part of the corpus. Frequent runs are then read from the texts at
 their pointers and counted again by their words, so that runs with one fingerprint
 count apart. Only frequent phrases ever become strings.
 """
@@ -64,6 +64,7 @@ class _Runs:
             self.prefix.append(sums)
         piece = np.cumsum(_STOP[self.words.data])[self.words.start] + self.words.text
         self.joined = piece[1:] == piece[:-1]  # each word and the next one
+        self.pairs: np.ndarray | None = None
 
     def keys(self, start: np.ndarray, size: int, kind: int = 0) -> np.ndarray:
         """Fingerprint of the ``size`` words from each start; ``kind`` 1 is another, independent one."""
@@ -71,6 +72,26 @@ class _Runs:
         found = (sums[start + size] - sums[start]) * _power(len(sums))[1][start]
         return W.mix(found + np.uint64(size) ^ self.langs[self.words.text[start]])
 
+    def starts(self, size: int, frequent: np.ndarray | None) -> np.ndarray:
+        """First words of the runs of ``size`` words, from three words on only those all of whose pairs pass the filter."""
+        if size == 1:
+            return np.arange(len(self.words))
+        if size == 2:
+            return np.flatnonzero(self.joined)
+        if self.pairs is None:
+            self.pairs = np.zeros(len(self.words) + LONGEST, dtype=bool)
+            pairs = self.starts(2, None)
+            self.pairs[pairs] = _passes(self.keys(pairs, 2), frequent)
+        whole = self.pairs[: len(self.words)]
+        for k in range(1, size - 1):
+            whole = whole & self.pairs[k : k + len(self.words)]
+        return np.flatnonzero(whole)
+
+
+def _passes(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    place = keys >> np.uint64(64 - FILTER_BITS)
+    return (frequent[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
 
 def _languages(column: pa.Array) -> np.ndarray:
     found = column.dictionary_encode()
@@ -116,10 +137,8 @@ class _Tally:
         return merged
 
 
-def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A filter of the fingerprints of words and pairs that occur at least ``least`` times."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // _BYTES_A_BUCKET + 1
+def _filter(texts: DataFrame, least: int, sizes: tuple[int, ...], buckets: int, frequent: np.ndarray | None = None) -> np.ndarray:
+    """A filter of the fingerprints of runs of these sizes that occur at least ``least`` times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
@@ -137,7 +156,7 @@ def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
             column, langs = W.strings(batch.column(0)), _languages(batch.column(1))
             for first, stop in W.slices(column):
                 runs = _Runs(column, first, stop, langs)
-                keys = np.concatenate([runs.keys(np.arange(len(runs.words)), 1), runs.keys(np.flatnonzero(runs.joined), 2)])
+                keys = np.concatenate([runs.keys(runs.starts(k, frequent), k) for k in sizes])
                 tally.add(keys, np.ones(len(keys), np.int64))
                 if found := tally.take():
                     yield rows(found)
@@ -167,28 +186,18 @@ def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
     return table.view(np.uint64)
 
 
-def _pointers(texts: DataFrame, pairs: np.ndarray) -> DataFrame:
-    """``gram``, ``n``, ``row`` and ``place`` of runs that may be frequent.
+def _pointers(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``gram``, ``n``, ``row`` and ``place`` of runs that pass the filter.
 
     ``place`` is eight times the first word's index in the text, plus the number of
     words. A run of no words stands for all words of a language.
     """
 
-    def frequent(keys: np.ndarray) -> np.ndarray:
-        place = keys >> np.uint64(64 - FILTER_BITS)
-        return (pairs[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-
     def columns(runs: _Runs, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        words = runs.words
-        every = np.arange(len(words))
-        chosen = {1: every[frequent(runs.keys(every, 1))]}
-        follows = np.zeros(len(words) + LONGEST, dtype=bool)
-        next_to = np.flatnonzero(runs.joined)
-        follows[next_to] = frequent(runs.keys(next_to, 2))
-        whole = follows[: len(words)]
-        for size in range(2, LONGEST + 1):
-            chosen[size] = np.flatnonzero(whole)
-            whole = whole & follows[size - 1 : size - 1 + len(words)]
+        words, chosen = runs.words, {}
+        for size in range(1, LONGEST + 1):
+            starts = runs.starts(size, frequent)
+            chosen[size] = starts[_passes(runs.keys(starts, size), frequent)]
         start = np.concatenate([*chosen.values()])
         size = np.repeat([*chosen], [len(s) for s in chosen.values()])
         full = np.flatnonzero(np.diff(words.first))
@@ -239,7 +248,10 @@ def frequent_phrases(documents: DataFrame, least: int = 30) -> DataFrame:
     texts = documents.where("text is not null").select(
         F.col("text").cast("string").alias("text"), lang.alias("lang"), F.xxhash64("doc_id", lang, F.col("text")).alias("row")
     )
-    found = _pointers(texts, _frequent_pairs(texts, least))
+    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_A_BUCKET + 1
+    frequent = _filter(texts, least, (1, 2), buckets)
+    frequent = frequent | _filter(texts, least, (3, 4), buckets, frequent)
+    found = _pointers(texts, frequent)
     total = F.sum("n").over(Window.partitionBy("gram"))
     places = (
         found.withColumn("total", total)
