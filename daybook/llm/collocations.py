@@ -187,7 +187,9 @@ def _filter(texts: DataFrame, least: int, sizes: tuple[int, ...], buckets: int,
 
 
 def _pointers(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``gram``, ``n``, ``row`` and ``place`` of runs that pass the filter.
+    """``gram``, ``other``, ``n``, ``row`` and ``place`` of runs that pass the filter.
+
+    ``gram`` and ``other`` are independent fingerprints; a row counts one run in a part of the corpus.
 
     ``place`` is eight times the first word's index in the text, plus the number of
     words. A run of no words stands for all words of a language.
@@ -210,7 +212,7 @@ def _pointers(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        result = lambda f: pa.RecordBatch.from_pydict({"gram": f[0].view(np.int64), "n": f[1], "row": f[3], "place": f[4]})
+        result = lambda f: pa.RecordBatch.from_pydict({"gram": f[0].view(np.int64), "other": (f[2] >> np.uint64(33)).astype(np.int32), "n": f[1], "row": f[3], "place": f[4]})
         tally = _Tally()
         for batch in batches:
             column, langs, rows = W.strings(batch.column(0)), _languages(batch.column(1)), batch.column(2).to_numpy()
@@ -221,7 +223,7 @@ def _pointers(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
         if found := tally.take(last=True):
             yield result(found)
 
-    return texts.select("text", "lang", "row").mapInArrow(run, "gram long, n long, row long, place long")
+    return texts.select("text", "lang", "row").mapInArrow(run, "gram long, other int, n long, row long, place long")
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,10 +234,12 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = vocabulary.spans(column, first, stop, _WORD)
             part = lists.slice(first, stop - first)
             text = np.repeat(np.arange(stop - first), part.value_lengths().to_numpy())
-            place, n = (part.flatten().field(k).to_numpy() for k in (0, 1))
+            place = part.flatten().field(0).to_numpy()
             size = place & 7
             yield pa.RecordBatch.from_pydict(
-                {"lang": batch.column(1).take(pa.array(first + text)), "size": size, "phrase": words.phrases(words.first[text] + (place >> 3), size), "n": n}
+                {name: part.flatten().field(name) for name in ("gram", "other", "n")}
+                | {"lang": batch.column(1).take(pa.array(first + text)), "size": size}
+                | {"phrase": words.phrases(words.first[text] + (place >> 3), size)}
             )
 
 
@@ -252,17 +256,19 @@ def frequent_phrases(documents: DataFrame, least: int = 30) -> DataFrame:
     frequent = _filter(texts, least, (1, 2), buckets)
     frequent = frequent | _filter(texts, least, (3, 4), buckets, frequent)
     found = _pointers(texts, frequent)
-    total = F.sum("n").over(Window.partitionBy("gram"))
-    places = (
-        found.withColumn("total", total)
-        .where((F.col("total") >= least) | (F.col("place") % 8 == 0))
-        .groupBy("row")
-        .agg(F.collect_list(F.struct("place", "n")).alias("places"))
-    )
+    ends = [F.min("row"), F.min_by("place", "row"), F.max("row"), F.max_by("place", "row")]
+    found = found.groupBy("gram", "other").agg(F.sum("n").alias("n"), *(e.alias(f"p{k}") for k, e in enumerate(ends)))
+    found = found.where((F.col("n") >= least) | (F.col("p1") % 8 == 0))
+    pointer = F.explode(F.array(F.struct(F.col("p0").alias("row"), F.col("p1").alias("place")), F.struct(F.col("p2").alias("row"), F.col("p3").alias("place"))))
+    places = found.select("gram", "other", "n", pointer.alias("at")).groupBy("at.row").agg(F.collect_list(F.struct("at.place", "gram", "other", "n")).alias("places"))
     # Rows that are equal in all these columns are read once.
     once = texts.withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row"))).where("copy = 1")
-    read = once.join(places, "row").select("text", "lang", "places").mapInArrow(_read, "lang string, size long, phrase string, n long")
-    return read.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
+    read = once.join(places, "row").select("text", "lang", "places")
+    read = read.mapInArrow(_read, "gram long, other int, n long, lang string, size long, phrase string").groupBy("gram", "other")
+    both = read.agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("lang", "phrase") for f in (F.min, F.max)), F.max("size").alias("size"), F.max("n").alias("n"))
+    same = (F.col("min_lang") == F.col("max_lang")) & (F.col("min_phrase") == F.col("max_phrase"))
+    phrase = F.when(same, F.col("min_phrase")).otherwise(F.raise_error(F.lit("two phrases share both fingerprints")))
+    return both.select(F.col("min_lang").alias("lang"), "size", phrase.alias("phrase"), "n")
 
 
 def _part(first: Column, size: Column) -> Column:

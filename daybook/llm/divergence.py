@@ -157,7 +157,7 @@ def _compare(most: int):
         totals = totals.column("counts").combine_chunks().flatten()
         sources, total = totals.field(0), totals.field(1).to_numpy()
         order = np.argsort(pc.is_null(sources).to_numpy(zero_copy_only=False), kind="stable")  # the language itself comes last
-        sources, total = sources.take(pa.array(order)), total[order] + kept
+        sources, total = sources.take(pa.array(order)), np.maximum(total[order] + kept, 1)
         whole = len(sources) - 1
 
         entries = lists.flatten()
@@ -180,7 +180,7 @@ def _compare(most: int):
 
         one, two, value = [], [], []
         step = max(_STATES // max(len(terms), 1), 1)
-        for a in range(whole if kept else 0):
+        for a in range(whole):
             for begin in range(a + 1, whole, step):
                 others = np.arange(begin, min(begin + step, whole))
                 other, x, y, times = trees.meet(a, others)
