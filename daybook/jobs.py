@@ -26,7 +26,9 @@ from daybook.operators import rollup as R
 from daybook.operators import signals as S
 from daybook.plans import analyses as A
 from daybook.plans import backtest as B
+from daybook.plans import audit
 from daybook.plans import loads as L
+from daybook.plans.feeds import BlockFeeds
 from daybook.schemas import BAR_KEYS, BARS, BLOCKS, CHAIN_KEYS, ROLLUP, ROLLUP_METRICS
 from daybook.sources import blocks as SB
 from daybook.sources import candles as SC
@@ -56,6 +58,11 @@ def blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feeds(spark: SparkSession, tables_dir: str) -> BlockFeeds:
+    """The landed block feeds, for loads that need only some days."""
+    return BlockFeeds(*(table(spark, tables_dir, name) for name in ("block_headers", "block_stats", "hash_readings")))
+
+
 def _stage(spark: SparkSession, tables_dir: str, name: str, work: str, schema, keys) -> str:
     """Copies a stored table into the run's work folder; returns its path."""
     path = f"{work}/{name}"
@@ -89,6 +96,11 @@ def retarget_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.retarget_projection(SB.header_blocks(table(spark, tables_dir, "block_headers")))
 
 
+def retarget_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the projected difficulty change foretold the real one, by tenth of the period."""
+    return R.retarget_accuracy(SB.header_blocks(table(spark, tables_dir, "block_headers")))
+
+
 def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     ll = C.late_landings(table(spark, tables_dir, "block_headers"))
     return C.mark_stored(ll, table(spark, tables_dir, "day_facts"), CHAIN)
@@ -105,7 +117,7 @@ def load_status(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIM
 def backfill_rollup(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME) -> DataFrame:
     work = T.work_dir(spark, "backfill-rollup")
     path = _stage(spark, tables_dir, "day_facts", work, ROLLUP, CHAIN)
-    L.backfill_rollup(spark, blocks(spark, tables_dir), path, now)
+    L.backfill_rollup(spark, feeds(spark, tables_dir), path, now)
     return T.read_table(spark, path, ROLLUP)
 
 
@@ -119,7 +131,7 @@ def backfill_rollup_overwrite(
     work = T.work_dir(spark, "backfill-rollup-overwrite")
     path = _stage(spark, tables_dir, "day_facts", work, ROLLUP, CHAIN)
     L.backfill_rollup(
-        spark, blocks(spark, tables_dir), path, now, start=start, end=end, resume=False
+        spark, feeds(spark, tables_dir), path, now, start=start, end=end, resume=False
     )
     return T.read_table(spark, path, ROLLUP)
 
@@ -127,10 +139,45 @@ def backfill_rollup_overwrite(
 def daily_update_rollup(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME) -> DataFrame:
     work = T.work_dir(spark, "daily-update-rollup")
     path = _stage(spark, tables_dir, "day_facts", work, ROLLUP, CHAIN)
-    L.daily_update_rollup(spark, blocks(spark, tables_dir), path, now)
+    L.daily_update_rollup(spark, feeds(spark, tables_dir), path, now)
+    return T.read_table(spark, path, ROLLUP)
+
+
+def daily_update_dry_run(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME) -> DataFrame:
+    """What the scheduled daily load would write, day by day; neither stored table changes."""
+    facts, bars = (f"{tables_dir.rstrip('/')}/{name}.parquet" for name in ("day_facts", "bar_days"))
+    r = L.daily_update_rollup(spark, feeds(spark, tables_dir), facts, now, dry_run=True)
+    b = L.daily_update_bars(spark, table(spark, tables_dir, "ohlc_responses"), bars, now, dry_run=True)
+    if b.error:
+        raise T.LoadError(b.error)
+    return L.daily_update_preview(r, b)
+
+
+def backfill_report(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME) -> DataFrame:
+    """Runs the rollup backfill twice and accounts for both runs: days due, written and skipped per chain."""
+    work = T.work_dir(spark, "backfill-report")
+    path = _stage(spark, tables_dir, "day_facts", work, ROLLUP, CHAIN)
+    runs = [L.backfill_report(spark, feeds(spark, tables_dir), path, now).withColumn("run", F.lit(run)) for run in (1, 2)]
+    return runs[0].unionByName(runs[1]).select("run", "chain_id", "begin", "due", "written", "skipped", "outcome")
+
+
+def reload_named_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads each chain's newest stored day again, as after late blocks, and returns the whole table."""
+    work = T.work_dir(spark, "reload-named-day")
+    path = _stage(spark, tables_dir, "day_facts", work, ROLLUP, CHAIN)
+    newest = C.high_water_mark(T.read_table(spark, path, ROLLUP), CHAIN).select("chain_id", F.col("cursor").alias("date"))
+    L.reload_days(spark, feeds(spark, tables_dir), path, newest)
     return T.read_table(spark, path, ROLLUP)
 
 
+def backfill_audit(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME) -> DataFrame:
+    """Runs the rollup backfill, then compares every stored day with the rollup of all landed blocks."""
+    landed = blocks(spark, tables_dir)
+    stored = backfill_rollup(spark, tables_dir, now).join(landed.select("chain_id").distinct(), "chain_id", "left_semi")
+    due = F.col("date") <= F.lit(last_complete_day(now))
+    return audit.compare_days(stored.where(due), R.rollup_days(landed).where(due), [*CHAIN, "date"], ROLLUP_METRICS)
+
+
 def repair_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = T.work_dir(spark, "repair-missing-days")
     path = _stage(spark, tables_dir, "day_facts", work, ROLLUP, CHAIN)
@@ -143,7 +190,7 @@ def daily_update_report(spark: SparkSession, tables_dir: str, now: dt.datetime =
     work = T.work_dir(spark, "daily-update")
     rollups = _stage(spark, tables_dir, "day_facts", work, ROLLUP, CHAIN)
     bars = _stage(spark, tables_dir, "bar_days", work, BARS, BAR)
-    r = L.daily_update_rollup(spark, blocks(spark, tables_dir), rollups, now, raise_on_failure=False)
+    r = L.daily_update_rollup(spark, feeds(spark, tables_dir), rollups, now, raise_on_failure=False)
     b = L.daily_update_bars(spark, table(spark, tables_dir, "ohlc_responses"), bars, now)
     if r.error:
         raise T.LoadError(r.error)
@@ -198,6 +245,14 @@ def daily_update_bars(spark: SparkSession, tables_dir: str, now: dt.datetime = R
     return T.read_table(spark, path, BARS)
 
 
+def rebuild_bars(spark: SparkSession, tables_dir: str, now: dt.datetime = RUN_TIME) -> DataFrame:
+    """The bar table built anew: all history from the CSV dumps, then the newest days from the API responses."""
+    path = f"{T.work_dir(spark, 'rebuild-bars')}/bar_days"
+    history = SC.read_bars_csv(table(spark, tables_dir, "candle_lines"))
+    L.rebuild_bars(spark, history, table(spark, tables_dir, "ohlc_responses"), path, now)
+    return T.read_table(spark, path, BARS)
+
+
 def source_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     csv = SC.read_bars_csv(table(spark, tables_dir, "candle_lines"))
     api = SR.read_bars_json(table(spark, tables_dir, "ohlc_responses"), complete_only=True)
@@ -390,6 +445,11 @@ def backtest_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def detector_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each signal's values at labelled washouts and euphorias keep apart, per chain."""
+    return B.detector_separation(backtest_signals(spark, tables_dir), table(spark, tables_dir, "day_facts"))
+
+
 def signal_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.signal_history(table(spark, tables_dir, "day_facts"))
 

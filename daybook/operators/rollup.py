@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.schemas import ROLLUP, column_names
+from daybook.schemas import ROLLUP
 
 # Difficulty retargets every 2,016 blocks, aiming at one block per 600 s; a
 # projection needs at least 10 blocks into the period.
@@ -62,6 +62,27 @@ def retarget_projection(
     )
 
 
+def retarget_accuracy(blocks: DataFrame, period: int = RETARGET_PERIOD) -> DataFrame:
+    """How far the projected difficulty change lay from the real one, per chain and tenth
+    of the retarget period.
+
+    The real change compares the difficulty of the next period with this one's, each
+    taken from its first block present. Blocks without a projection, in the newest period
+    or in one whose difficulty is 0 do not count. Errors are in percentage points.
+    """
+    number = F.floor(F.col("height") / period)
+    periods = blocks.groupBy("chain_id", number.alias("period")).agg(F.min_by("difficulty", "height").alias("difficulty"))
+    after = periods.select("chain_id", (F.col("period") - 1).alias("period"), F.col("difficulty").alias("next"))
+    actual = ((F.col("next") / F.col("difficulty") - 1) * 100).alias("actual")
+    changes = periods.where("difficulty != 0").join(after, ["chain_id", "period"]).select("chain_id", "period", actual)
+    projected = retarget_projection(blocks, period).where(F.col("retarget_proj").isNotNull()).withColumn("period", number)
+    error = F.col("retarget_proj") - F.col("actual")
+    tenth = F.floor(10 * F.col("blocks_into_period") / period).cast("int").alias("tenth")
+    return projected.join(changes, ["chain_id", "period"]).groupBy("chain_id", tenth).agg(
+        F.count(F.lit(1)).alias("blocks"), F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error")
+    )
+
+
 def closing_blocks(blocks: DataFrame) -> DataFrame:
     """Per chain and UTC day: the closing block (greatest height), its time and
     values, and the day's latest header time."""
@@ -133,7 +154,3 @@ def rollup_days(
         ),
     )
     return out.select(*[F.col(f.name).cast(f.dataType) for f in ROLLUP.fields])
-
-
-def rollup_columns() -> list[str]:
-    return column_names(ROLLUP)

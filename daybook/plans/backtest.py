@@ -191,6 +191,35 @@ def backtest_signals(
     )
 
 
+SIGNALS = ("fee_subsidy", "fee_rank", "fee_streak_pct", "hash_drawdown", "volume_rank")
+
+
+def detector_separation(signals: DataFrame, day_facts: DataFrame) -> DataFrame:
+    """Judges each signal of ``backtest_signals`` as a washout detector, per chain.
+
+    Gives the number and range of its values at washout and at euphoria cut-offs, and
+    whether all of one kind lie strictly below all of the other (``separates``, NULL when
+    either has no value). Every chain of ``day_facts`` has a row for every signal.
+    """
+    kinds = ("washout", "euphoria")
+    long = (
+        signals.where(F.col("regime").isin(*kinds))
+        .dropDuplicates(["regime", "as_of", "chain_id"])
+        .select("chain_id", "regime", *[F.col(s).cast("double") for s in SIGNALS])
+        .unpivot(["chain_id", "regime"], list(SIGNALS), "signal", "value")
+    )
+    value = {kind: F.when(F.col("regime") == kind, F.col("value")) for kind in kinds}
+    aggregates = [
+        f(value[kind]).alias(f"{kind}_{name}") for kind in kinds for name, f in (("n", F.count), ("min", F.min), ("max", F.max))
+    ]
+    named = F.explode(F.array(*[F.lit(s) for s in SIGNALS])).alias("signal")
+    every = day_facts.select("chain_id").distinct().select("chain_id", named)
+    found = every.join(long.groupBy("chain_id", "signal").agg(*aggregates), ["chain_id", "signal"], "left")
+    apart = (F.col("washout_max") < F.col("euphoria_min")) | (F.col("washout_min") > F.col("euphoria_max"))
+    counts = {f"{kind}_n": F.coalesce(f"{kind}_n", F.lit(0)).cast("int") for kind in kinds}
+    return found.withColumns(counts).withColumn("separates", apart)
+
+
 def signal_history(day_facts: DataFrame, keys: Sequence[str] = ("chain_id",)) -> DataFrame:
     """A look-ahead-free feature table: for every stored ``(chain, date)``, the chain
     signals as if the stored rows ended at that date.

@@ -9,6 +9,11 @@ The rules follow a daily batch job that runs two hours after each UTC day ends:
 * a rerun adds nothing: new rows are anti-joined against the stored keys, and
   overwrites replace whole rows of the touched year partitions only.
 
+Every rollup load first lists the days it is due to load, per chain, then plans their
+rows (``plan_rollups``), then writes them; a dry run stops before the last step. Blocks
+come either as a typed block table or as the landed feeds (``BlockFeeds``), of which only
+the due days' landings are deduplicated.
+
 Each load returns a ``LoadResult`` with the rows it wrote (or would write, in a
 dry run) and their count; the stored table is re-read by callers that need it.
 """
@@ -23,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.functions.columns import SECONDS_PER_DAY, last_complete_day
+from daybook.functions.columns import last_complete_day
 from daybook.operators.calendar import (
     day_load_status,
     high_water_mark,
@@ -32,9 +37,10 @@ from daybook.operators.calendar import (
     series_label,
 )
 from daybook.operators.rollup import rollup_days
+from daybook.plans.feeds import Blocks, blocks_on, chains, pinned
 from daybook.schemas import BAR_KEYS, BARS, CHAIN_KEYS, ROLLUP
 from daybook.sources.responses import read_bars_json
-from daybook.sources.tables import LoadError, append_new, read_table, upsert
+from daybook.sources.tables import LoadError, append_new, read_table, upsert, write_table
 
 # Row key of the stored daily rollup and of the bar table.
 ROLLUP_KEY = [*CHAIN_KEYS, "date"]
@@ -51,27 +57,6 @@ class LoadResult:
     error: str | None = None
 
 
-def _epoch(day: dt.date) -> int:
-    return (day - dt.date(1970, 1, 1)).days * SECONDS_PER_DAY
-
-
-def blocks_between(blocks: DataFrame, start: dt.date | None, end: dt.date) -> DataFrame:
-    """Blocks whose header time falls in the UTC days ``[start, end]``, filtered on
-    the raw ``time`` column so Parquet statistics can prune the scan."""
-    cond = F.col("time") < F.lit(_epoch(end + dt.timedelta(days=1)))
-    if start is not None:
-        cond = cond & (F.col("time") >= F.lit(_epoch(start)))
-    return blocks.where(cond)
-
-
-def rollups_in_range(
-    blocks: DataFrame, start: dt.date | None, end: dt.date, **rollup_args
-) -> DataFrame:
-    """Rollups of the days ``[start, end]``. Only those days' blocks are scanned;
-    period-start blocks, which can precede the range, come from the whole table."""
-    return rollup_days(blocks_between(blocks, start, end), period_starts_from=blocks, **rollup_args)
-
-
 def _finish(
     spark: SparkSession,
     path: str,
@@ -99,9 +84,15 @@ def _finish(
     return LoadResult(written=n, rows=rows)
 
 
+def backfill_begins(blocks: Blocks, stored: DataFrame, start: dt.date) -> DataFrame:
+    """The day each chain's backfill begins: ``start``, or the day after its newest stored date if later."""
+    begin = F.greatest(F.lit(start), F.date_add("cursor", 1))
+    return chains(blocks).join(high_water_mark(stored, CHAIN_KEYS), "chain_id", "left").select("chain_id", begin.alias("begin"))
+
+
 def backfill_rollup(
     spark: SparkSession,
-    blocks: DataFrame,
+    blocks: Blocks,
     path: str,
     now: dt.datetime,
     start: dt.date = ROLLUP_START,
@@ -115,23 +106,21 @@ def backfill_rollup(
     With ``resume`` each chain begins at the later of ``start`` and its newest
     stored date + 1, and new days are appended; without it every day in
     ``[start, end]`` whose rollup exists replaces its stored row whole. Failed and
-    empty days are skipped. ``end`` defaults to the last complete day at ``now``.
-    A load with ``start > end`` succeeds and writes nothing; otherwise one whose
-    range yields no rows fails, unless every chain is already stored up to ``end``.
+    empty days are skipped and stand in the result's ``status`` with all others that
+    were due. ``end`` defaults to the last complete day at ``now``. A load with
+    ``start > end`` succeeds and writes nothing; otherwise one whose range yields no
+    rows fails, unless every chain is already stored up to ``end``.
     """
     end = end or last_complete_day(now)
     if start > end:
         return LoadResult(written=0)
     stored = read_table(spark, path, ROLLUP)
-    rolls = rollups_in_range(blocks, start, end)
-    waiting = blocks.select(*CHAIN_KEYS).distinct()
-    if resume:
-        cur = high_water_mark(stored, CHAIN_KEYS)
-        waiting = waiting.join(cur, "chain_id", "left").where(F.col("cursor").isNull() | (F.col("cursor") < F.lit(end)))
-        rolls = rolls.join(cur, "chain_id", "left").where(
-            F.col("cursor").isNull() | (F.col("date") > F.col("cursor"))
-        ).drop("cursor")
-    return _finish(
+    begins = backfill_begins(blocks, stored if resume else stored.limit(0), start)
+    dates = F.when(F.col("begin") <= F.lit(end), F.sequence("begin", F.lit(end)))
+    due = begins.select("chain_id", F.explode(dates).alias("date"))
+    due = pinned(due, "due-days")
+    rolls, status = plan_rollups(blocks, due)
+    result = _finish(
         spark,
         path,
         rolls,
@@ -140,8 +129,35 @@ def backfill_rollup(
         replace=not resume,
         dry_run=dry_run,
         fail_when_empty=fail_when_empty,
-        due=lambda: blocks.isEmpty() or not waiting.isEmpty(),
+        due=lambda: chains(blocks).isEmpty() or not due.isEmpty(),
+    )
+    result.status = status
+    return result
+
+
+def backfill_report(
+    spark: SparkSession, blocks: Blocks, path: str, now: dt.datetime, start: dt.date = ROLLUP_START, end: dt.date | None = None
+) -> DataFrame:
+    """Runs the backfill and accounts for it: per chain the day it began, how many days
+    were due and written, which were skipped, and the ``outcome``.
+
+    A skipped day had no blocks or a block without statistics; to load it later, name it
+    in ``reload_days`` or repair the table's holes. A chain with nothing due is a
+    success (``nothing_due``), one whose due days were all skipped has ``failed``.
+    """
+    end = end or last_complete_day(now)
+    begins = backfill_begins(blocks, read_table(spark, path, ROLLUP), start)
+    begins = pinned(begins, "begins")
+    status = backfill_rollup(spark, blocks, path, now, start, end, fail_when_empty=False).status
+    days = begins.select("chain_id", "begin") if status is None else begins.join(status, "chain_id", "left")
+    written = F.col("status") == "written" if status is not None else F.lit(False)
+    date = F.col("date") if status is not None else F.lit(None).cast("date")
+    skipped = F.sort_array(F.collect_list(F.when(~written, date)))
+    counted = days.groupBy("chain_id", "begin").agg(
+        F.count(date).cast("int").alias("due"), F.count_if(written).cast("int").alias("written"), skipped.alias("skipped")
     )
+    outcome = F.when(F.col("due") == 0, "nothing_due").when(F.col("written") > 0, "loaded").otherwise("failed")
+    return counted.withColumn("outcome", outcome)
 
 
 def rollup_day_status(blocks: DataFrame, days: DataFrame) -> DataFrame:
@@ -159,13 +175,20 @@ def rollup_day_status(blocks: DataFrame, days: DataFrame) -> DataFrame:
     return s.select("chain_id", "date", status.alias("status"))
 
 
+def plan_rollups(blocks: Blocks, days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rollups of the given ``(chain_id, date)`` days that exist, and every day's status."""
+    day_blocks, starts = blocks_on(blocks, days)
+    return rollup_days(day_blocks, period_starts_from=starts), rollup_day_status(day_blocks, days)
+
+
 def daily_update_rollup(
     spark: SparkSession,
-    blocks: DataFrame,
+    blocks: Blocks,
     path: str,
     now: dt.datetime,
     day: dt.date | None = None,
     raise_on_failure: bool = True,
+    dry_run: bool = False,
 ) -> LoadResult:
     """The scheduled rollup load: each chain's pending complete days are appended.
 
@@ -173,37 +196,47 @@ def daily_update_rollup(
     day; a chain with blocks but nothing stored gets only the last complete day.
     An explicit ``day`` loads just that day for every chain with blocks, complete
     or not. The load fails only when days were due and none was written; with
-    ``raise_on_failure`` off the failure is returned in ``error`` instead.
+    ``raise_on_failure`` off the failure is returned in ``error`` instead. With
+    ``dry_run`` the result holds the rows and statuses of the load, and nothing is
+    written.
     """
-    end = last_complete_day(now)
     stored = read_table(spark, path, ROLLUP)
-    chains = blocks.select("chain_id").distinct()
     if day is not None:
-        pending = chains.select("chain_id", F.lit(day).alias("date"))
+        pending = chains(blocks).select("chain_id", F.lit(day).alias("date"))
     else:
-        pending = pending_days(chains, stored, CHAIN_KEYS, end)
+        pending = pending_days(chains(blocks), stored, CHAIN_KEYS, last_complete_day(now))
     # Pin the pending days before writing: re-deriving them afterwards from the
     # updated cursor would give a different list.
-    pending = pending.checkpoint(eager=True)
-    due, lo, hi = pending.agg(F.count(F.lit(1)), F.min("date"), F.max("date")).first()
-    # Only the blocks of the pending date range are aggregated: the filter is on
-    # raw header time, so a stored block table is pruned at the scan.
-    day_blocks = blocks_between(blocks, lo, hi) if due else blocks.limit(0)
-    status = rollup_day_status(day_blocks, pending)
-    rolls = rollup_days(day_blocks, period_starts_from=blocks).join(
-        pending, ["chain_id", "date"], "left_semi"
-    )
+    pending = pinned(pending, "pending-days")
+    rolls, status = plan_rollups(blocks, pending)
+    if dry_run:
+        return LoadResult(written=0, rows=rolls, status=status)
     # A named day replaces its stored row; the cursor's days are new.
     write = append_new if day is None else upsert
     n = write(spark, path, rolls, ROLLUP, ROLLUP_KEY)
     result = LoadResult(written=n, rows=rolls, status=status)
-    if due > 0 and n == 0:
+    if n == 0 and (due := pending.count()):
         result.error = f"{due} rollup days were due and none was written"
         if raise_on_failure:
             raise LoadError(result.error)
     return result
 
 
+def reload_days(spark: SparkSession, blocks: Blocks, path: str, days: DataFrame) -> LoadResult:
+    """Loads the named ``(chain_id, date)`` days again, each over its stored row.
+
+    For days whose blocks landed late. The whole row is replaced, so a metric without a
+    value now becomes NULL. A day without a rollup keeps the row it has, and no other
+    row changes. Fails when days were named and none was written.
+    """
+    days = pinned(days.select("chain_id", "date").distinct(), "named-days")
+    rolls, status = plan_rollups(blocks, days)
+    n = upsert(spark, path, rolls, ROLLUP, ROLLUP_KEY)
+    if n == 0 and (named := days.count()):
+        raise LoadError(f"{named} days were named and none was written")
+    return LoadResult(written=n, rows=rolls, status=status)
+
+
 def repair_missing_days(spark: SparkSession, blocks: DataFrame, path: str) -> LoadResult:
     """Fills interior holes of the stored rollup for which a rollup now exists.
 
@@ -266,13 +299,14 @@ def bar_day_status(pending: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def daily_update_bars(
-    spark: SparkSession, responses: DataFrame, path: str, now: dt.datetime
+    spark: SparkSession, responses: DataFrame, path: str, now: dt.datetime, dry_run: bool = False
 ) -> LoadResult:
     """The scheduled bar load: each series' pending complete days from the landed
     API responses are appended; stored rows are never revised.
 
     A failure here is reported in the result, never raised, so it cannot fail the
     rollup load that runs beside it. Days found pending by then get status ``missing``.
+    With ``dry_run`` nothing is written.
     """
     status = None
     try:
@@ -285,7 +319,7 @@ def daily_update_bars(
             pending, [*BAR_KEYS, "date"], "left_semi"
         )
         bars = bars.checkpoint(eager=True)
-        n = append_new(spark, path, bars, BARS, [*BAR_KEYS, "date"])
+        n = 0 if dry_run else append_new(spark, path, bars, BARS, [*BAR_KEYS, "date"])
         return LoadResult(written=n, rows=bars, status=bar_day_status(pending, bars))
     except Exception as exc:  # a bar source failure must not stop the daily job
         return LoadResult(written=0, status=status, error=f"{type(exc).__name__}: {exc}")
@@ -312,6 +346,39 @@ def daily_update_report(
     return r.unionByName(b)
 
 
+def daily_update_preview(rollups: LoadResult, bars: LoadResult) -> DataFrame:
+    """What two dry runs would write: one row per pending day with its block count or close."""
+    r = rollups.status.join(rollups.rows.select("chain_id", "date", "blocks_day"), ["chain_id", "date"], "left").select(
+        F.lit("rollup").alias("domain"),
+        series_label("day_facts", CHAIN_KEYS).alias("series"),
+        "date",
+        F.col("blocks_day").isNotNull().alias("would_write"),
+        F.col("blocks_day").alias("blocks"),
+        F.lit(None).cast("double").alias("close"),
+    )
+    b = bars.status.join(bars.rows.select(*BAR_KEY, "close"), BAR_KEY, "left").select(
+        F.lit("bars").alias("domain"),
+        series_label("bar_days", BAR_KEYS).alias("series"),
+        "date",
+        F.col("close").isNotNull().alias("would_write"),
+        F.lit(None).cast("int").alias("blocks"),
+        "close",
+    )
+    return r.unionByName(b)
+
+
+def rebuild_bars(spark: SparkSession, history: DataFrame, responses: DataFrame, path: str, now: dt.datetime) -> LoadResult:
+    """Builds the bar table anew, as after a change of its layout.
+
+    The ``history`` bars up to the last complete day replace the whole table. Then the
+    scheduled load adds each series' newer days from the API responses, so an API bar
+    never replaces one of the history and never fills a hole before its newest date. If
+    the API source fails, the history stays and the result names the error.
+    """
+    write_table(history.where(F.col("date") <= F.lit(last_complete_day(now))), path, BARS)
+    return daily_update_bars(spark, responses, path, now)
+
+
 def load_status(blocks: DataFrame, end: dt.date) -> DataFrame:
     """Per chain and day up to ``end``: whether its rollup could be loaded."""
     return day_load_status(blocks, end)

@@ -56,6 +56,11 @@ BARS = StructType(
     ]
 )
 
+# Bars that keep the API response they came from; NULL for bars from elsewhere.
+BARS_WITH_ORIGIN = StructType(
+    [*BARS.fields, StructField("fetched_at", TimestampNTZType()), StructField("response_id", LongType())]
+)
+
 BLOCKS = StructType(
     [
         StructField("chain_id", LongType(), False),

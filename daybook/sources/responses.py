@@ -86,18 +86,14 @@ def complete_candles(candles: DataFrame, buffer_hours: int = 2) -> DataFrame:
     return candles.where(F.col("date") <= cutoff)
 
 
-def newest_response_bars(candles: DataFrame) -> DataFrame:
+def newest_response_bars(candles: DataFrame, with_origin: bool = False) -> DataFrame:
     """One bar per ``(venue, pair, date)``: the candle of the latest ``fetched_at``,
-    then the greater ``response_id``, then the later array position."""
-    winner = F.max_by(
-        F.struct("close", "volume", "trades"),
-        F.struct("fetched_at", "response_id", "pos"),
-    ).alias("w")
-    return (
-        candles.groupBy("venue", "pair", "date")
-        .agg(winner)
-        .select("venue", "pair", "date", "w.close", "w.volume", "w.trades")
-    )
+    then the greater ``response_id``, then the later array position. ``with_origin``
+    adds that response's ``fetched_at`` and ``response_id``."""
+    order = ["fetched_at", "response_id"]
+    values = ["close", "volume", "trades", *(order if with_origin else [])]
+    winner = F.max_by(F.struct(*values), F.struct(*order, "pos")).alias("w")
+    return candles.groupBy("venue", "pair", "date").agg(winner).select("venue", "pair", "date", *[f"w.{v}" for v in values])
 
 
 def read_bars_json(responses: DataFrame, complete_only: bool = False) -> DataFrame:

@@ -60,14 +60,17 @@ def create_table(
     writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType, years: list[int] | None = None) -> DataFrame:
     """The stored table at ``path`` with exactly ``schema``'s columns; an empty typed
     DataFrame when nothing is stored there yet. The schema is given to the reader,
-    so an empty table needs no files to infer it from."""
+    so an empty table needs no files to infer it from. With ``years`` only those
+    partitions are read."""
     try:
         df = spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    if years is not None and PARTITION in df.columns:
+        df = df.where(F.col(PARTITION).isin(years))
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
@@ -137,10 +140,9 @@ def upsert(
     # The deduplicated rows are used three times; if a cached block is lost they
     # are recomputed from the staged batch.
     new = _with_partition(deduped.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])).persist()
-    touched = new.select(PARTITION).distinct()
-    old = read_table(spark, path, schema)
     # Distinct years: bounded by the calendar, whatever the batch size.
-    old = _with_partition(old).join(F.broadcast(touched), PARTITION, "left_semi")
+    years = [r[PARTITION] for r in new.select(PARTITION).distinct().collect()]
+    old = _with_partition(read_table(spark, path, schema, years))
     merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new.select(*names, PARTITION))
     by_partition(merged).write.mode("overwrite").partitionBy(PARTITION).parquet(stage + "/merged")
     new.unpersist()

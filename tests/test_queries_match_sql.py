@@ -64,6 +64,10 @@ KEYS = {
     "backfill_rollup_overwrite": ["chain_id", "date"],
     "daily_update_rollup": ["chain_id", "date"],
     "repair_missing_days": ["chain_id", "date"],
+    "reload_named_day": ["chain_id", "date"],
+    "backfill_audit": ["chain_id", "date"],
+    "rebuild_bars": ["venue", "pair", "date"],
+    "retarget_accuracy": ["chain_id", "tenth"],
     "daily_update_report": ["domain", "series", "date"],
     "signal_history": ["chain_id", "date"],
     "backtest_signals": ["regime", "as_of", "chain_id"],

@@ -31,8 +31,8 @@ class Block(NamedTuple):
     hashps: float = 4e18
 
 
-def typed(spark, blocks, missing=()):
-    """The block table of ``blocks``; heights in ``missing`` land without statistics."""
+def landed(spark, blocks, missing=()):
+    """The three feeds of ``blocks``; heights in ``missing`` land without statistics."""
     headers = [(b.height, 7, b.height, f"{b.height:064x}", b.time, b.difficulty, LANDED) for b in blocks]
     stats = [
         (b.height, 7, b.height, b.fee, b.subsidy, [0, b.p50 - 1, b.p50, b.p50 + 3, 90], b.weight, b.txs, LANDED)
@@ -40,16 +40,24 @@ def typed(spark, blocks, missing=()):
         if b.height not in missing
     ]
     readings = [(b.height, 7, b.height, 1008, b.hashps, LANDED) for b in blocks]
-    return load_blocks(
-        spark.createDataFrame(headers, HEADERS), spark.createDataFrame(stats, STATS), spark.createDataFrame(readings, READINGS)
-    )
+    return tuple(spark.createDataFrame(rows, schema) for rows, schema in ((headers, HEADERS), (stats, STATS), (readings, READINGS)))
 
 
-def chain(spark, per_day, first_day=DAY, missing=()):
-    """Consecutive days with ``per_day`` blocks each, heights from 0, fees growing with height."""
+def typed(spark, blocks, missing=()):
+    """The block table of ``blocks``."""
+    return load_blocks(*landed(spark, blocks, missing))
+
+
+def consecutive(per_day, first_day=DAY):
+    """Blocks of consecutive days with ``per_day`` blocks each, heights from 0, fees growing with height."""
     start = MIDNIGHT + (first_day - DAY).days * 86400
     times = [start + day * 86400 + k * 86400 // n for day, n in enumerate(per_day) for k in range(n)]
-    return typed(spark, [Block(h, t, fee=1_000_000 * (h + 1)) for h, t in enumerate(times)], missing)
+    return [Block(h, t, fee=1_000_000 * (h + 1)) for h, t in enumerate(times)]
+
+
+def chain(spark, per_day, first_day=DAY, missing=()):
+    """The block table of ``consecutive`` days."""
+    return typed(spark, consecutive(per_day, first_day), missing)
 
 
 def day_row(df, day=DAY):

@@ -11,8 +11,8 @@ from daybook.sources import tables as T
 from daybook.streaming import bars as SBR
 from daybook.streaming import blocks as SBL
 
-DAY_START = 1577923200  # 2020-01-02 00:00:00 UTC
-DAY = dt.date(2020, 1, 2)
+DAY = dt.date(2023, 8, 16)
+DAY_START = (DAY - dt.date(1970, 1, 1)).days * 86400
 HEADERS = "record_id long, chain_id long, height long, block_hash string, time long, difficulty double, landed_at timestamp_ntz"
 STATS = (
     "record_id long, chain_id long, height long, totalfee long, subsidy long, "
@@ -54,25 +54,25 @@ def run_blocks(spark, work, store):
 def test_block_stream_reemits_a_day_on_late_statistics_and_survives_restart(spark):
     work = T.work_dir(spark, "stream-test")
     store = SBL.BlockStore(f"{work}/store")
-    first = dt.datetime(2020, 1, 3, 12)
-    # Blocks every hour from 2020-01-02 00:00 to 2020-01-03 23:00; block 5 lands
+    first = dt.datetime(2023, 8, 17, 12)
+    # Blocks every hour from 2023-08-16 00:00 to 2023-08-17 23:00; block 5 lands
     # without statistics at first.
     heights = range(48)
     land(spark, [header(h, DAY_START + h * 3600, first) for h in heights], HEADERS, f"{work}/headers")
     land(spark, [stat(h, first) for h in heights if h != 5], STATS, f"{work}/stats")
     land(spark, [reading(h, first) for h in heights], READINGS, f"{work}/readings")
     run_blocks(spark, work, store)
-    # The newest header is 2020-01-03 23:00, so only 2020-01-02 is complete, and
+    # The newest header is 2023-08-17 23:00, so only 2023-08-16 is complete, and
     # it is withheld because block 5 has no statistics.
     assert store.read_rollup(spark).count() == 0
 
-    later = dt.datetime(2020, 1, 4, 12)
+    later = dt.datetime(2023, 8, 18, 12)
     land(spark, [stat(5, later)], STATS, f"{work}/stats")
     land(spark, [header(48, DAY_START + 50 * 3600, later)], HEADERS, f"{work}/headers")
     land(spark, [stat(48, later)], STATS, f"{work}/stats")
     run_blocks(spark, work, store)
     rows = {r["date"]: r for r in store.read_rollup(spark).collect()}
-    # 2020-01-04 02:00 has been seen: both days are complete now.
+    # 2023-08-18 02:00 has been seen: both days are complete now.
     assert set(rows) == {DAY, DAY + dt.timedelta(days=1)}
     assert rows[DAY]["blocks_day"] == 24
 
@@ -112,11 +112,11 @@ def candle(day, close):
 def test_bar_stream_newest_response_wins_and_quarantines_errors(spark):
     work = T.work_dir(spark, "bar-stream-test")
     bars_path = f"{work}/bar_days"
-    stored = [("harbor", "BTC/USD", dt.date(2020, 1, 1), 50.0, 1.0, 1), ("other", "ETH/USD", dt.date(2020, 1, 1), 5.0, 1.0, 1)]
+    stored = [("harbor", "BTC/USD", dt.date(2023, 8, 15), 50.0, 1.0, 1), ("other", "ETH/USD", dt.date(2023, 8, 15), 5.0, 1.0, 1)]
     T.write_table(spark.createDataFrame(stored, BARS), bars_path, BARS)
     store = SBR.BarStore(work, bars_path)
-    d1, d2, d3 = dt.date(2020, 1, 1), dt.date(2020, 1, 2), dt.date(2020, 1, 3)
-    fetched = dt.datetime(2020, 1, 3, 1, 0)  # 2020-01-02 is still open two hours earlier
+    d1, d2, d3 = dt.date(2023, 8, 15), dt.date(2023, 8, 16), dt.date(2023, 8, 17)
+    fetched = dt.datetime(2023, 8, 17, 1, 0)  # 2023-08-16 is still open two hours earlier
     body = '{"error":[],"result":{"XBT":[' + candle(d1, 100) + "," + candle(d2, 101) + '],"last":1}}'
     land(spark, [response(1, fetched, body)], RESPONSES, f"{work}/landing")
     land(spark, [response(2, fetched, '{"error":["EService:Unavailable"],"result":{}}')], RESPONSES, f"{work}/landing")
@@ -130,7 +130,7 @@ def test_bar_stream_newest_response_wins_and_quarantines_errors(spark):
     assert got == {("harbor", d1): 100.0, ("other", d1): 5.0}
 
     body = '{"error":[],"result":{"XBT":[' + candle(d2, 102) + "," + candle(d3, 103) + "]}}"
-    land(spark, [response(3, dt.datetime(2020, 1, 4, 3, 0), body)], RESPONSES, f"{work}/landing")
+    land(spark, [response(3, dt.datetime(2023, 8, 18, 3, 0), body)], RESPONSES, f"{work}/landing")
     run()
     run()
     got = {(r["venue"], r["date"]): r["close"] for r in T.read_table(spark, bars_path, BARS).collect()}
@@ -141,7 +141,7 @@ def test_bar_stream_newest_response_wins_and_quarantines_errors(spark):
 def test_days_closed_by_a_failed_batch_are_emitted_on_its_replay(spark):
     work = T.work_dir(spark, "stream-replay-test")
     store = SBL.BlockStore(f"{work}/store")
-    first = dt.datetime(2020, 1, 4, 0)
+    first = dt.datetime(2023, 8, 18, 0)
     heights = range(48)
     land(spark, [header(h, DAY_START + h * 3600, first) for h in heights], HEADERS, f"{work}/headers")
     land(spark, [stat(h, first) for h in heights], STATS, f"{work}/stats")
@@ -149,10 +149,10 @@ def test_days_closed_by_a_failed_batch_are_emitted_on_its_replay(spark):
     run_blocks(spark, work, store)
     assert [r["date"] for r in store.read_rollup(spark).collect()] == [DAY]
 
-    # A block of the next retarget period, two days later, closes 2020-01-03
+    # A block of the next retarget period, two days later, closes 2023-08-17
     # without touching its period. Its batch merges and rebuilds, then fails
     # before emitting; the stream later replays it.
-    later = dt.datetime(2020, 1, 6, 0)
+    later = dt.datetime(2023, 8, 20, 0)
     far = [header(2100, DAY_START + 75 * 3600, later)]
     batch = SBL.as_landings(spark.createDataFrame(far, HEADERS), SBL.HEADERS).unionByName(
         SBL.as_landings(spark.createDataFrame([stat(2100, later)], STATS), SBL.STATS)
@@ -164,3 +164,49 @@ def test_days_closed_by_a_failed_batch_are_emitted_on_its_replay(spark):
     run_blocks(spark, work, store)
     dates = sorted(r["date"] for r in store.read_rollup(spark).collect())
     assert dates == [DAY, DAY + dt.timedelta(days=1)]
+
+
+def test_a_day_that_loses_its_only_block_loses_its_row(spark):
+    work = T.work_dir(spark, "stream-move-test")
+    store = SBL.BlockStore(f"{work}/store")
+    first = dt.datetime(2023, 8, 20)
+    # One block on the first day, three on the next, one much later that closes both.
+    times = {0: 50_000, 1: 90_000, 2: 91_000, 3: 92_000, 4: 5 * 86_400}
+    land(spark, [header(h, DAY_START + t, first) for h, t in times.items()], HEADERS, f"{work}/headers")
+    land(spark, [stat(h, first) for h in times], STATS, f"{work}/stats")
+    land(spark, [reading(0, first)], READINGS, f"{work}/readings")
+    run_blocks(spark, work, store)
+    counts = lambda: {(r["date"] - DAY).days: r["blocks_day"] for r in store.read_rollup(spark).collect()}
+    assert counts() == {0: 1, 1: 3}
+
+    # The first block's header lands again with a time on the second day.
+    again = (99, 1, 0, "cd" * 32, DAY_START + 89_000, 1e12, dt.datetime(2023, 8, 21))
+    land(spark, [again], HEADERS, f"{work}/headers")
+    run_blocks(spark, work, store)
+    assert counts() == {1: 4}
+
+
+def test_a_day_left_by_a_failed_batch_is_withdrawn_on_its_replay(spark):
+    work = T.work_dir(spark, "stream-move-replay-test")
+    store = SBL.BlockStore(f"{work}/store")
+    store.create(spark)
+    write = SBL.block_batch_writer(store, rollup=True)
+    landed = dt.datetime(2023, 8, 20)
+    feed = lambda rows, schema, name: SBL.as_landings(spark.createDataFrame(rows, schema), name)
+    heads = [header(h, DAY_START + t, landed) for h, t in {0: 50_000, 1: 90_000, 2: 5 * 86_400}.items()]
+    write(feed(heads, HEADERS, SBL.HEADERS).unionByName(feed([stat(h, landed) for h in range(3)], STATS, SBL.STATS)), 0)
+    moved = feed([(99, 1, 0, "cd" * 32, DAY_START + 89_000, 1e12, dt.datetime(2023, 8, 21))], HEADERS, SBL.HEADERS)
+    # Batch 1 rebuilds the blocks and fails before it emits; then it runs again.
+    SBL.rebuild_blocks(spark, store, SBL.merge_landings(spark, store, moved), 1)
+    write(moved, 1)
+    assert [(r["date"], r["blocks_day"]) for r in store.read_rollup(spark).collect()] == [(DAY + dt.timedelta(days=1), 2)]
+
+
+def test_blocks_are_read_by_partition(spark):
+    store = SBL.BlockStore(T.work_dir(spark, "stream-plan-test"))
+    store.create(spark)
+    blank = [None] * (len(SBL.STORED_BLOCKS) - 1)
+    rows = spark.createDataFrame([(*blank, 2), (*blank, 3)], SBL.STORED_BLOCKS)
+    rows.write.mode("append").partitionBy("period").parquet(store.blocks)
+    plan = store.read_blocks(spark, [3, 4])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [period" in plan
