@@ -10,12 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once: the arrays of a slice take about 60 times as much.
 SLICE_BYTES = 1 << 20
+# Polynomials modulo 2 ** 64 give some long words of few letters equal hashes, so words
+# of more bytes than this get a cryptographic one.
+LONG_WORD = 64
 
 # Class of each byte: words are runs of one class other than 0.
 NOT_BLANK = np.ones(256, np.uint8)
@@ -125,6 +129,8 @@ def split(texts: pa.Array, first: int, stop: int, lower: bool = False, classes:
     np.cumsum(_VALUES[data] * _power(_BASE, n), out=sums[1:])
     inverse = _power(pow(_BASE, -1, 2**64), n + 1)
     hashes = mix((sums[end] - sums[start]) * inverse[start])
+    for k in np.flatnonzero(end - start > LONG_WORD).tolist():
+        hashes[k] = int.from_bytes(blake2b(data[start[k] : end[k]], digest_size=8).digest(), "little")
     text = np.searchsorted(bounds, start, side="right") - 1
     return Words(stop - first, text, start, end, hashes, data, bounds)
 

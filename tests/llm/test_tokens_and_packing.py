@@ -115,3 +115,15 @@ def test_empty_tables(spark, tokenizers):
     none = table(spark, [])
     assert packing.pack(packing.cut(none, os.path.join(tokenizers, "byte_bpe_50k.json"), 64), 64).count() == 0
     assert grammar.read_documents(grammar.write(none, os.path.join(tokenizers, "word_bpe_49k.json"))).count() == 0
+
+
+def test_long_words_of_two_letters_are_told_apart(tokenizers):
+    # Thue-Morse words: their polynomial hashes modulo 2 ** 64 are equal for every base.
+    bits = [bin(k).count("1") & 1 for k in range(2048)]
+    texts = ["".join("ab"[b ^ flip] for b in bits) for flip in (0, 1)]
+    column = W.strings(pa.array(texts))
+    assert len(set(W.split(column, 0, 2).hash.tolist())) == 2
+    for file in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        path = os.path.join(tokenizers, file)
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in Encoder(path).encode(column, 0, 2)]
+        assert found == [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
