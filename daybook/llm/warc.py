@@ -24,6 +24,7 @@ CLOSE = LINE * 2
 MAGIC = f"WARC/1.0{LINE}"
 BETWEEN = CLOSE + MAGIC
 LEAST_BYTES = 100  # equal payloads of at least this size are stored once
+PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _DATE = "2000-01-01T00:00:00Z"
 
 
@@ -37,18 +38,18 @@ def write(pages: DataFrame, date: str = _DATE, records_per_file: int = 20_000) -
 
     Of equal payloads of at least ``LEAST_BYTES`` the smallest ``page_id`` is a
     response and the others revisit it. Null payloads are empty, null urls are left
-    out. Rows with a null ``page_id`` are responses.
+    out. Rows with a null ``page_id`` are responses. Rows that repeat a ``page_id`` have
+    a record each; those that repeat the smallest one of equal payloads are all responses.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     own = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
-    large = own.where(F.octet_length("payload") >= LEAST_BYTES).select("page_id", F.sha2("payload", 256).alias("digest"))
+    own = own.withColumn("digest", F.sha2("payload", 256))
+    large = own.where(F.octet_length("payload") >= LEAST_BYTES).select("page_id", "digest")
     groups = large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = large.join(groups, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    revisits = large.join(groups, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
     revisits = stage(revisits, "revisits")
 
-    known = own.join(revisits, "page_id", "left").withColumn(
-        "refers_to", F.when(F.octet_length("payload") >= LEAST_BYTES, F.col("refers_to"))
-    )
+    known = own.join(revisits, ["page_id", "digest"], "left")
     revisit = F.col("refers_to").isNotNull()
     body = F.when(revisit, F.lit("")).otherwise(F.col("payload"))
     url = F.regexp_replace("url", r"[^\x21-\x7E]", "%20")
@@ -59,7 +60,8 @@ def write(pages: DataFrame, date: str = _DATE, records_per_file: int = 20_000) -
         _line("WARC-Date", F.lit(date)),
         _line("WARC-Target-URI", url),
         _line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to").cast("string"), F.lit(">"))),
-        _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.sha2("payload", 256))),
+        _line("WARC-Profile", F.when(revisit, F.lit(PROFILE))),
+        _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         _line("X-Payload-Length", F.octet_length("payload")),
         _line("Content-Type", F.lit("text/html; charset=utf-8")),
         _line("Content-Length", F.octet_length(body)),

@@ -88,3 +88,19 @@ def test_every_rule_needs_its_keyword():
     assert len(known) > 300
     for rule in known:
         assert rule["keyword"] in re.sub(r"\(\?:|[()]", "", rule["pattern"])
+
+
+def test_repeated_page_ids_keep_every_payload(spark):
+    text = {c: c * 150 for c in "abc"}
+    rows = [(1, text["a"]), (2, text["a"]), (2, text["b"]), (2, text["b"]), (3, text["b"]), (3, text["c"])]
+    pages = spark.createDataFrame([(i, None, t) for i, t in rows], "page_id long, url string, html string")
+    found = warc.read(spark, warc.write(pages)).collect()
+    sha = {hashlib.sha256(t.encode()).hexdigest(): c for c, t in text.items()}
+    assert sorted((r["page_id"], sha[r["payload_digest"]], r["record_type"], r["refers_to"] or 0) for r in found) == [
+        (1, "a", "response", 0),
+        (2, "a", "revisit", 1),
+        (2, "b", "response", 0),
+        (2, "b", "response", 0),
+        (3, "b", "revisit", 2),
+        (3, "c", "response", 0),
+    ]
