@@ -109,7 +109,7 @@ def shared_tokens(documents: DataFrame, size: int, percent: int, tokens_in_all:
         part = TaskContext.get().partitionId() << 20
         for batch in batches:
             texts = W.strings(batch.column(1))
-            for first, stop in W.slices(texts, 2 * W.SLICE_BYTES):
+            for first, stop in W.slices(texts):
                 tokens, bounds = W.shingle_sets(W.split(texts, first, stop, lower=True), size)
                 ids, distinct = np.unique(_identity(tokens, bounds), return_index=True)
                 slot = (tokens & np.uint64(SLOTS - 1)).astype(np.int64)
@@ -318,7 +318,7 @@ def join(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 
 
 def keep_one(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` without those that are linked to a document of smaller ``doc_id``, all columns kept.
+    """``documents`` without those from which links lead to a document of smaller ``doc_id``, all columns kept.
 
     Rows with a null ``doc_id`` stay, and rows that repeat an id stay or go together.
     """
