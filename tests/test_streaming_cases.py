@@ -205,8 +205,8 @@ def test_a_day_left_by_a_failed_batch_is_withdrawn_on_its_replay(spark):
 def test_blocks_are_read_by_partition(spark):
     store = SBL.BlockStore(T.work_dir(spark, "stream-plan-test"))
     store.create(spark)
-    blank = [None] * (len(SBL.STORED_BLOCKS) - 1)
-    rows = spark.createDataFrame([(*blank, 2), (*blank, 3)], SBL.STORED_BLOCKS)
+    blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in SBL.BLOCKS.fields]
+    rows = spark.range(2, 4).select(*blank, F.col("id").alias("period"))
     rows.write.mode("append").partitionBy("period").parquet(store.blocks)
     plan = store.read_blocks(spark, [3, 4])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [period" in plan
