@@ -155,6 +155,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     def types(frame_schema) -> str:
         return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame_schema)
 
+    pieces = stage(pieces, "cut")  # tasks that also run the tokenizer would need two Python workers at once
     numbered = stage(pieces.mapInArrow(number, f"{types(schema)}, _part long, _rank long"), "pieces")
     counts = numbered.groupBy("length", "_part").count()
     before = counts.select(

@@ -8,6 +8,7 @@ defined on ASCII characters, so working on UTF-8 bytes is exact.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
@@ -93,6 +94,14 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         stop = max(row + 1, int(np.searchsorted(ends, begun + most, side="right")))
         yield row, stop
         row = stop
+    _give_back()
+
+
+def _give_back() -> None:
+    """Return freed memory to the system: Python workers live on, and others need it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # not every C library has it
+        trim(0)
 
 
 def _offsets(texts: pa.Array) -> np.ndarray:
