@@ -52,12 +52,17 @@ def compress(ids: np.ndarray) -> Grammar:
         raise ValueError(f"ids must lie below {FIRST_RULE}")
     rules, lengths = np.empty((0, 2), np.int64), np.empty(0, np.int64)
     size = lambda symbols: np.where(symbols < FIRST_RULE, 1, lengths[np.maximum(symbols - FIRST_RULE, 0)] if len(lengths) else 1)
+    # Replacing makes no other pair more frequent, so only pairs with a new symbol and
+    # those that were frequent before are counted again.
+    recount = np.ones(len(sequence), dtype=bool)
     while len(sequence) >= LEAST:
-        pairs = sequence[:-1] << 32 | sequence[1:]
+        places = np.flatnonzero(recount[:-1])
+        pairs = sequence[places] << 32 | sequence[places + 1]
         # Counting by hash first leaves few pairs to sort.
         slots = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
         maybe = np.flatnonzero(np.bincount(slots, minlength=1 << 20)[slots] >= LEAST)
         found, back, counts = np.unique(pairs[maybe], return_inverse=True, return_counts=True)
+        maybe = places[maybe]
         best = np.argsort(-counts, kind="stable")[:RULES_A_ROUND]
         best = best[counts[best] >= LEAST]
         if not len(best):
@@ -74,7 +79,13 @@ def compress(ids: np.ndarray) -> Grammar:
         new = np.stack([found[best] >> 32, found[best] & 0xFFFFFFFF], axis=1)
         new_lengths = size(new[:, 0]) + size(new[:, 1])
         sequence[at] = FIRST_RULE + len(rules) + chosen
-        sequence = np.delete(sequence, at + 1)
+        recount[:] = False
+        recount[maybe[counts[back] >= LEAST]] = True
+        left = np.ones(len(sequence), dtype=bool)
+        left[at + 1] = False
+        sequence, recount = sequence[left], recount[left]
+        new_at = at - np.arange(len(at))
+        recount[new_at] = recount[np.maximum(new_at - 1, 0)] = True
         rules, lengths = np.concatenate([rules, new]), np.concatenate([lengths, new_lengths])
     return Grammar(rules, lengths, sequence)
 
