@@ -1,6 +1,13 @@
+import math
+import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from daybook.llm import importance_resampling, quality_rules
+from daybook.llm import words as W
 from tests.conftest import data_dir
 from tests.llm.conftest import ODD, prose, table
 
@@ -60,6 +67,43 @@ def test_resampling_tells_junk_from_good_documents(spark):
     assert sum(kept(0)) <= 0.15 * len(kept(0))
 
 
+def buckets(text):
+    """Bucket of every word, mark run and adjacent pair, each hashed by itself."""
+
+    def bucket(*parts):
+        words = W.split(W.strings(pa.array([" ".join(parts)])), 0, 1, classes=W.WORD_OR_MARK)
+        value = words.hash[0] if len(parts) == 1 else W.windows(words, 2)[0][0]
+        return int(value) % importance_resampling.BUCKETS
+
+    word = "0-9A-Za-z\x80-\U0010ffff"
+    found = re.findall(f"[{word}]+|[^{word}\x20\x09-\x0d]+", text or "")
+    return [bucket(w) for w in found] + [bucket(a, b) for a, b in zip(found, found[1:])]
+
+
+def test_ratios_are_those_of_plain_counts(spark):
+    texts = [*(t for t in ODD if t[0] not in (5, 6)), (10, "so, it is -- so!"), *((20 + k, prose(k, 40)) for k in range(8))]
+    good = {4, 10, 21, 25}
+    labels = spark.createDataFrame([(k, 1, 0) for k in good] + [(22, 0, 0), (23, 1, 1)], "doc_id long, quality int, toxic int")
+    raw, aimed = Counter(range(importance_resampling.BUCKETS)), Counter()
+    for key, text in texts:
+        raw.update(buckets(text))
+        aimed.update(buckets(text) if key in good else [])
+    total, prior = raw.total(), 10 * importance_resampling.BUCKETS
+    share = {b: n / total for b, n in raw.items()}
+    ratio = lambda b: math.log((aimed[b] + prior * share[b]) / (aimed.total() + prior) / share[b])
+    order = lambda r: (r[0] is None, r[0] or 0)
+    expected = sorted(((key, len(buckets(text)), sum(map(ratio, buckets(text)))) for key, text in texts), key=order)
+    rows = sorted(importance_resampling.resample(table(spark, texts), labels).collect(), key=order)
+    assert [tuple(r)[:2] for r in rows] == [e[:2] for e in expected]
+    assert [r["log_ratio"] for r in rows] == pytest.approx([e[2] for e in expected], abs=1e-9)
+
+
+def test_documents_are_drawn_in_proportion_to_their_weights():
+    shares, ids = np.array([0.5, 0.3, 0.15, 0.05]), pa.array([3, 8, 12, 40])
+    first = [int(np.argmax(np.log(shares) + importance_resampling._noise(ids, seed))) for seed in range(20_000)]
+    assert np.bincount(first, minlength=4) / len(first) == pytest.approx(shares, abs=0.015)
+
+
 def test_small_targets_tell_as_many_buckets_apart(spark):
     documents = table(spark, [(i, prose(i, 300)) for i in range(20)])
     weights = importance_resampling.fit(documents, spark.createDataFrame([(3,)], "doc_id long"))
