@@ -29,6 +29,7 @@ from daybook.plans import backtest as B
 from daybook.plans import audit
 from daybook.plans import loads as L
 from daybook.plans.feeds import BlockFeeds
+from daybook.plans.refetch import refetch_blocks as find_missing_blocks
 from daybook.schemas import BAR_KEYS, BARS, BLOCKS, CHAIN_KEYS, ROLLUP, ROLLUP_METRICS
 from daybook.sources import blocks as SB
 from daybook.sources import candles as SC
@@ -63,6 +64,11 @@ def feeds(spark: SparkSession, tables_dir: str) -> BlockFeeds:
     return BlockFeeds(*(table(spark, tables_dir, name) for name in ("block_headers", "block_stats", "hash_readings")))
 
 
+def refetch_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranges of heights that each feed lacks, with the days they hold up."""
+    return find_missing_blocks(*(table(spark, tables_dir, name) for name in ("block_headers", "block_stats", "hash_readings")))
+
+
 def _stage(spark: SparkSession, tables_dir: str, name: str, work: str, schema, keys) -> str:
     """Copies a stored table into the run's work folder; returns its path."""
     path = f"{work}/{name}"
@@ -212,6 +218,11 @@ def read_bars_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SC.read_bars_csv(table(spark, tables_dir, "candle_lines"))
 
 
+def hourly_to_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily bars summed from the landed files of hourly candles."""
+    return SC.hourly_to_daily(table(spark, tables_dir, "candle_lines"))
+
+
 def read_bars_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SR.read_bars_json(table(spark, tables_dir, "ohlc_responses"))
 

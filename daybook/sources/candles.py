@@ -21,6 +21,9 @@ MIN_FIELDS = 5
 # White space stripped from both ends of a line: space, tab, line feed, carriage
 # return, vertical tab and form feed.
 LINE_SPACE = " \t\n\r\x0b\x0c"
+# A landed file, and the seconds between hourly candles.
+FILE = ["venue", "pair", "file_name"]
+HOUR = 3600
 
 
 def _fields(line: str = "line"):
@@ -95,3 +98,49 @@ def read_bars_csv(lines: DataFrame) -> DataFrame:
         .agg(winner)
         .select("venue", "pair", "date", "w.close", "w.volume", "w.trades")
     )
+
+
+def _hourly_files(candles: DataFrame) -> DataFrame:
+    """The files whose closest two candle times lie an hour apart.
+
+    Times are compared within and between neighbouring clock hours only, so no task
+    has to put a whole file in order.
+    """
+    hours = candles.groupBy(*FILE, F.floor(F.col("ts") / HOUR).alias("hour")).agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+    following = hours.select(*FILE, (F.col("hour") + 1).alias("hour"), F.col("hi").alias("before"))
+    met = (
+        hours.unionByName(following, allowMissingColumns=True)
+        .groupBy(*FILE, "hour")
+        .agg(*[F.max(c).alias(c) for c in ("lo", "hi", "before")])
+    )
+    within = F.when(F.col("hi") > F.col("lo"), F.col("hi") - F.col("lo"))
+    closest = F.least(within, F.col("lo") - F.col("before"))  # NULLs are skipped
+    return met.groupBy(*FILE).agg(F.min(closest).alias("closest")).where(F.col("closest") == HOUR).drop("closest")
+
+
+def hourly_to_daily(lines: DataFrame) -> DataFrame:
+    """Daily bars with the whole day's volume and trades, from the files of hourly candles.
+
+    Of a candle that landed more than once the last accepted line counts, in the order
+    of :func:`read_bars_csv`; files that overlap are never added up. ``close`` is that of
+    the day's last candle. ``hours`` counts its candles and ``volume_hours`` those with a
+    volume, so that incomplete days show. Sums are NULL when no candle has a value.
+    """
+    accepted = split_candle_lines(lines).where(F.col("reason").isNull())
+    candles = accepted.withColumn("ts", F.col("ts_num").try_cast("long"))
+    c, h = candles.alias("c"), _hourly_files(candles).alias("h")
+    same_file = [F.col(f"c.{k}").eqNullSafe(F.col(f"h.{k}")) for k in FILE]
+    winner = F.max_by(F.struct("close", "volume", "trades"), F.struct("landed_at", "file_name", "line_no"))
+    return (
+        c.join(h, same_file, "left_semi")
+        .groupBy("venue", "pair", "ts")
+        .agg(winner.alias("w"))
+        .groupBy("venue", "pair", utc_day("ts").alias("date"))
+        .agg(
+            F.max_by("w.close", "ts").alias("close"),
+            F.sum("w.volume").alias("volume"),
+            F.sum("w.trades").alias("trades"),
+            F.count("*").cast("int").alias("hours"),
+            F.count("w.volume").cast("int").alias("volume_hours"),
+        )
+    )

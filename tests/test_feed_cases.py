@@ -127,3 +127,20 @@ def test_bar_dates_do_not_depend_on_session_zone(spark, zone):
         assert bar["date"] == D1
     finally:
         spark.conf.set("spark.sql.session.timeZone", saved)
+
+
+def test_hourly_files_give_the_whole_day(spark):
+    start = 1542672000  # 2018-11-20
+    first = lines(spark, [f"{start + 3600 * k},1,1,1,{10 + k},{v},{k}" for k, v in ((2, 5), (0, 2), (1, ""))], "a.csv")
+    again = lines(spark, [f"{start + 3600 * k},1,1,1,{20 + k},7,1" for k in (2, 3)], "b.csv", LANDED + dt.timedelta(days=1))
+    half_hours = lines(spark, [f"{start + s},1,1,1,99,100,1" for s in (0, 3600, 5400)], "c.csv", LANDED + dt.timedelta(days=2))
+    daily = lines(spark, [f"{start + 86400 * k},1,1,1,98,100,1" for k in (0, 1)], "d.csv", LANDED + dt.timedelta(days=2))
+    one = lines(spark, [f"{start},1,1,1,97,100,1"] * 2, "e.csv", LANDED + dt.timedelta(days=2))
+    landed = first.union(again).union(half_hours).union(daily).union(one)
+    assert [tuple(r)[2:] for r in SC.hourly_to_daily(landed).collect()] == [(D1, 23.0, 16.0, 3, 4, 3)]
+
+
+def test_hours_that_start_late_are_compared_with_their_neighbours(spark):
+    near = lines(spark, [f"{1542672000 + s},1,1,1,5,1,1" for s in (3500, 3700, 7300)], "near.csv")  # 200 seconds apart
+    late = lines(spark, [f"{1542672000 + 3600 * k + 1799},1,1,1,6,1,1" for k in (0, 1, 5)], "late.csv")
+    assert [tuple(r)[2:] for r in SC.hourly_to_daily(near.union(late)).collect()] == [(D1, 6.0, 3.0, 3, 3, 3)]

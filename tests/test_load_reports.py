@@ -9,6 +9,7 @@ from daybook.operators import rollup as R
 from daybook.plans import audit
 from daybook.plans import backtest as B
 from daybook.plans import loads as L
+from daybook.plans import refetch
 from daybook.plans.feeds import BlockFeeds, blocks_on, pinned
 from daybook.schemas import BARS, BARS_WITH_ORIGIN, ROLLUP
 from daybook.sources import tables as T
@@ -212,3 +213,23 @@ def test_bars_with_an_origin_come_out_the_same_in_any_order(spark):
     assert results[0] == {
         ("p", DAYS[0]): (11.0, 2), ("p", DAYS[1]): (30.0, 9), ("p", DAYS[2]): (31.0, 9), ("p", DAYS[3]): (21.0, 8), ("q", DAYS[0]): (2.0, None)
     }
+
+
+def test_missing_heights_are_listed_with_the_days_they_hold_up(spark):
+    edge = refetch.PART
+    day = lambda n: 1_543_000_000 // 86400 * 86400 + 86400 * n
+    landed_at = dt.datetime(2018, 12, 3)
+    header = [(1, edge - 2, day(0)), (1, edge - 1, day(1)), (1, edge, day(1)), (1, edge + 1, day(0)), (1, edge + 4, day(3)), (2, 5, day(0))]
+    headers = spark.createDataFrame([(i, landed_at, *h) for i, h in enumerate(header + header[:1])], "record_id long, landed_at timestamp_ntz, chain_id long, height long, time long")
+    only = lambda rows: spark.createDataFrame(rows, "chain_id long, height long")
+    stats = only([(1, edge - 2), (1, edge + 4), (1, edge + 4), (None, 3)])
+    readings = only([(1, h) for h in range(edge - 3, edge + 5)] + [(2, 5)])
+    date = lambda n: dt.date(1970, 1, 1) + dt.timedelta(days=day(n) // 86400)
+    rows = {tuple(r)[:5]: r["held_days"] for r in refetch.refetch_blocks(headers, stats, readings).collect()}
+    assert rows == {
+        (1, "headers", edge - 3, edge - 3, 1): [],
+        (1, "headers", edge + 2, edge + 3, 2): [],
+        (1, "stats", edge - 3, edge - 3, 1): [],
+        (1, "stats", edge - 1, edge + 3, 5): [date(0), date(1)],
+        (2, "stats", 5, 5, 1): [date(0)],
+    }

@@ -70,6 +70,8 @@ KEYS = {
     "retarget_accuracy": ["chain_id", "tenth"],
     "daily_update_report": ["domain", "series", "date"],
     "signal_history": ["chain_id", "date"],
+    "hourly_to_daily": ["venue", "pair", "date"],
+    "refetch_blocks": ["chain_id", "feed", "first_height"],
     "backtest_signals": ["regime", "as_of", "chain_id"],
 }
 
