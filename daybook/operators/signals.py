@@ -571,29 +571,31 @@ def with_streak_pct_history(
     """Every-date streak below the row's own trailing quantile (NULL rows kept).
 
     With ``rank_name`` the every-date percentile rank over the same frame is added
-    too, from the same gathered rows, so the frame is collected once per row.
+    too, from the same gathered rows, so the frame is collected once per row. Add
+    other window columns before this one, not after it.
     """
     keys = list(keys)
     v = _c(value)
     w = _ordered(keys).rangeBetween(-(days - 1), 0)
-    f = df.withColumn("_thr", F.percentile(v, F.lit(p)).over(w)).withColumn(
-        "_rows", F.collect_list(F.struct(F.col("date").alias("d"), v.alias("v"))).over(w)
+    f = df.withColumns(
+        {
+            "_thr": F.percentile(v, F.lit(p)).over(w),
+            "_n": F.count(v).over(w),
+            "_cur": F.last(v, ignorenulls=True).over(w),
+        }
     )
+    # Gathered last: a window or sort above would hold every row with its whole frame.
+    f = f.withColumn("_rows", F.collect_list(F.struct(F.col("date").alias("d"), v.alias("v"))).over(w))
     if rank_name is not None:
-        n = F.count(v).over(w)
-        cur = F.last(v, ignorenulls=True).over(w)
-        f = f.withColumn("_n", n).withColumn("_cur", cur)
         below = F.size(F.filter("_rows", lambda s: s["v"] < F.col("_cur")))
-        f = f.withColumn(
-            rank_name, F.when(F.col("_n") >= min_rows, below * 100.0 / F.col("_n"))
-        ).drop("_n", "_cur")
+        f = f.withColumn(rank_name, F.when(F.col("_n") >= min_rows, below * 100.0 / F.col("_n")))
     # The newest breaking date is its own column, evaluated once per row; inside
     # the counting lambda it would be re-evaluated for every element.
     breaking = F.filter("_rows", lambda s: s["v"].isNull() | (s["v"] >= F.col("_thr")))
     f = f.withColumn("_lb", F.array_max(F.transform(breaking, lambda s: s["d"])))
     run = F.size(F.filter("_rows", lambda s: F.col("_lb").isNull() | (s["d"] > F.col("_lb"))))
     return f.withColumn(name, F.when(F.col("_thr").isNotNull(), run).cast("int")).drop(
-        "_thr", "_rows", "_lb"
+        "_thr", "_n", "_cur", "_rows", "_lb"
     )
 
 
