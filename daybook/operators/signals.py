@@ -673,11 +673,9 @@ def detrended_rank_history(
         )
         for d in range(1, 8)
     ]
-    f = (
-        f.withColumn("_rows", F.collect_list(pair).over(w))
-        .withColumn("_last", F.last(pair, ignorenulls=True).over(w))
-        .withColumn("_means", F.array(*means))
-    )
+    f = f.withColumns({"_last": F.last(pair, ignorenulls=True).over(w), "_means": F.array(*means)})
+    # Gathered last: a window or sort above would hold every row with its whole frame.
+    f = f.withColumn("_rows", F.collect_list(pair).over(w))
 
     def _res(s):
         r = s["v"] - F.element_at("_means", s["wd"])
