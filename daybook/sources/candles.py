@@ -106,12 +106,16 @@ def _hourly_files(candles: DataFrame) -> DataFrame:
     Times are compared within and between neighbouring clock hours only, so no task
     has to put a whole file in order.
     """
-    hours = candles.groupBy(*FILE, F.floor(F.col("ts") / HOUR).alias("hour")).agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
-    following = hours.select(*FILE, (F.col("hour") + 1).alias("hour"), F.col("hi").alias("before"))
+    hour = F.floor(F.col("ts") / HOUR)
+    own = F.struct(hour.alias("hour"), F.col("ts").alias("own"), F.lit(None).cast("long").alias("before"))
+    following = F.struct((hour + 1).alias("hour"), F.lit(None).cast("long").alias("own"), F.col("ts").alias("before"))
     met = (
-        hours.unionByName(following, allowMissingColumns=True)
+        candles.select(*FILE, F.inline(F.array(own, following)))
+        # Dealt out before they are grouped: hardly any rows share an hour of a file, so a
+        # task that grouped what it reads would only hold all of it.
+        .repartition(*FILE, "hour")
         .groupBy(*FILE, "hour")
-        .agg(*[F.max(c).alias(c) for c in ("lo", "hi", "before")])
+        .agg(F.min("own").alias("lo"), F.max("own").alias("hi"), F.max("before").alias("before"))
     )
     within = F.when(F.col("hi") > F.col("lo"), F.col("hi") - F.col("lo"))
     closest = F.least(within, F.col("lo") - F.col("before"))  # NULLs are skipped
@@ -131,11 +135,14 @@ def hourly_to_daily(lines: DataFrame) -> DataFrame:
     c, h = candles.alias("c"), _hourly_files(candles).alias("h")
     same_file = [F.col(f"c.{k}").eqNullSafe(F.col(f"h.{k}")) for k in FILE]
     winner = F.max_by(F.struct("close", "volume", "trades"), F.struct("landed_at", "file_name", "line_no"))
+    # One shuffle by day serves both groupings, and no task sorts a whole piece of the input.
     return (
         c.join(h, same_file, "left_semi")
-        .groupBy("venue", "pair", "ts")
+        .select("venue", "pair", utc_day("ts").alias("date"), "ts", "close", "volume", "trades", "landed_at", "file_name", "line_no")
+        .repartition("venue", "pair", "date")
+        .groupBy("venue", "pair", "date", "ts")
         .agg(winner.alias("w"))
-        .groupBy("venue", "pair", utc_day("ts").alias("date"))
+        .groupBy("venue", "pair", "date")
         .agg(
             F.max_by("w.close", "ts").alias("close"),
             F.sum("w.volume").alias("volume"),

@@ -144,3 +144,11 @@ def test_hours_that_start_late_are_compared_with_their_neighbours(spark):
     near = lines(spark, [f"{1542672000 + s},1,1,1,5,1,1" for s in (3500, 3700, 7300)], "near.csv")  # 200 seconds apart
     late = lines(spark, [f"{1542672000 + 3600 * k + 1799},1,1,1,6,1,1" for k in (0, 1, 5)], "late.csv")
     assert [tuple(r)[2:] for r in SC.hourly_to_daily(near.union(late)).collect()] == [(D1, 6.0, 3.0, 3, 3, 3)]
+
+
+def test_hourly_lines_are_dealt_out_before_they_are_grouped(spark):
+    """A task that groups what it reads holds its whole piece of the input."""
+    plan = SC.hourly_to_daily(lines(spark, ["1542672000,1,1,1,17"]))._jdf.queryExecution().executedPlan().toString()
+    steps = [step for line in reversed(plan.splitlines()) for step in ("Scan", "Exchange", "Aggregate") if step in line.split("(")[0].split("[")[0]]
+    after_scans = [b for a, b in zip(steps, steps[1:]) if a == "Scan"]
+    assert after_scans == ["Exchange", "Exchange"]
