@@ -36,7 +36,7 @@ LEVELS = 3  # classes, and two steps of subclasses
 CODES = 16**LEVELS
 ROW_BITS = 16  # rows of 16 weights for each template and level, by the hash of the feature's words
 SHAPE = (TEMPLATES, LEVELS, 1 << ROW_BITS, 16)
-PRIOR = np.float32(4.0)  # occurrences that a feature is taken to have had by the words' shares alone
+PRIOR = np.float32(16.0)  # occurrences that a feature is taken to have had alone, its branches by the words' shares
 RATE = np.float32(0.6)  # features of a word overlap, so each makes up for a part of the difference
 PART = 1 << 18  # sums joined at once
 _BLOCK = 1 << 13  # tokens handled at once, so that their arrays stay in the cache
@@ -201,18 +201,18 @@ def _summed(documents: DataFrame, model: Model, add) -> np.ndarray:
         flat = sums.reshape(-1)
         for k in range(0, len(flat), PART):
             if flat[k : k + PART].any():
-                # Sixteenths, the first bytes of all numbers before the second ones: most of the later bytes are 0.
-                held = np.rint(flat[k : k + PART] * 16).astype("<u4").view(np.uint8).reshape(-1, 4).T
+                # The first bytes of all numbers before the second ones, which compresses well.
+                held = flat[k : k + PART].astype("<f4").view(np.uint8).reshape(-1, 4).T
                 yield pa.RecordBatch.from_pydict({"part": [k // PART], "sums": [held.tobytes()]})
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, held in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                own = np.ascontiguousarray(np.frombuffer(held, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
-                sums[part] = sums.get(part, 0) + own.astype(np.int64)
+                own = np.ascontiguousarray(np.frombuffer(held, np.uint8).reshape(4, -1).T).view("<f4").reshape(-1)
+                sums[part] = sums.get(part, 0) + own.astype(np.float64)
         for part, own in sums.items():
-            yield pa.RecordBatch.from_pydict({"part": [part], "sums": [(own / 16).astype(np.float32).tobytes()]})
+            yield pa.RecordBatch.from_pydict({"part": [part], "sums": [own.astype(np.float32).tobytes()]})
 
     out = np.zeros(int(np.prod(SHAPE)), np.float32)
     parts = documents.mapInArrow(run, "part long, sums binary").repartition("part").mapInArrow(join, "part long, sums binary")
@@ -222,11 +222,13 @@ def _summed(documents: DataFrame, model: Model, add) -> np.ndarray:
     return out.reshape(SHAPE)
 
 
-def train(documents: DataFrame, model: Model, steps: int = 1) -> Model:
+def train(documents: DataFrame, model: Model, steps: int = 2) -> Model:
     """Move the weights ``steps`` times by what all training documents observe and the model expects.
 
     The first step needs no pass for what is expected: without weights, a feature's
-    branches follow their shares.
+    branches follow their shares. It takes each feature by itself; every later step
+    weighs features that occur together against each other. The prior's occurrences are
+    expected too, so that the weights settle instead of following every rare feature.
     """
     observed = _summed(documents, replace(model, weights=model.weights[..., :0, :]), _observe)
     shares = np.stack([np.repeat(model.shares(k), 1 << ROW_BITS - 4 * k, axis=0) for k in range(LEVELS)])
@@ -234,7 +236,9 @@ def train(documents: DataFrame, model: Model, steps: int = 1) -> Model:
     for step in range(steps):
         if step:
             expected = _summed(documents, model, _expect)
-        moved = RATE * np.log((observed + PRIOR * shares) / (expected + PRIOR * shares))
+        alone = shares * np.exp(model.weights)  # what the feature by itself would predict
+        alone *= PRIOR / alone.sum(axis=3, keepdims=True)
+        moved = RATE * np.log((observed + PRIOR * shares) / (expected + alone))
         model = replace(model, weights=model.weights + moved)
     return model
 
@@ -260,7 +264,7 @@ def prepare(counts: DataFrame) -> Model:
     return Model(hashes[order], n[order], code[order], first, tokens, distinct, mass, np.zeros(SHAPE, np.float32))
 
 
-def score(documents: DataFrame, steps: int = 1) -> DataFrame:
+def score(documents: DataFrame, steps: int = 2) -> DataFrame:
     """Log10 probability of every text under the model and under add-one word counts.
 
     ``documents`` needs ``doc_id`` and ``text``. Returns one row per input row:

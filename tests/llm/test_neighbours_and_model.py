@@ -97,39 +97,40 @@ def test_probabilities_sum_to_one(spark, monkeypatch):
                 assert math.isclose((model.mass / model.mass.sum() * 10**gain).sum(), 1, rel_tol=1e-4)
 
 
-def plain_gains(model, texts):
-    """Gain of each text over word counts, from counters of whole words instead of hashed tables."""
+def plain_gains(model, texts, steps):
+    """Gain of each text over word counts, from dictionaries of whole words instead of hashed tables."""
     digits = lambda code: [(code >> 8, ()), (code >> 4 & 15, (code >> 8,)), (code & 15, (code >> 8, code >> 4 & 15))]
-    share = lambda path: model.mass.reshape([16] * 3)[path].sum()
-    seen, tokens = {}, {}
+    tokens, learned, weights = {}, [], {}
     for k, text in texts:
         hashes = language_model._tokens(pa.array([text], pa.large_string()), 0, 1)[0]
         codes, words = model.look_up(hashes)[1].tolist(), [None, None, *text.split(), "end"]
-        tokens[k] = [(digits(c), [("one", b), ("two", a), ("both", a, b)]) for c, a, b in zip(codes, words, words[1:], strict=False)]
+        tokens[k] = [(d, p, [(p, "one", b), (p, "two", a), (p, "both", a, b)]) for c, a, b in zip(codes, words, words[1:], strict=False) for d, p in digits(c)]
         if zlib.crc32(str(k).encode()) % 7 != 2:
-            for steps, features in tokens[k]:
-                for digit, path in steps:
-                    for f in features:
-                        seen.setdefault((path, f), Counter())[digit] += 1
-    gains = {}
-    for k, found in tokens.items():
-        gains[k] = 0.0
-        for steps, features in found:
-            for digit, path in steps:
-                alone = [share((*path, d)) / share(path) for d in range(16)]
-                chances = list(alone)
-                for f in features:
-                    own = seen.get((path, f), Counter())
-                    for d in range(16):
-                        there = (own[d] + 4 * alone[d]) / ((own.total() + 4) * alone[d])
-                        chances[d] *= there**0.6
-                gains[k] += math.log10(chances[digit] / sum(chances) / alone[digit])
-    return gains
+            learned += tokens[k]
+
+    def alone(path):
+        mass = np.array([model.mass.reshape([16] * 3)[(*path, d)].sum() for d in range(16)])
+        return mass / mass.sum()
+
+    def chances(path, features):
+        out = alone(path) * np.exp(sum(weights.get(f, np.zeros(16)) for f in features))
+        return out / out.sum()
+
+    for _ in range(steps):
+        seen, expected = {}, {}
+        for digit, path, features in learned:
+            there = chances(path, features)
+            for f in features:
+                seen.setdefault(f, np.zeros(16))[digit] += 1
+                expected[f] = expected.get(f, 0) + there
+        moved = {f: np.log((seen[f] + 16 * alone(f[0])) / (expected[f] + 16 * chances(f[0], [f]))) for f in seen}
+        weights = {f: weights.get(f, 0) + 0.6 * m for f, m in moved.items()}
+    return {k: sum(math.log10(chances(path, features)[digit] / alone(path)[digit]) for digit, path, features in found) for k, found in tokens.items()}
 
 
 def test_scores_match_a_plain_version(spark):
     texts = [(i, " ".join(["red", "fox", "runs", "far", "home"][: i % 5 + 1] * (i % 3 + 1))) for i in range(60)]
-    right = plain_gains(trained(table(spark, texts), 1), texts)
+    right = plain_gains(trained(table(spark, texts), 1), texts, steps=2)
     for r in language_model.score(table(spark, texts)).collect():
         assert math.isclose(r["score"] - r["base_score"], right[r["doc_id"]], rel_tol=1e-3, abs_tol=1e-3)
 
