@@ -4,11 +4,11 @@ The three landed feeds are read as one stream (a union of three file sources
 normalised to one schema), so a single checkpoint tracks them. Each micro-batch
 is merged in ``foreachBatch``:
 
-1. the newest landing of each ``(feed, chain_id, height)`` is merged into a
-   landings table (greatest ``landed_at``, then ``record_id``, across old and new
-   rows, so replays and late or repeated landings change nothing);
-2. the block rows of every touched retarget period are rebuilt from the
-   landings and swapped in with dynamic partition overwrite. A statistics or
+1. its landings are added to a landings table;
+2. the block rows of every touched retarget period are rebuilt from the newest
+   landing of each ``(feed, chain_id, height)`` (greatest ``landed_at``, then
+   ``record_id``, across old and new rows, so replays and late or repeated landings
+   change nothing) and swapped in with dynamic partition overwrite. A statistics or
    hash record landing before or after its header joins it either way;
 3. the days that those blocks lie on, or lay on before, are logged, since a new
    landing of a header can move its block to another day;
@@ -53,7 +53,7 @@ from pyspark.sql.types import (
 from daybook.functions.columns import SECONDS_PER_DAY, utc_day
 from daybook.operators.rollup import RETARGET_PERIOD, rollup_days
 from daybook.schemas import BLOCKS, ROLLUP
-from daybook.sources.blocks import load_blocks
+from daybook.sources.blocks import latest_landing, load_blocks
 from daybook.sources.tables import by_partition, read_table, upsert
 
 LANDING = StructType(
@@ -218,41 +218,19 @@ def periods_of(days: DataFrame) -> list[int]:
 
 
 def merge_landings(spark: SparkSession, store: BlockStore, batch: DataFrame) -> DataFrame:
-    """Merges a batch of landings; returns the touched ``(chain_id, period)`` keys.
+    """Adds a batch of landings to the stored ones; returns the touched ``(chain_id, period)`` keys.
 
-    The deduplicated batch and the touched keys are persisted (they are recomputed
-    from the micro-batch's own files if an executor is lost); the merged periods
-    are staged before they replace the stored ones, because the merge reads the
-    table it rewrites. The caller unpersists the returned keys.
+    All landings are kept, and the newest of a block is picked when its row is built, so
+    a replay changes nothing. The touched keys are persisted (they are recomputed from the
+    micro-batch's own files if an executor is lost); the caller unpersists them.
     """
-    key = ["feed", "chain_id", "height"]
-    newest = F.max_by(
-        F.struct(*[F.col(c) for c in LANDING.fieldNames() if c not in key]),
-        F.struct("landed_at", "record_id"),
-    )
-    fresh = (
-        batch.groupBy(*key)
-        .agg(newest.alias("w"))
-        .select(*key, "w.*")
-        .withColumn("period", _period("height"))
-        .persist()
-    )
-    # Cached as the merge below computes it; later steps read the cached keys.
+    fresh = batch.withColumn("period", _period("height"))
     touched = fresh.select("chain_id", "period").distinct().persist()
-
     old = store.read_landings(spark, periods_of(touched))
-    merged = (
-        old.unionByName(fresh.select(*old.columns))
-        .groupBy(*key, "period")
-        .agg(newest.alias("w"))
-        .select(*key, "period", "w.*")
-    )
-    stage = f"{store.root}/_stage/{_uid()}"
-    by_partition(merged, "period").write.partitionBy("period").parquet(stage + "/merged")
-    fresh.unpersist()
+    # A dynamic overwrite replaces partitions only once all new files are written, so it
+    # may read the partitions that it replaces.
     (
-        spark.read.schema(merged.schema)
-        .parquet(stage + "/merged")
+        by_partition(old.unionByName(fresh), "period")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
@@ -261,12 +239,6 @@ def merge_landings(spark: SparkSession, store: BlockStore, batch: DataFrame) ->
     return touched
 
 
-def _uid() -> str:
-    import uuid
-
-    return uuid.uuid4().hex
-
-
 def log_days(spark: SparkSession, store: BlockStore, touched: DataFrame, periods: list[int], batch_id: int) -> None:
     """Logs the days of the touched periods' blocks, both as stored and as landed now.
 
@@ -275,8 +247,8 @@ def log_days(spark: SparkSession, store: BlockStore, touched: DataFrame, periods
     changes nothing.
     """
     before = store.read_blocks(spark, periods).select("chain_id", "period", "date")
-    headers = store.read_landings(spark, periods).where(F.col("feed") == HEADERS)
-    days = before.unionByName(headers.select("chain_id", "period", utc_day("time").alias("date")))
+    headers = latest_landing(store.read_landings(spark, periods).where(F.col("feed") == HEADERS), ["time"])
+    days = before.unionByName(headers.select("chain_id", _period("height").alias("period"), utc_day("time").alias("date")))
     days = days.where(F.col("date").isNotNull()).join(touched, ["chain_id", "period"], "left_semi").distinct().persist()
     changed = days.select("chain_id", "date", F.lit(batch_id).cast("long").alias("batch")).distinct()
     changed.coalesce(1).write.mode("append").partitionBy("batch").parquet(store.changed_days)

@@ -3,6 +3,8 @@ late records re-emit their day, restarts resume from the checkpoint without
 duplicates, error responses go to quarantine."""
 
 import datetime as dt
+import os
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
@@ -210,3 +212,21 @@ def test_blocks_are_read_by_partition(spark):
     rows.write.mode("append").partitionBy("period").parquet(store.blocks)
     plan = store.read_blocks(spark, [3, 4])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [period" in plan
+
+
+def test_landings_are_written_once_and_the_newest_counts(spark):
+    store = SBL.BlockStore(T.work_dir(spark, "stream-landings-test"))
+    store.create(spark)
+    folders = lambda: sorted(os.listdir(urlparse(store.root).path))
+    tables = folders()
+    landed = dt.datetime(2023, 8, 20)
+    for fee, hours in ((1, 1), (3, 3), (2, 2), (3, 3)):
+        rows = [stat(7, landed + dt.timedelta(hours=hours), rid=hours, fee=fee)]
+        batch = SBL.as_landings(spark.createDataFrame(rows, STATS), SBL.STATS).unionByName(
+            SBL.as_landings(spark.createDataFrame([header(7, DAY_START, landed)], HEADERS), SBL.HEADERS)
+        )
+        touched = SBL.merge_landings(spark, store, batch)
+        # No second copy of the landings lies beside the tables.
+        assert folders() == tables
+    SBL.rebuild_blocks(spark, store, touched)
+    assert [r["totalfee"] for r in store.read_blocks(spark, [0]).collect()] == [3]
