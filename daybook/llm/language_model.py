@@ -215,7 +215,9 @@ def _summed(documents: DataFrame, model: Model, add) -> np.ndarray:
             yield pa.RecordBatch.from_pydict({"part": [part], "sums": [own.astype(np.float32).tobytes()]})
 
     out = np.zeros(int(np.prod(SHAPE)), np.float32)
-    parts = documents.mapInArrow(run, "part long, sums binary").repartition("part").mapInArrow(join, "part long, sums binary")
+    # Each task sends sums of the same size, however little it read, so there is one task a core.
+    tasks = documents.coalesce(documents.sparkSession.sparkContext.defaultParallelism)
+    parts = tasks.mapInArrow(run, "part long, sums binary").repartition("part").mapInArrow(join, "part long, sums binary")
     for row in parts.toLocalIterator():  # as many as SHAPE has
         out[row["part"] * PART : (row["part"] + 1) * PART] = np.frombuffer(row["sums"], np.float32)
     shared.unpersist()

@@ -128,6 +128,17 @@ def plain_gains(model, texts, steps):
     return {k: sum(math.log10(chances(path, features)[digit] / alone(path)[digit]) for digit, path, features in found) for k, found in tokens.items()}
 
 
+def test_no_more_sums_are_sent_than_there_are_cores(spark):
+    documents = table(spark, [(k, "one two three") for k in range(400)], "text").repartition(50)
+    model = language_model.prepare(language_model.count_words(documents))
+
+    def once_a_task(model, code, context, sums):
+        sums[0, 0, 0, 0] = 1
+
+    tasks = language_model._summed(documents, model, once_a_task)[0, 0, 0, 0]
+    assert 1 <= tasks <= spark.sparkContext.defaultParallelism
+
+
 def test_scores_match_a_plain_version(spark):
     texts = [(i, " ".join(["red", "fox", "runs", "far", "home"][: i % 5 + 1] * (i % 3 + 1))) for i in range(60)]
     right = plain_gains(trained(table(spark, texts), 1), texts, steps=2)
