@@ -90,6 +90,12 @@ def test_every_rule_needs_its_keyword():
         assert rule["keyword"] in re.sub(r"\(\?:|[()]", "", rule["pattern"])
 
 
+def test_few_rules_run_on_a_text_that_names_one_license():
+    text = " released under the terms of the mit license by its authors "
+    able = [rule["label"] for rule in licenses.rules() if all(word in text for word in rule["words"])]
+    assert "mit" in able and len(able) < 10
+
+
 def test_repeated_page_ids_keep_every_payload(spark):
     text = {c: c * 150 for c in "abc"}
     rows = [(1, text["a"]), (2, text["a"]), (2, text["b"]), (2, text["b"]), (3, text["b"]), (3, text["c"])]
