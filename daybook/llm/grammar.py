@@ -29,6 +29,7 @@ FIRST_RULE = 1 << 16  # symbols from here on are rules; ids lie below
 BLOCK = 1 << 20  # ids gathered before a block is closed; a longer document is a block of its own
 RULES_A_ROUND = 16384
 LEAST = 6  # a rarer pair saves less than its rule takes
+SLOT_BITS = 20  # of the table in which pairs are counted by hash
 
 BLOCK_SCHEMA = (
     "shard long, block long, ids long, doc_id array<long>, n_tokens array<long>,"
@@ -45,6 +46,10 @@ class Grammar:
     sequence: np.ndarray
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
 def compress(ids: np.ndarray) -> Grammar:
     """Replace frequent pairs until none is left."""
     sequence = ids.astype(np.int64)
@@ -58,29 +63,37 @@ def compress(ids: np.ndarray) -> Grammar:
     while len(sequence) >= LEAST:
         places = np.flatnonzero(recount[:-1])
         pairs = sequence[places] << 32 | sequence[places + 1]
+        slots = _slot(pairs)
         # Counting by hash first leaves few pairs to sort.
-        slots = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
-        maybe = np.flatnonzero(np.bincount(slots, minlength=1 << 20)[slots] >= LEAST)
-        found, back, counts = np.unique(pairs[maybe], return_inverse=True, return_counts=True)
-        maybe = places[maybe]
-        best = np.argsort(-counts, kind="stable")[:RULES_A_ROUND]
-        best = best[counts[best] >= LEAST]
-        if not len(best):
+        maybe = np.flatnonzero((np.bincount(slots, minlength=1 << SLOT_BITS) >= LEAST)[slots])
+        places, pairs, slots = places[maybe], pairs[maybe], slots[maybe]
+        ordered = np.sort(pairs)
+        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+        counts = np.diff(starts, append=len(ordered))
+        starts, counts = starts[counts >= LEAST], counts[counts >= LEAST]
+        if not len(starts):
             break
-        rule = np.full(len(found), -1)
-        rule[best] = np.arange(len(best))
-        at, chosen = maybe[rule[back] >= 0], rule[back][rule[back] >= 0]
+        best = ordered[starts[np.argsort(-counts, kind="stable")[:RULES_A_ROUND]]]
+        # Of pairs that share a slot, all but the most frequent wait for another round.
+        best = best[np.sort(np.unique(_slot(best), return_index=True)[1])]
+        rule = np.full(1 << SLOT_BITS, -1, np.int32)
+        rule[_slot(best)] = np.arange(len(best))
+        chosen = rule[slots]
+        own = np.flatnonzero(best[chosen] == pairs)  # -1 finds the last rule, whose slot is another
+        at, chosen = places[own], chosen[own]
         # Pairs that overlap: every other one of a run, from its first.
         run = np.ones(len(at), dtype=bool)
         run[1:] = at[1:] != at[:-1] + 1
         begins = np.maximum.accumulate(np.where(run, np.arange(len(at)), 0))
         taken = (np.arange(len(at)) - begins) % 2 == 0
         at, chosen = at[taken], chosen[taken]
-        new = np.stack([found[best] >> 32, found[best] & 0xFFFFFFFF], axis=1)
+        new = np.stack([best >> 32, best & 0xFFFFFFFF], axis=1)
         new_lengths = size(new[:, 0]) + size(new[:, 1])
         sequence[at] = FIRST_RULE + len(rules) + chosen
         recount[:] = False
-        recount[maybe[counts[back] >= LEAST]] = True
+        frequent = np.zeros(1 << SLOT_BITS, dtype=bool)
+        frequent[_slot(ordered[starts])] = True
+        recount[places[frequent[slots]]] = True
         left = np.ones(len(sequence), dtype=bool)
         left[at + 1] = False
         sequence, recount = sequence[left], recount[left]

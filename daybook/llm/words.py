@@ -22,7 +22,8 @@ SLICE_BYTES = 1 << 20
 # of more bytes than this get a cryptographic one.
 LONG_WORD = 64
 
-# Class of each byte: words are runs of one class other than 0.
+# Class of each byte: words lie between bytes of class 0 and end where classes 1 and 2
+# meet. Bytes of a further class, 4, stay with their neighbours.
 NOT_BLANK = np.ones(256, np.uint8)
 NOT_BLANK[[0x20, *range(0x09, 0x0E)]] = 0
 WORD_OR_MARK = np.full(256, 2, np.uint8)
@@ -117,7 +118,7 @@ def text_bytes(texts: pa.Array, first: int, stop: int) -> tuple[np.ndarray, np.n
 
 
 def split(texts: pa.Array, first: int, stop: int, lower: bool = False, classes: np.ndarray = NOT_BLANK) -> Words:
-    """Words of texts first .. stop-1: longest runs of bytes of one class, class 0 lying between words.
+    """Words of texts first .. stop-1, as ``classes`` tells them apart.
 
     ``lower`` lower-cases A-Z before hashing.
     """
@@ -128,8 +129,10 @@ def split(texts: pa.Array, first: int, stop: int, lower: bool = False, classes:
     kind = np.zeros(n + 2, np.uint8)
     kind[1:-1] = classes[data]
     own = kind[1:-1]
-    begins = (own != 0) & (own != kind[:-2])
-    stops = (own != 0) & (own != kind[2:])
+    # Between bytes i - 1 and i, if neither is of class 0.
+    meet = kind[1:] + kind[:-1] == 3
+    begins = (own != 0) & ((kind[:-2] == 0) | meet[:-1])
+    stops = (own != 0) & ((kind[2:] == 0) | meet[1:])
     full = bounds[1:] > bounds[:-1]
     begins[bounds[:-1][full]] = own[bounds[:-1][full]] != 0
     stops[bounds[1:][full] - 1] = own[bounds[1:][full] - 1] != 0

@@ -21,11 +21,20 @@ def reference(path, text):
 TEXTS = [*ODD, (20, "a  b \n c"), (21, " lead"), (22, "trail "), (23, "it's don't 12ab3\n\nThe"), (24, "q<|endoftext|> b"), (25, prose(1, 1500))]
 
 
+def test_words_with_other_marks_are_not_learned_again(tokenizers):
+    column = W.strings(pa.array(["over the hill", "over, the\nhill. (over) hill!"]))
+    tokens = Encoder(os.path.join(tokenizers, "word_bpe_49k.json"))
+    tokens.encode(column, 0, 1)
+    assert len(tokens.words) == 3
+    tokens.encode(column, 1, 2)
+    assert len(tokens.words) == 3 + len([",", ".", "(", ")", "!"])
+
+
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_the_whole_text(tokenizers, file):
     # Random strings made up to hold what could join neighbouring words or look like a special token.
     draw = random.Random(3)
-    parts = ["a", "B", " ", "  ", "\n", "\t", "'", "'s", "é", "́", "\x00", "\x01", "<|", "<|endoftext|>", "3", "...", "　", "\xa0", "中", "\U0001f600", "İ"]
+    parts = ["a", "B", " ", "  ", "\n", "\t", "'", "'s", "s", ",", "=", "\u0338", "É", "ß", "J\u030c", "<|startoftext|>", "é", "́", "\x00", "\x01", "<|", "<|endoftext|>", "3", "...", "　", "\xa0", "中", "\U0001f600", "İ"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(5000)]
     path = os.path.join(tokenizers, file)
     column, found, tokens = W.strings(pa.array(texts)), [], Encoder(path)
