@@ -1,17 +1,18 @@
 """Phrases whose words occur together more often than apart, per language.
 
-Every run of words has a fingerprint, taken from prefix sums of a polynomial over the
-words' hashes. Passes over the texts find the frequent ones. The first counts single words
-and pairs, the second longer runs that have only frequent pairs; a filter of fixed size
-remembers what is frequent. The third counts what passes the filter and keeps for each
-run a pointer to one occurrence in every part of the corpus. Frequent runs are then read from the texts at
-their pointers and counted again by their words, so that runs with one fingerprint
-count apart. Only frequent phrases ever become strings.
+Every run of words has two fingerprints, taken from prefix sums of polynomials over the
+words' hashes. Two passes over the texts count them: the first single words and pairs,
+the second longer runs that have only frequent pairs, which a filter of fixed size
+remembers. Each count comes with one text that holds the run, the one of the smallest
+number. So a frequent run is read from a single text, and as most runs agree on the
+texts of small numbers, the others need not be read again. Only frequent phrases ever
+become strings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from daybook.llm.staging import stage
 LONGEST = 4
 FILTER_BITS = 26  # the filter takes 8 MB; once it fills up, more rare runs are counted in vain
 HELD = 1 << 25  # bytes of counted fingerprints held by a task before it passes them on
-_BYTES_A_BUCKET = 12 << 20
+_BYTES_A_BUCKET = 8 << 20
 
 _STOP = np.zeros(256, dtype=bool)
 _STOP[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -66,14 +67,19 @@ class _Runs:
         self.joined = piece[1:] == piece[:-1]  # each word and the next one
         self.pairs: np.ndarray | None = None
 
-    def keys(self, start: np.ndarray, size: int, kind: int = 0) -> np.ndarray:
-        """Fingerprint of the ``size`` words from each start; ``kind`` 1 is another, independent one."""
-        sums = self.prefix[kind]
-        found = (sums[start + size] - sums[start]) * _power(len(sums))[1][start]
-        return W.mix(found + np.uint64(size) ^ self.langs[self.words.text[start]])
+    def keys(self, start: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Both fingerprints of the ``size`` words from each start; the second is odd for runs of no words only."""
+        lang, inverse = self.langs[self.words.text[start]], _power(len(self.prefix[0]))[1][start]
+        one, two = (W.mix((sums[start + size] - sums[start]) * inverse + np.uint64(size) ^ lang) for sums in self.prefix)
+        return one, (two >> np.uint64(33) << np.uint64(1)).astype(np.uint32) | np.uint32(size == 0)
 
     def starts(self, size: int, frequent: np.ndarray | None) -> np.ndarray:
-        """First words of the runs of ``size`` words, from three words on only those all of whose pairs pass the filter."""
+        """First words of the runs of ``size`` words, from three words on only those all of whose pairs pass the filter.
+
+        A run of no words stands for all words of a language; every text with words has one.
+        """
+        if size == 0:
+            return self.words.first[:-1][np.diff(self.words.first) > 0]
         if size == 1:
             return np.arange(len(self.words))
         if size == 2:
@@ -81,7 +87,7 @@ class _Runs:
         if self.pairs is None:
             self.pairs = np.zeros(len(self.words) + LONGEST, dtype=bool)
             pairs = self.starts(2, None)
-            self.pairs[pairs] = _passes(self.keys(pairs, 2), frequent)
+            self.pairs[pairs] = _passes(self.keys(pairs, 2)[0], frequent)
         whole = self.pairs[: len(self.words)]
         for k in range(1, size - 1):
             whole = whole & self.pairs[k : k + len(self.words)]
@@ -99,147 +105,121 @@ def _languages(column: pa.Array) -> np.ndarray:
     return hashes[found.indices.to_numpy(zero_copy_only=False)] if len(column) else np.empty(0, np.uint64)
 
 
-class _Tally:
-    """Rows of (key, count, further columns), of which those with one key are merged now and then.
+def _merge(keys: np.ndarray, others: np.ndarray, counts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One entry for each pair of fingerprints, by the first one: the sum of its counts and its smallest row."""
+    order = np.argsort(keys)
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = keys[order[1:]] != keys[order[:-1]]
+    apart = others[order[1:]] != others[order[:-1]]
+    if (apart & ~new[1:]).any():  # different runs share the first fingerprint
+        order = np.lexsort((others, keys))
+        new[1:] |= others[order[1:]] != others[order[:-1]]
+    starts = np.flatnonzero(new)
+    if not len(starts):
+        return keys, others, counts, rows
+    first = order[starts]
+    return keys[first], others[first], np.add.reduceat(counts[order], starts, dtype=counts.dtype), np.minimum.reduceat(rows[order], starts)
 
-    The first further column tells different runs with one key apart.
-    """
+
+class _Tally:
+    """Counted runs, of which equal ones are merged now and then."""
 
     def __init__(self) -> None:
         self.parts: list[tuple[np.ndarray, ...]] = []
-        self.size = 0
-
-    def add(self, *columns: np.ndarray) -> None:
-        self.parts.append(self._merge(columns))
-        self.size += 8 * len(columns) * len(self.parts[-1][0])
-
-    @staticmethod
-    def _merge(columns: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
-        order = np.argsort(columns[0], kind="stable")
-        columns = tuple(c[order] for c in columns)
-        new = np.ones(len(order), dtype=bool)
-        new[1:] = columns[0][1:] != columns[0][:-1]
-        if len(columns) > 2:
-            new[1:] |= columns[2][1:] != columns[2][:-1]
-        starts = np.flatnonzero(new)
-        counts = np.add.reduceat(columns[1], starts) if len(starts) else columns[1]
-        return columns[0][starts], counts, *(c[starts] for c in columns[2:])
+        self.size = self.words = 0
+
+    def add(self, words: int, *columns: np.ndarray) -> None:
+        self.parts.append(_merge(*columns))
+        self.size += sum(c.nbytes for c in self.parts[-1])
+        self.words += words
 
     def take(self, last: bool = False) -> tuple[np.ndarray, ...] | None:
-        """All merged rows, if there are many or these are the last ones."""
-        if not self.parts or self.size < HELD and not last:
+        """All merged runs, if there are many or these are the last ones."""
+        full = last or self.words >= 1 << 31  # counts have 32 bits
+        if not self.parts or self.size < HELD and not full:
             return None
-        merged = self._merge(tuple(np.concatenate(c) for c in zip(*self.parts, strict=True)))
-        self.parts, self.size = [merged], 8 * len(merged) * len(merged[0])
-        if self.size < HELD // 2 and not last:
+        merged = _merge(*(np.concatenate(c) for c in zip(*self.parts, strict=True)))
+        self.parts, self.size = [merged], sum(c.nbytes for c in merged)
+        if self.size < HELD // 2 and not full:
             return None
-        self.parts, self.size = [], 0
+        self.parts, self.size, self.words = [], 0, 0
         return merged
 
 
-def _filter(texts: DataFrame, least: int, sizes: tuple[int, ...], buckets: int, frequent: np.ndarray | None = None) -> np.ndarray:
-    """A filter of the fingerprints of runs of these sizes that occur at least ``least`` times."""
+_COLUMNS = {"keys": np.uint64, "others": np.uint32, "counts": np.uint32, "rows": np.uint32}
+
+
+def _frequent(texts: DataFrame, least: int, sizes: tuple[int, ...], buckets: int, frequent: np.ndarray | None = None) -> DataFrame:
+    """``gram``, ``other``, ``n`` and ``row`` of runs of these sizes that occur at least ``least`` times.
+
+    ``gram`` and ``other`` are independent fingerprints, ``row`` is the smallest of a text that holds the run.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-            keys, counts = found
-            bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        def packed(found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+            bucket = (found[0] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             cuts = np.flatnonzero(np.diff(bucket.astype(np.int64), prepend=-1))
-            ends = np.append(cuts, len(keys)).tolist()
+            ends = np.append(cuts, len(bucket)).tolist()
             parts = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
-            return pa.RecordBatch.from_pydict(
-                {"bucket": bucket[cuts].astype(np.int64), "keys": parts(keys), "counts": parts(np.minimum(counts, least).astype(np.uint16))}
-            )
+            return pa.RecordBatch.from_pydict({"bucket": bucket[cuts].astype(np.int64)} | {c: parts(v) for c, v in zip(_COLUMNS, found, strict=True)})
 
         tally = _Tally()
         for batch in batches:
-            column, langs = W.strings(batch.column(0)), _languages(batch.column(1))
+            column, langs, rows = W.strings(batch.column(0)), _languages(batch.column(1)), batch.column(2).to_numpy().astype(np.uint32)
             for first, stop in W.slices(column):
                 runs = _Runs(column, first, stop, langs)
-                keys = np.concatenate([runs.keys(runs.starts(k, frequent), k) for k in sizes])
-                tally.add(keys, np.ones(len(keys), np.int64))
+                for size in sizes:
+                    start = runs.starts(size, frequent)
+                    text = runs.words.text[start]
+                    counts = np.ones(len(start), np.uint32) if size else np.diff(runs.words.first)[text].astype(np.uint32)
+                    tally.add(len(runs.words), *runs.keys(start, size), counts, rows[first:stop][text])
                 if found := tally.take():
-                    yield rows(found)
+                    yield packed(found)
         if found := tally.take(last=True):
-            yield rows(found)
-
-    def choose(key: tuple, rows: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
-        keys, counts = _Tally._merge((read("keys", np.uint64), read("counts", np.uint16).astype(np.int64)))
-        place = keys[counts >= least] >> np.uint64(64 - FILTER_BITS)
-        word, starts = np.unique(place >> np.uint64(6), return_index=True)
-        bits = np.uint64(1) << (place & np.uint64(63))
-        bits = np.bitwise_or.reduceat(bits, starts) if len(starts) else bits
-        return pa.table({"word": word.astype(np.int64), "bits": bits.view(np.int64)})
-
-    found = (
-        texts.select("text", "lang")
-        .mapInArrow(count, "bucket long, keys binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(choose, "word long, bits long")
-        .groupBy("word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .toArrow()  # at most 2 ** (FILTER_BITS - 6) rows
-    )
-    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    table[found.column("word").to_numpy()] = found.column("bits").to_numpy()
-    return table.view(np.uint64)
-
-
-def _pointers(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``gram``, ``other``, ``n``, ``row`` and ``place`` of runs that pass the filter.
+            yield packed(found)
 
-    ``gram`` and ``other`` are independent fingerprints; a row counts one run in a part of the corpus.
+    def choose(key: tuple, found: pa.Table) -> pa.Table:
+        keys, others, counts, rows = (np.frombuffer(b"".join(found.column(c).to_pylist()), kind) for c, kind in _COLUMNS.items())
+        keys, others, counts, rows = _merge(keys, others, counts.astype(np.int64), rows)
+        kept = (counts >= least) | (others & np.uint32(1)).astype(bool)
+        return pa.table({"gram": keys[kept].view(np.int64), "other": others[kept].astype(np.int64), "n": counts[kept], "row": rows[kept].astype(np.int64)})
 
-    ``place`` is eight times the first word's index in the text, plus the number of
-    words. A run of no words stands for all words of a language.
-    """
+    packed = texts.select("text", "lang", "row").mapInArrow(count, "bucket long, " + ", ".join(f"{c} binary" for c in _COLUMNS))
+    return packed.groupBy("bucket").applyInArrow(choose, "gram long, other long, n long, row long")
 
-    def columns(runs: _Runs, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        words, chosen = runs.words, {}
-        for size in range(1, LONGEST + 1):
-            starts = runs.starts(size, frequent)
-            chosen[size] = starts[_passes(runs.keys(starts, size), frequent)]
-        start = np.concatenate([*chosen.values()])
-        size = np.repeat([*chosen], [len(s) for s in chosen.values()])
-        full = np.flatnonzero(np.diff(words.first))
-        return (
-            np.concatenate([*(runs.keys(s, k) for k, s in chosen.items()), W.mix(runs.langs[full])]),
-            np.concatenate([np.ones(len(start), np.int64), np.diff(words.first)[full]]),
-            np.concatenate([*(runs.keys(s, k, 1) for k, s in chosen.items()), runs.langs[full]]),
-            np.concatenate([rows[words.text[start]], rows[full]]),
-            np.concatenate([start - words.first[words.text[start]] << 3 | size, np.zeros(len(full), np.int64)]),
-        )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        result = lambda f: pa.RecordBatch.from_pydict({"gram": f[0].view(np.int64), "other": (f[2] >> np.uint64(33)).astype(np.int32), "n": f[1], "row": f[3], "place": f[4]})
-        tally = _Tally()
-        for batch in batches:
-            column, langs, rows = W.strings(batch.column(0)), _languages(batch.column(1)), batch.column(2).to_numpy()
-            for first, stop in W.slices(column):
-                tally.add(*columns(_Runs(column, first, stop, langs), rows[first:stop]))
-                if found := tally.take():
-                    yield result(found)
-        if found := tally.take(last=True):
-            yield result(found)
 
-    return texts.select("text", "lang", "row").mapInArrow(run, "gram long, other int, n long, row long, place long")
+def _filter(runs: DataFrame) -> np.ndarray:
+    """A filter that the first fingerprints of these runs pass."""
+    place = runs.select(F.shiftrightunsigned("gram", 64 - FILTER_BITS).alias("place"))
+    words = place.groupBy(F.shiftright("place", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits"))
+    found = words.toArrow()  # at most 2 ** (FILTER_BITS - 6) rows
+    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    table[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    return table.view(np.uint64)
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The phrases at the pointers of each text."""
+def _read(pairs: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The phrases of the runs that are listed with each text."""
+    one = lambda keys, others: W.mix(keys + others.astype(np.uint64))
     for batch in batches:
-        column, lists = W.strings(batch.column(0)), batch.column(2)
+        column, langs = W.strings(batch.column(0)), _languages(batch.column(1))
         for first, stop in W.slices(column):
-            words = vocabulary.spans(column, first, stop, _WORD)
-            part = lists.slice(first, stop - first)
-            text = np.repeat(np.arange(stop - first), part.value_lengths().to_numpy())
-            place = part.flatten().field(0).to_numpy()
-            size = place & 7
+            listed = batch.column(2).slice(first, stop - first).flatten()
+            sought = one(listed.field(0).to_numpy().view(np.uint64), listed.field(1).to_numpy())
+            order = np.argsort(sought)
+            sought = sought[order]
+            runs, found = _Runs(column, first, stop, langs), []
+            for size in range(LONGEST + 1):
+                start = runs.starts(size, pairs)
+                keys = one(*runs.keys(start, size))
+                at = np.minimum(np.searchsorted(sought, keys), len(sought) - 1)
+                at, place = np.unique(np.where(sought[at] == keys, at, -1), return_index=True)
+                found.append((order[at[at >= 0]], start[place[at >= 0]], np.full(np.count_nonzero(at >= 0), size)))
+            which, start, size = (np.concatenate(c) for c in zip(*found, strict=True))
+            lang = batch.column(1).take(pa.array(first + runs.words.text[start]))
             yield pa.RecordBatch.from_pydict(
-                {name: part.flatten().field(name) for name in ("gram", "other", "n")}
-                | {"lang": batch.column(1).take(pa.array(first + text)), "size": size}
-                | {"phrase": words.phrases(words.first[text] + (place >> 3), size)}
+                {name: listed.field(name).take(pa.array(which)) for name in ("gram", "other", "n")}
+                | {"lang": lang, "size": size, "phrase": runs.words.phrases(start, size)}
             )
 
 
@@ -249,26 +229,20 @@ def frequent_phrases(documents: DataFrame, least: int = 30) -> DataFrame:
     A row of ``size`` 0 holds the number of all words of the language.
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
-    texts = documents.where("text is not null").select(
-        F.col("text").cast("string").alias("text"), lang.alias("lang"), F.xxhash64("doc_id", lang, F.col("text")).alias("row")
-    )
+    row = F.shiftrightunsigned(F.xxhash64("doc_id", lang, F.col("text")), 32)
+    texts = documents.where("text is not null").select(F.col("text").cast("string").alias("text"), lang.alias("lang"), row.alias("row"))
     buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_A_BUCKET + 1
-    frequent = _filter(texts, least, (1, 2), buckets)
-    frequent = frequent | _filter(texts, least, (3, 4), buckets, frequent)
-    found = _pointers(texts, frequent)
-    ends = [F.min("row"), F.min_by("place", "row"), F.max("row"), F.max_by("place", "row")]
-    found = found.groupBy("gram", "other").agg(F.sum("n").alias("n"), *(e.alias(f"p{k}") for k, e in enumerate(ends)))
-    found = found.where((F.col("n") >= least) | (F.col("p1") % 8 == 0))
-    pointer = F.explode(F.array(F.struct(F.col("p0").alias("row"), F.col("p1").alias("place")), F.struct(F.col("p2").alias("row"), F.col("p3").alias("place"))))
-    places = found.select("gram", "other", "n", pointer.alias("at")).groupBy("at.row").agg(F.collect_list(F.struct("at.place", "gram", "other", "n")).alias("places"))
-    # Rows that are equal in all these columns are read once.
-    once = texts.withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row"))).where("copy = 1")
-    read = once.join(places, "row").select("text", "lang", "places")
-    read = read.mapInArrow(_read, "gram long, other int, n long, lang string, size long, phrase string").groupBy("gram", "other")
-    both = read.agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("lang", "phrase") for f in (F.min, F.max)), F.max("size").alias("size"), F.max("n").alias("n"))
-    same = (F.col("min_lang") == F.col("max_lang")) & (F.col("min_phrase") == F.col("max_phrase"))
-    phrase = F.when(same, F.col("min_phrase")).otherwise(F.raise_error(F.lit("two phrases share both fingerprints")))
-    return both.select(F.col("min_lang").alias("lang"), "size", phrase.alias("phrase"), "n")
+    short = stage(_frequent(texts, least, (0, 1, 2), buckets), "runs")
+    pairs = _filter(short)
+    found = short.unionByName(stage(_frequent(texts, least, (3, 4), buckets, pairs), "runs"))
+    listed = found.groupBy("row").agg(F.collect_list(F.struct("gram", "other", "n")).alias("runs"))
+    # At most 65,536 ranges of rows; texts outside of them are not moved.
+    ranges = found.select(F.shiftright("row", 16).alias("range")).distinct()
+    near = texts.withColumn("range", F.shiftright("row", 16)).join(F.broadcast(ranges), "range", "left_semi")
+    read = near.join(listed, "row").select("text", "lang", "runs")
+    read = read.mapInArrow(partial(_read, pairs), "gram long, other long, n long, lang string, size long, phrase string")
+    # Repeated rows are each read.
+    return read.dropDuplicates(["gram", "other"]).select("lang", "size", "phrase", "n")
 
 
 def _part(first: Column, size: Column) -> Column:

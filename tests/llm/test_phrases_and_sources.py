@@ -60,6 +60,19 @@ def test_phrases_of_odd_tables(spark):
     assert [(r["phrase"], r["a"], r["l"]) for r in got] == [("same same same same", 399_997, 400_000)]
 
 
+def test_a_frequent_run_is_sought_in_one_text(spark):
+    texts = spark.range(400).repartition(8).selectExpr("concat('red fox runs home ', id) as text", "'aa' as lang", "id as row")
+    found = collocations._frequent(texts, 30, (0, 1, 2), 1).collect()
+    assert sorted(r["n"] for r in found) == [400] * 7 + [2000]  # four words, three pairs, and all words
+    assert {r["row"] for r in found} == {0}
+
+
+def test_runs_that_share_a_fingerprint_count_apart():
+    keys, others = np.array([7, 5, 7, 7], np.uint64), np.array([2, 2, 4, 2], np.uint32)
+    merged = collocations._merge(keys, others, np.array([1, 1, 1, 3], np.uint32), np.array([9, 6, 3, 8], np.uint32))
+    assert [c.tolist() for c in merged] == [[5, 7, 7], [2, 2, 4], [1, 4, 1], [6, 8, 3]]
+
+
 def test_counts_beyond_64_bits_of_products():
     count, total = np.array([0, 3 * 10**12, 7 * 10**12 - 1]), np.int64(7 * 10**12)
     assert divergence._chance(count, total).tolist() == [1 + 10**9 * (c + 1) // int(total) for c in count.tolist()]
